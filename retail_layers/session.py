@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -58,3 +61,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED_FLAG = "retail_layers.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session).
+
+    Only the operators that run Python inside tasks (grouped pandas state functions)
+    need it. The package is zipped on the driver and distributed with ``addPyFile``,
+    as ``--py-files`` would; a deployment that installs the package on every node can
+    skip this.
+    """
+    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+        return
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="retail-layers-code-")) / "retail_layers.zip"
+    with zipfile.ZipFile(archive, "w") as zf:
+        for path in package.rglob("*.py"):
+            zf.write(path, Path("retail_layers") / path.relative_to(package))
+    spark.sparkContext.addPyFile(str(archive))
+    spark.conf.set(_SHIPPED_FLAG, "true")
