@@ -310,12 +310,18 @@ def anomalous_branch_days(spark: SparkSession, source_dir: str, threshold: float
 
 # ---------------------------------------------------------------- sketches
 
-def approx_distinct_customers_by_branch(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per branch and month, with exact row counts."""
+def approx_distinct_customers_by_branch(spark: SparkSession, source_dir: str, lg_k: int = 12) -> DataFrame:
+    """Estimated distinct customers per branch and month, with exact row counts.
+
+    Uses an HLL sketch (Apache DataSketches, ``2^lg_k`` buckets, about 1.6% standard
+    error at 12) that keeps small groups as exact coupon lists, so a branch month with
+    a handful of customers is counted exactly while large ones cost a fixed few KB.
+    Sketches merge, so monthly sketches could be stored and unioned over any span.
+    """
     receipts = read_source(spark, source_dir, RECEIPTS).filter(
         F.col("n_id_fil").isNotNull() & F.col("v_cli_cod").isNotNull())
     return receipts.groupBy(F.col("n_id_fil").alias("branch_id"), month_start("d_dt_vd").alias("month")).agg(
-        F.approx_count_distinct("v_cli_cod", rsd).cast("double").alias("n_customers_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("v_cli_cod", lg_k)).cast("double").alias("n_customers_est"),
         F.count(F.lit(1)).alias("n_rows"))
 
 
