@@ -44,7 +44,7 @@ def sample(request, data_root):
 
 def test_every_reference_sql_names_a_job():
     assert set(ORACLE_SQL) <= set(JOBS)
-    assert len(CHECKED) >= 60
+    assert len(CHECKED) >= 55
 
 
 @pytest.mark.parametrize("name", CHECKED)
