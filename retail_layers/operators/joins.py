@@ -59,6 +59,24 @@ def left_join(left: DataFrame, right: DataFrame, on, partitions: int | None = No
     return joined.unionByName(with_null_columns(left.filter(_any_null(keys)), right, keys))
 
 
+SUBSET_COPARTITION_KEY = "spark.sql.requireAllClusterKeysForCoPartition"
+
+
+def cluster_on(df: DataFrame, keys) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` when the session lets a join reuse a partitioning
+    on a subset of its keys; otherwise return it unchanged.
+
+    Partitioning both sides of a join on (branch, receipt) by the receipt alone lets the
+    next join on the receipt reuse that shuffle instead of shuffling the joined rows
+    again. Spark only accepts that when ``spark.sql.requireAllClusterKeysForCoPartition``
+    is false (``build_session`` sets it); with the default the extra repartition would
+    add a shuffle, so it is skipped.
+    """
+    if df.sparkSession.conf.get(SUBSET_COPARTITION_KEY, "true").lower() == "false":
+        return df.repartition(*_keys(keys))
+    return df
+
+
 def enrich(base: DataFrame, others: Sequence[DataFrame], on) -> DataFrame:
     """Left-join a base table to several others on the same key, in order."""
     out = base

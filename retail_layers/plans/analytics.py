@@ -48,18 +48,30 @@ def receipt_totals(items: DataFrame) -> DataFrame:
 
 def sale_headers(sales: DataFrame, links: DataFrame, orders: DataFrame) -> DataFrame:
     """Gold rows before the item lines: each receipt with each of its channels (N/I filled)."""
-    with_channel = sal.sales_with_channel(sales, links, orders)
-    return fill_nulls_by_type(with_channel, columns=["channel"])
+    return fill_nulls_by_type(sal.sales_with_channel(sales, links, orders), columns=["channel"])
 
 
-def headers_with_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gold rows summed per header: n_item_lines and amount of the receipt's lines."""
+def gold_receipt_totals(spark: SparkSession, source_dir: str, by) -> DataFrame:
+    """Gold rows summed per receipt and per ``by`` columns (computed from a receipt
+    header: ``sale_date``, ``channel`` filled with N/I, ``customer_id``).
+
+    Columns: branch_id, receipt_id, the ``by`` columns, n_item_lines, amount. Numbered
+    receipts meet one row of line totals per receipt number and are summed in the same
+    stage as that join (the data is already partitioned by receipt number), so a later
+    count of receipts per group is a plain count. Receipts without a number have no
+    lines and skip the join; they appear with a null receipt_id.
+    """
     sales, items, links, orders = sal.processed_sales(spark, source_dir)
-    headers = sale_headers(sales, links, orders)
-    out = left_join(headers, receipt_totals(items), "receipt_id")
-    return out.select("branch_id", "receipt_id", "sale_date", "customer_id", "channel",
-                      F.coalesce("n_item_lines", F.lit(0)).alias("n_item_lines"),
-                      F.coalesce("amount", F.lit(0)).cast("decimal(38,2)").alias("amount"))
+    numbered, unnumbered = sal.split_numbered(sales)
+    headers = fill_nulls_by_type(sal.channel_headers(numbered, links, orders), columns=["channel"])
+    with_totals = left_join(headers, receipt_totals(items), "receipt_id", left_keys_complete=True)
+    numbered_sums = with_totals.groupBy("branch_id", "receipt_id", *by).agg(
+        F.coalesce(F.sum("n_item_lines"), F.lit(0)).cast("bigint").alias("n_item_lines"),
+        exact_sum(F.col("amount")).alias("amount"))
+    no_lines = unnumbered.withColumn("channel", F.lit(NOT_INFORMED)).select(
+        "branch_id", F.lit(None).cast("bigint").alias("receipt_id"), *by,
+        F.lit(0).cast("bigint").alias("n_item_lines"), F.lit(0).cast("decimal(38,2)").alias("amount"))
+    return numbered_sums.unionByName(no_lines)
 
 
 def latest_receipts(receipts: DataFrame) -> DataFrame:
@@ -125,27 +137,27 @@ def customer_latest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_by_branch_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, item lines and receipts per branch and sale day."""
-    rows = headers_with_totals(spark, source_dir)
+    rows = gold_receipt_totals(spark, source_dir, ["sale_date"])
     return rows.groupBy("branch_id", "sale_date").agg(
         F.sum("amount").cast("decimal(38,2)").alias("revenue"),
         F.sum("n_item_lines").cast("bigint").alias("n_lines"),
-        F.count_distinct("receipt_id").alias("n_receipts"))
+        F.count("receipt_id").alias("n_receipts"))
 
 
 def channel_mix_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Receipts, lines and revenue per sales channel and month."""
-    rows = headers_with_totals(spark, source_dir).withColumn("month", month_start("sale_date"))
-    receipt = F.when(F.col("receipt_id").isNotNull(), F.struct("branch_id", "receipt_id"))
+    rows = gold_receipt_totals(spark, source_dir, [month_start("sale_date").alias("month"), "channel"])
     return rows.groupBy("month", "channel").agg(
-        F.count_distinct(receipt).alias("n_receipts"),
+        F.count("receipt_id").alias("n_receipts"),
         F.sum("n_item_lines").cast("bigint").alias("n_lines"),
         F.sum("amount").cast("decimal(38,2)").alias("revenue"))
 
 
 def branch_rank_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every branch ranked by monthly revenue, with its share of the month."""
-    rows = headers_with_totals(spark, source_dir).filter(F.col("sale_date").isNotNull())
-    monthly = rows.groupBy(month_start("sale_date").alias("month"), "branch_id").agg(
+    rows = gold_receipt_totals(spark, source_dir, [month_start("sale_date").alias("month")]).filter(
+        F.col("month").isNotNull())
+    monthly = rows.groupBy("month", "branch_id").agg(
         F.sum("amount").cast("decimal(38,2)").alias("revenue"))
     by_month = Window.partitionBy("month")
     total = F.sum("revenue").over(by_month)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from retail_layers.functions.columns import NOT_INFORMED
 from retail_layers.operators.cleaning import conform, drop_null_keys, fill_defaults, fill_nulls_by_type
-from retail_layers.operators.joins import left_join
+from retail_layers.operators.joins import cluster_on, left_join
 from retail_layers.sources.tables import (
     ORDER_RECEIPTS, PURCHASE_ORDERS, RECEIPT_LINES, RECEIPTS, read_source,
 )
@@ -63,30 +63,50 @@ def link_channels(order_links: DataFrame, orders: DataFrame) -> DataFrame:
     return left_join(order_links, orders, "order_id").select("branch_id", "receipt_id", "channel")
 
 
+def split_numbered(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cleaned sales with a receipt number, and those without one.
+
+    Receipts without a number can match neither an order link nor an item line, so
+    callers give them null link and line columns directly instead of shuffling them
+    into the joins. ``sales`` is the cleaned table (no null branch).
+    """
+    return drop_null_keys(sales, ["branch_id", "receipt_id"]), sales.filter(F.col("receipt_id").isNull())
+
+
+def channel_headers(numbered: DataFrame, order_links: DataFrame, orders: DataFrame) -> DataFrame:
+    """Numbered receipts with the channel of each linked order: one row per link, or one
+    row with a null channel when there is none.
+
+    Both sides are clustered on the receipt number alone where the session allows it,
+    so the later join with item lines on that number needs no new shuffle of receipts.
+    """
+    return left_join(cluster_on(numbered, "receipt_id"),
+                     cluster_on(link_channels(order_links, orders), "receipt_id"),
+                     ["branch_id", "receipt_id"], left_keys_complete=True)
+
+
 def sales_with_channel(sales: DataFrame, order_links: DataFrame, orders: DataFrame) -> DataFrame:
-    """Receipts with the channel of each linked order, one row per link (or one row
-    with a null channel when there is none)."""
-    return left_join(sales, link_channels(order_links, orders), ["branch_id", "receipt_id"])
+    """All cleaned receipts with the channel of each linked order (null when none)."""
+    numbered, unnumbered = split_numbered(sales)
+    return channel_headers(numbered, order_links, orders).unionByName(
+        unnumbered.withColumn("channel", F.lit(None).cast("string")))
 
 
 def sales_gold_typed(sales: DataFrame, orders: DataFrame, items: DataFrame, order_links: DataFrame,
                      item_partitions: int | None = None) -> DataFrame:
     """Gold sale lines before the channel fill.
 
-    Receipts without a number can match neither a link nor a line, so they are split
-    off once, up front, and given null link and line columns; only numbered receipts
-    are shuffled into the two joins. ``sales`` is the cleaned table (no null branch).
+    Only numbered receipts are shuffled into the two joins; the others get null link
+    and line columns (see ``split_numbered``).
     """
-    numbered = drop_null_keys(sales, ["branch_id", "receipt_id"])
-    with_channel = left_join(numbered, link_channels(order_links, orders), ["branch_id", "receipt_id"],
-                             left_keys_complete=True)
-    lines = left_join(with_channel, items, "receipt_id", partitions=item_partitions,
-                      left_keys_complete=True)
-    unnumbered = sales.filter(F.col("receipt_id").isNull()).select(
+    numbered, unnumbered = split_numbered(sales)
+    lines = left_join(channel_headers(numbered, order_links, orders), items, "receipt_id",
+                      partitions=item_partitions, left_keys_complete=True)
+    no_lines = unnumbered.select(
         *[F.lit(None).cast(items.schema[c].dataType).alias(c) if c in items.columns and c != "receipt_id"
           else (F.lit(None).cast("string").alias(c) if c == "channel" else F.col(c))
           for c in GOLD_COLUMNS])
-    return lines.select(*GOLD_COLUMNS).unionByName(unnumbered)
+    return lines.select(*GOLD_COLUMNS).unionByName(no_lines)
 
 
 def sales_gold(sales: DataFrame, orders: DataFrame, items: DataFrame, order_links: DataFrame,

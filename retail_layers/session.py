@@ -15,8 +15,10 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 # Settings every job relies on. AQE re-plans joins from runtime sizes (broadcasting a
-# side only once it is measured small) and splits skewed join partitions.
+# side only once it is measured small) and splits skewed join partitions. Allowing
+# co-partitioning on a subset of join keys lets chained joins share one shuffle.
 DEFAULT_CONF = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
