@@ -23,7 +23,7 @@ from retail_layers.functions.columns import (
 )
 from retail_layers.operators.cleaning import drop_null_keys, fill_nulls_by_type
 from retail_layers.operators.dedup import pick_per_key
-from retail_layers.operators.joins import left_join
+from retail_layers.operators.joins import cluster_on, left_join
 from retail_layers.plans import customers as cust
 from retail_layers.plans import sales as sal
 from retail_layers.sources.tables import (
@@ -171,16 +171,17 @@ def top_items_monthly(spark: SparkSession, source_dir: str, top: int = 10) -> Da
     """The ``top`` items by revenue in each month.
 
     Each line's weight is the number of gold headers (receipts times channels) that
-    share its receipt number in a month. The rank filter lets Spark keep only the
-    first ``top`` rows per month in each partition before the final shuffle.
+    share its receipt number in a month. Headers and lines are summed where they are
+    already partitioned by receipt number, and the rank filter lets Spark keep only
+    the first ``top`` rows per month in each partition before the final shuffle.
     """
     sales, items, links, orders = sal.processed_sales(spark, source_dir)
-    headers = sale_headers(sales, links, orders).filter(
-        F.col("receipt_id").isNotNull() & F.col("sale_date").isNotNull())
+    numbered, _ = sal.split_numbered(sales)
+    headers = sal.channel_headers(numbered, links, orders).filter(F.col("sale_date").isNotNull())
     weights = headers.groupBy("receipt_id", month_start("sale_date").alias("month")).agg(
         F.count(F.lit(1)).alias("_w"))
-    per_item = (items.filter(F.col("item_id").isNotNull() & F.col("receipt_id").isNotNull())
-                .groupBy("receipt_id", "item_id").agg(
+    lines = cluster_on(items.filter(F.col("item_id").isNotNull() & F.col("receipt_id").isNotNull()), "receipt_id")
+    per_item = (lines.groupBy("receipt_id", "item_id").agg(
                     F.count(F.lit(1)).alias("_n"),
                     F.coalesce(F.sum(line_amount("unit_price", "quantity")), F.lit(0)).alias("_amount")))
     weighted = per_item.join(weights, "receipt_id").groupBy("month", "item_id").agg(
@@ -214,23 +215,29 @@ def repeat_purchase_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customers active per month since their first purchase month, per cohort."""
+    """Customers active per month since their first purchase month, per cohort.
+
+    Purchases are reduced to distinct (customer, month) first, so each customer's
+    window holds at most one row per month.
+    """
     active = purchases(spark, source_dir).select("customer_id", month_start("sale_date").alias("month")).distinct()
-    cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    offsets = active.join(cohorts, "customer_id").select(
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    offsets = active.select(cohort.alias("cohort_month"), "month").select(
         "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("month_offset"))
-    return (offsets.groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("n_customers"))
-            .join(sizes, "cohort_month")
-            .select("cohort_month", "month_offset", "n_customers", "cohort_size"))
+    counts = offsets.groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("n_customers"))
+    size = F.max(F.when(F.col("month_offset") == 0, F.col("n_customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.select("cohort_month", "month_offset", "n_customers", size.alias("cohort_size"))
 
 
 def customer_running_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each identified customer's purchases in order with purchase number and running spend.
 
-    Order: sale date, branch, receipt number. Purchases are numbered within their day
-    (a window over one customer-day), and each day is offset by the totals of the
-    customer's earlier days (a window over one row per customer-day).
+    Order: sale date, branch, receipt number. Purchases are numbered within their
+    customer-day (a window over one customer-day), the day totals are read off that
+    window's last row (so both uses share one shuffle of the purchases), and each day
+    is offset by the totals of the customer's earlier
+    days (a window over one row per customer-day), so a very frequent customer is
+    spread over its days instead of one task.
     """
     p = purchases(spark, source_dir, with_amount=True).select(
         "branch_id", "receipt_id", "customer_id", "sale_date", "amount")
@@ -238,7 +245,8 @@ def customer_running_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     within = p.select("*", F.row_number().over(day).alias("_no"),
                       F.sum("amount").over(day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
                       .alias("_run"))
-    days = p.groupBy("customer_id", "sale_date").agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_a"))
+    days = within.groupBy("customer_id", "sale_date").agg(
+        F.max("_no").alias("_n"), F.max_by("_run", "_no").alias("_a"))
     earlier = Window.partitionBy("customer_id").orderBy("sale_date").rowsBetween(Window.unboundedPreceding, -1)
     offsets = days.select("customer_id", "sale_date",
                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_prev_n"),
@@ -309,13 +317,18 @@ def sales_with_customer_profile(spark: SparkSession, source_dir: str) -> DataFra
 
 def anomalous_branch_days(spark: SparkSession, source_dir: str, threshold: float = 3.0,
                           min_days: int = 30) -> DataFrame:
-    """Branch days whose receipt count is more than ``threshold`` deviations from the branch mean."""
+    """Branch days whose receipt count is more than ``threshold`` deviations from the branch mean.
+
+    The branch statistics are a window over one row per branch-day (bounded by the
+    calendar), so the daily counts are computed once.
+    """
     daily = (receipt_dedup_latest(spark, source_dir).filter(F.col("sale_date").isNotNull())
              .groupBy("branch_id", "sale_date").agg(F.count(F.lit(1)).alias("n_receipts")))
-    stats = daily.groupBy("branch_id").agg(
-        F.avg("n_receipts").alias("_mean"), F.stddev_pop("n_receipts").alias("_sd"),
-        F.count(F.lit(1)).alias("_days")).filter((F.col("_days") >= min_days) & (F.col("_sd") > 0))
-    scored = daily.join(stats, "branch_id").withColumn(
+    branch = Window.partitionBy("branch_id")
+    scored = daily.select("*", F.avg("n_receipts").over(branch).alias("_mean"),
+                          F.stddev_pop("n_receipts").over(branch).alias("_sd"),
+                          F.count(F.lit(1)).over(branch).alias("_days"))
+    scored = scored.filter((F.col("_days") >= min_days) & (F.col("_sd") > 0)).withColumn(
         "z_score", (F.col("n_receipts") - F.col("_mean")) / F.col("_sd"))
     return scored.filter(F.abs("z_score") > threshold).select("branch_id", "sale_date", "n_receipts", "z_score")
 
