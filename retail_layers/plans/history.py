@@ -12,11 +12,12 @@ same snapshot again. No table is ever overwritten while a plan reads it.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_layers.functions.columns import NOT_INFORMED, age_in_years
 from retail_layers.operators.dedup import pick_per_key
+from retail_layers.operators.windows import neighbour_values
 from retail_layers.plans import sales as sal
 from retail_layers.plans.customers import REPORT_AS_OF
 from retail_layers.session import fresh_dir
@@ -153,22 +154,20 @@ def history_versions(observations: DataFrame) -> DataFrame:
 
     ``observations``: customer_id, birth_date, sex, marital_status, valid_from. Rows are
     ordered by valid_from, then attributes (nulls first); a row equal to the one before
-    it (nulls equal) is not a new version. Exact repeats are removed first, so each
-    customer's window sees each distinct observation once.
+    it (nulls equal) is not a new version, and each version is valid until the next.
+    Exact repeats are removed first. Neighbouring rows are found per customer and hour
+    of valid_from (``neighbour_values``), so a customer id with a very long history is
+    spread over many tasks.
     """
     obs = observations.filter(F.col("customer_id").isNotNull()).distinct()
-    order = Window.partitionBy("customer_id").orderBy(
-        F.col("valid_from").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in HISTORY_ATTRS])
-    prev = F.struct(*[F.lag(c).over(order).alias(c) for c in HISTORY_ATTRS])
-    first = F.row_number().over(order) == 1
-    changed = obs.select("*", first.alias("_first"),
-                         (~prev.eqNullSafe(F.struct(*[F.col(c) for c in HISTORY_ATTRS]))).alias("_changed"))
-    kept = changed.filter(F.col("_first") | F.col("_changed")).drop("_first", "_changed")
-    nxt = F.lead("valid_from").over(order)
-    return kept.select("customer_id", *HISTORY_ATTRS, "valid_from", nxt.alias("valid_to"),
-                       (F.row_number().over(order.orderBy(
-                           F.col("valid_from").desc_nulls_last(),
-                           *[F.col(c).desc_nulls_last() for c in HISTORY_ATTRS])) == 1).alias("is_current"))
+    order = ["valid_from", *HISTORY_ATTRS]
+    hour = F.date_trunc("hour", "valid_from")
+    with_prev = neighbour_values(obs, ["customer_id"], order, HISTORY_ATTRS, hour, previous=True, name="_prev")
+    current = F.struct(*[F.col(c) for c in HISTORY_ATTRS])
+    kept = with_prev.filter(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(current)).drop("_prev")
+    with_next = neighbour_values(kept, ["customer_id"], order, ["valid_from"], hour, previous=False, name="_next")
+    return with_next.select("customer_id", *HISTORY_ATTRS, "valid_from",
+                            F.col("_next.valid_from").alias("valid_to"), F.col("_next").isNull().alias("is_current"))
 
 
 def export_observations(shoppers: DataFrame) -> DataFrame:
