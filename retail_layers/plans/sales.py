@@ -75,14 +75,21 @@ def split_numbered(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def channel_headers(numbered: DataFrame, order_links: DataFrame, orders: DataFrame) -> DataFrame:
     """Numbered receipts with the channel of each linked order: one row per link, or one
-    row with a null channel when there is none.
+    row with a null channel when there is none."""
+    return headers_from_channels(numbered, link_channels(order_links, orders))
 
-    Both sides are clustered on the receipt number alone where the session allows it,
-    so the later join with item lines on that number needs no new shuffle of receipts.
+
+def headers_from_channels(numbered: DataFrame, channels: DataFrame, cluster: bool = True) -> DataFrame:
+    """Numbered receipts joined to precomputed link channels on branch and receipt.
+
+    With ``cluster`` both sides are clustered on the receipt number alone where the
+    session allows it, so the later join with item lines on that number needs no new
+    shuffle of receipts. Pass ``cluster=False`` when ``channels`` is already stored
+    bucketed by receipt number: Spark then shuffles only the receipts to match it.
     """
-    return left_join(cluster_on(numbered, "receipt_id"),
-                     cluster_on(link_channels(order_links, orders), "receipt_id"),
-                     ["branch_id", "receipt_id"], left_keys_complete=True)
+    if cluster:
+        numbered, channels = cluster_on(numbered, "receipt_id"), cluster_on(channels, "receipt_id")
+    return left_join(numbered, channels, ["branch_id", "receipt_id"], left_keys_complete=True)
 
 
 def sales_with_channel(sales: DataFrame, order_links: DataFrame, orders: DataFrame) -> DataFrame:
@@ -99,8 +106,15 @@ def sales_gold_typed(sales: DataFrame, orders: DataFrame, items: DataFrame, orde
     Only numbered receipts are shuffled into the two joins; the others get null link
     and line columns (see ``split_numbered``).
     """
+    return gold_from_channels(sales, link_channels(order_links, orders), items, item_partitions=item_partitions)
+
+
+def gold_from_channels(sales: DataFrame, channels: DataFrame, items: DataFrame, cluster: bool = True,
+                       item_partitions: int | None = None) -> DataFrame:
+    """Gold sale lines (channel not yet filled) from cleaned sales, precomputed link
+    channels and sale items; see ``headers_from_channels`` for ``cluster``."""
     numbered, unnumbered = split_numbered(sales)
-    lines = left_join(channel_headers(numbered, order_links, orders), items, "receipt_id",
+    lines = left_join(headers_from_channels(numbered, channels, cluster), items, "receipt_id",
                       partitions=item_partitions, left_keys_complete=True)
     no_lines = unnumbered.select(
         *[F.lit(None).cast(items.schema[c].dataType).alias(c) if c in items.columns and c != "receipt_id"

@@ -9,6 +9,7 @@ suits scheduled runs; leave it off for a continuously running query.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark.sql.types import (
 )
 
 from retail_layers.functions.columns import utc_midnight_seconds
+from retail_layers.operators.cleaning import fill_nulls_by_type
 from retail_layers.operators.dedup import pick_per_key
 from retail_layers.plans import sales as sal
 from retail_layers.session import ship_package
@@ -172,13 +174,46 @@ def read_branch_daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- gold enrichment
 
+def bucketed_by_receipt(spark: SparkSession, df: DataFrame, path: str, buckets: int) -> DataFrame:
+    """Store ``df`` as a table bucketed and sorted by receipt number, and return it.
+
+    A join on the receipt number then reads the table in place: only the other side is
+    shuffled to match its buckets. The table is registered under a unique name.
+    """
+    name = f"retail_layers_lookup_{uuid.uuid4().hex[:12]}"
+    (df.repartition(buckets, "receipt_id").write.bucketBy(buckets, "receipt_id").sortBy("receipt_id")
+     .option("path", path).saveAsTable(name))
+    return spark.table(name)
+
+
 def start_sales_gold_enrich(spark: SparkSession, landing_dir: str, items: DataFrame, links: DataFrame,
-                            orders: DataFrame, sink_dir: str, checkpoint_dir: str,
-                            trigger_available_now: bool = True) -> StreamingQuery:
+                            orders: DataFrame, sink_dir: str, checkpoint_dir: str, lookup_dir: str | None = None,
+                            buckets: int = 64, trigger_available_now: bool = True) -> StreamingQuery:
     """Gold sale lines built as receipts land: each receipt joined to the order and line
-    tables (complete before the stream starts) exactly as the batch gold table is."""
+    tables (complete before the stream starts) exactly as the batch gold table is.
+
+    With ``lookup_dir`` the link channels and the sale items are first stored there,
+    bucketed by receipt number, so each micro-batch shuffles only its own receipts
+    instead of the whole line table.
+    """
+    channels = sal.link_channels(links, orders)
+    if lookup_dir is None:
+        return start_sales_gold_enrich_from(spark, landing_dir, items, channels, sink_dir, checkpoint_dir,
+                                            bucketed=False, trigger_available_now=trigger_available_now)
+    channels = bucketed_by_receipt(spark, channels, f"{lookup_dir}/channels", buckets)
+    items = bucketed_by_receipt(spark, items, f"{lookup_dir}/items", buckets)
+    return start_sales_gold_enrich_from(spark, landing_dir, items, channels, sink_dir, checkpoint_dir,
+                                        trigger_available_now=trigger_available_now)
+
+
+def start_sales_gold_enrich_from(spark: SparkSession, landing_dir: str, items: DataFrame, channels: DataFrame,
+                                 sink_dir: str, checkpoint_dir: str, bucketed: bool = True,
+                                 trigger_available_now: bool = True) -> StreamingQuery:
+    """Gold enrichment from stored lookups: sale items and link channels, bucketed by
+    receipt number when ``bucketed`` (see ``bucketed_by_receipt``)."""
     sales = sal.clean_sales(receipt_stream(spark, landing_dir).select(*RECEIPT_SCHEMA.fieldNames()))
-    gold = sal.sales_gold(sales, orders, items, links)
+    gold = fill_nulls_by_type(sal.gold_from_channels(sales, channels, items, cluster=not bucketed),
+                              columns=["channel"])
     writer = (gold.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir).option("path", sink_dir))
     return _start(writer, trigger_available_now)
