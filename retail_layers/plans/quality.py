@@ -78,11 +78,44 @@ def _count(df: DataFrame, layer: str, name: str) -> DataFrame:
         F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "n_rows")
 
 
+def _expanded_count(per_key: DataFrame, factors: list[DataFrame], keys_per_factor) -> DataFrame:
+    """Rows of a chain of left joins, from row counts per key: each base row stands for
+    the product over the joined tables of max(1, matching rows)."""
+    out = per_key
+    terms = F.col("_n").cast("decimal(38,0)")
+    for i, (factor, keys) in enumerate(zip(factors, keys_per_factor)):
+        out = out.join(factor.withColumnRenamed("n_rows", f"_m{i}"), keys, "left")
+        terms = terms * F.greatest(F.coalesce(F.col(f"_m{i}"), F.lit(0)), F.lit(1)).cast("decimal(38,0)")
+    return out.agg(F.coalesce(F.sum(terms), F.lit(0)).cast("bigint").alias("n_rows"))
+
+
+def gold_row_counts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Row counts of both gold tables without building them.
+
+    A gold row is a base row times its matches on each joined side (one when there is
+    none), so counting needs only rows per key on every side: one small row per key
+    instead of the expanded join.
+    """
+    customers, consents, addresses = cust.processed_customers(spark, source_dir)
+    per_customer = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
+    customers_gold = _expanded_count(per_customer, [key_counts(consents, "customer_id"),
+                                                    key_counts(addresses, "customer_id")],
+                                     ["customer_id", "customer_id"])
+    sales, items, links, orders = sal.processed_sales(spark, source_dir)
+    per_receipt = sales.groupBy("branch_id", "receipt_id").agg(F.count(F.lit(1)).alias("_n"))
+    channels = sal.link_channels(links, orders)
+    sales_gold = _expanded_count(per_receipt, [key_counts(channels, ["branch_id", "receipt_id"]),
+                                               key_counts(items, "receipt_id")],
+                                 [["branch_id", "receipt_id"], "receipt_id"])
+    return {"customers_gold": customers_gold, "sales_gold": sales_gold}
+
+
 def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of every table of the raw, processed and gold layers."""
     parts = [_count(df, "raw", n) for n, df in raw_tables(spark, source_dir).items()]
     parts += [_count(df, "processed", n) for n, df in processed_tables(spark, source_dir).items()]
-    parts += [_count(df, "gold", n) for n, df in gold_tables(spark, source_dir).items()]
+    parts += [counted.select(F.lit("gold").alias("layer"), F.lit(name).alias("table_name"), "n_rows")
+              for name, counted in gold_row_counts(spark, source_dir).items()]
     return stack(parts)
 
 
