@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_layers.functions.columns import NOT_INFORMED, age_in_years
+from retail_layers.operators.cleaning import fill_nulls_by_type
 from retail_layers.operators.dedup import pick_per_key
 from retail_layers.operators.windows import neighbour_values
 from retail_layers.plans import sales as sal
 from retail_layers.plans.customers import REPORT_AS_OF
 from retail_layers.session import fresh_dir
-from retail_layers.sources.tables import RECEIPTS, SHOPPERS, read_source
+from retail_layers.sources.tables import RECEIPTS, SHOPPERS, read_source, store_bucketed
 
 RECEIPT_KEY = ["n_id_fil", "n_id_vd_fil"]
 RECEIPT_ORDER = ["ts_ingest", "d_dt_vd", "v_cli_cod"]
@@ -267,12 +268,15 @@ def receipts_incremental_append(spark: SparkSession, source_dir: str, n_batches:
 # ---------------------------------------------------------------- gold upsert
 
 def upsert_sales_gold(spark: SparkSession, root: str, batch: DataFrame, items: DataFrame,
-                      links: DataFrame, orders: DataFrame) -> DataFrame:
+                      channels: DataFrame, bucketed: bool = False) -> DataFrame:
     """Merge newly landed receipt rows into the stored gold sale lines.
 
+    ``channels`` are the order links with their channels (``sales.link_channels``).
     The latest version of each receipt is kept in ``<root>/receipts``. Every receipt
     key in the batch has its gold rows replaced by those of its latest version;
     receipts without a number cannot be superseded and are appended as they are.
+    With ``bucketed`` (lookups stored by ``store_bucketed`` on the receipt number) each
+    batch shuffles only its own receipts to meet the line table.
     """
     keyed = batch.filter(F.col("n_id_fil").isNotNull() & F.col("n_id_vd_fil").isNotNull())
     state = upsert_receipts(spark, f"{root}/receipts", keyed)
@@ -281,8 +285,9 @@ def upsert_sales_gold(spark: SparkSession, root: str, batch: DataFrame, items: D
         touched.withColumnRenamed("branch_id", "n_id_fil").withColumnRenamed("receipt_id", "n_id_vd_fil"),
         ["n_id_fil", "n_id_vd_fil"], "left_semi")
     unnumbered = batch.filter(F.col("n_id_fil").isNotNull() & F.col("n_id_vd_fil").isNull())
-    new_rows = sal.sales_gold(sal.clean_sales(latest.unionByName(
-        unnumbered.select("d_dt_vd", "n_id_fil", "n_id_vd_fil", "v_cli_cod"))), orders, items, links)
+    sales = sal.clean_sales(latest.unionByName(unnumbered.select("d_dt_vd", "n_id_fil", "n_id_vd_fil", "v_cli_cod")))
+    new_rows = fill_nulls_by_type(sal.gold_from_channels(sales, channels, items, cluster=not bucketed),
+                                  columns=["channel"])
     current = read_snapshot(spark, f"{root}/gold")
     kept = None if current is None else current.join(touched, ["branch_id", "receipt_id"], "left_anti")
     merged = new_rows if kept is None else kept.select(*sal.GOLD_COLUMNS).unionByName(new_rows)
@@ -290,11 +295,18 @@ def upsert_sales_gold(spark: SparkSession, root: str, batch: DataFrame, items: D
     return read_snapshot(spark, f"{root}/gold")
 
 
-def sales_gold_upsert(spark: SparkSession, source_dir: str, n_batches: int = 3) -> DataFrame:
-    """Replay the receipt export in landing-time batches into the stored gold sale lines."""
+def sales_gold_upsert(spark: SparkSession, source_dir: str, n_batches: int = 3, buckets: int = 16) -> DataFrame:
+    """Replay the receipt export in landing-time batches into the stored gold sale lines.
+
+    The line table and the link channels are stored once, bucketed by receipt number,
+    and reused by every batch.
+    """
     root = fresh_dir(spark, "sales_gold_current")
     _, items, links, orders = sal.processed_sales(spark, source_dir)
+    items = store_bucketed(spark, items, f"{root}/lookup/items", "receipt_id", buckets)
+    channels = store_bucketed(spark, sal.link_channels(links, orders), f"{root}/lookup/channels", "receipt_id",
+                              buckets)
     raw = read_source(spark, source_dir, RECEIPTS, contracted=False)
     for batch in ingest_batches(raw, "ts_ingest", n_batches):
-        upsert_sales_gold(spark, root, batch, items, links, orders)
+        upsert_sales_gold(spark, root, batch, items, channels, bucketed=True)
     return read_snapshot(spark, f"{root}/gold").select(*sal.GOLD_COLUMNS)

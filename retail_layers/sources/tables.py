@@ -7,6 +7,8 @@ fails with the missing names when a source lacks one. Types are taken from the f
 
 from __future__ import annotations
 
+import logging
+import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -14,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+log = logging.getLogger(__name__)
+
+
 class ContractError(ValueError):
     """A source lacks columns its contract names."""
 
@@ -124,12 +129,31 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", files: int |
     ``files=n`` compacts the output to ``n`` data files with a shuffle, so the plan
     below keeps its parallelism and only the final write is narrowed (``coalesce``
     would pull the joins below it into ``n`` tasks too). Never write to a path the
-    same plan reads.
+    same plan reads. Failures are logged with the path and raised again.
     """
     if files is not None:
         df = df.repartition(files)
     writer = df.write.mode(mode).format(format)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    with parquet_write_calendar(df.sparkSession, calendar if format == "parquet" else None):
-        writer.save(path)
+    try:
+        with parquet_write_calendar(df.sparkSession, calendar if format == "parquet" else None):
+            writer.save(path)
+    except Exception:
+        log.error("writing %s failed", path)
+        raise
+    log.info("wrote %s", path)
+
+
+def store_bucketed(spark: SparkSession, df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """Store ``df`` at ``path`` as a table bucketed and sorted by ``key``, and return it.
+
+    Joins on ``key`` then read the table in place: only the other side is shuffled to
+    match its buckets, which pays off when the table is joined again and again (each
+    micro-batch of a stream, each batch of an upsert). The table is registered in the
+    session catalog under a unique name.
+    """
+    name = f"retail_layers_bucketed_{uuid.uuid4().hex[:12]}"
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+     .option("path", path).saveAsTable(name))
+    return spark.table(name)

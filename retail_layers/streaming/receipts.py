@@ -9,7 +9,6 @@ suits scheduled runs; leave it off for a continuously running query.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -26,6 +25,7 @@ from retail_layers.operators.cleaning import fill_nulls_by_type
 from retail_layers.operators.dedup import pick_per_key
 from retail_layers.plans import sales as sal
 from retail_layers.session import ship_package
+from retail_layers.sources.tables import store_bucketed
 
 RECEIPT_SCHEMA = StructType([
     StructField("d_dt_vd", DateType()), StructField("n_id_fil", LongType()),
@@ -175,15 +175,8 @@ def read_branch_daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- gold enrichment
 
 def bucketed_by_receipt(spark: SparkSession, df: DataFrame, path: str, buckets: int) -> DataFrame:
-    """Store ``df`` as a table bucketed and sorted by receipt number, and return it.
-
-    A join on the receipt number then reads the table in place: only the other side is
-    shuffled to match its buckets. The table is registered under a unique name.
-    """
-    name = f"retail_layers_lookup_{uuid.uuid4().hex[:12]}"
-    (df.repartition(buckets, "receipt_id").write.bucketBy(buckets, "receipt_id").sortBy("receipt_id")
-     .option("path", path).saveAsTable(name))
-    return spark.table(name)
+    """Store a lookup bucketed by receipt number (see ``store_bucketed``)."""
+    return store_bucketed(spark, df, path, "receipt_id", buckets)
 
 
 def start_sales_gold_enrich(spark: SparkSession, landing_dir: str, items: DataFrame, links: DataFrame,
