@@ -65,6 +65,8 @@ JOBS: dict[str, Job] = {
     "id_case_mismatch": quality.id_case_mismatch,
     "basket_size_histogram": quality.basket_size_histogram,
     "discount_type_summary": quality.discount_type_summary,
+    "channel_gap_causes": quality.channel_gap_causes,
+    "customer_gold_fanout": quality.customer_gold_fanout,
     # analytics
     "revenue_by_branch_day": analytics.revenue_by_branch_day,
     "channel_mix_monthly": analytics.channel_mix_monthly,

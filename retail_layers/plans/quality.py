@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from retail_layers.functions.columns import exact_sum, line_amount, month_start, normalized_id, utc_date
 from retail_layers.operators.joins import complete_matches as count_complete_matches
-from retail_layers.operators.joins import key_counts, orphans
+from retail_layers.operators.joins import key_counts, left_join, orphans
 from retail_layers.operators.profiling import (
     character_probe as probe_characters, distinct_count as count_distinct_values,
     duplicate_check as check_duplicates, id_audit, length_histogram as histogram_of_lengths,
@@ -397,3 +397,59 @@ def discount_type_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"),
         F.coalesce(F.sum("n_qtd"), F.lit(0)).cast("bigint").alias("n_units"),
         exact_sum(line_amount("n_vlr_vd", "n_qtd")).alias("value"))
+
+
+def channel_gap_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why gold sale headers carry the channel they do.
+
+    The gold fill writes N/I for three different gaps: a receipt without an order link,
+    a link to an order that does not exist, and an order whose channel is null. One row
+    per cause ('known', 'no_link', 'missing_order', 'null_channel') that occurs, with
+    the number of gold headers (receipt rows times their link and order matches) and
+    of distinct numbered receipts (branch and number) behind it. Links and orders are
+    reduced to outcome counts per receipt before they meet the receipts.
+    """
+    sales, _, links, orders = sal.processed_sales(spark, source_dir)
+    per_order = orders.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.count_if(F.col("channel").isNotNull()).alias("_known"), F.count_if(F.col("channel").isNull()).alias("_null"))
+    keyed_links = links.filter(F.col("branch_id").isNotNull() & F.col("receipt_id").isNotNull())
+    outcomes = (left_join(keyed_links, per_order, "order_id")
+                .groupBy("branch_id", "receipt_id").agg(
+                    F.coalesce(F.sum("_known"), F.lit(0)).cast("bigint").alias("known"),
+                    F.coalesce(F.sum("_null"), F.lit(0)).cast("bigint").alias("null_channel"),
+                    F.count_if(F.col("_known").isNull()).cast("bigint").alias("missing_order")))
+    numbered, unnumbered = sal.split_numbered(sales)
+    per_receipt = numbered.groupBy("branch_id", "receipt_id").agg(F.count(F.lit(1)).alias("_n"))
+    linked = per_receipt.join(outcomes, ["branch_id", "receipt_id"], "left")
+    cases = F.array(*[F.struct(F.lit(c).alias("cause"), F.col(c).alias("k"))
+                      for c in ("known", "null_channel", "missing_order")])
+    no_link = F.array(F.struct(F.lit("no_link").alias("cause"), F.lit(1).cast("bigint").alias("k")))
+    exploded = linked.select("_n", F.explode(F.when(F.col("known").isNull(), no_link).otherwise(cases)).alias("c"))
+    counted = exploded.filter(F.col("c.k") > 0).groupBy(F.col("c.cause").alias("cause")).agg(
+        F.sum(F.col("_n") * F.col("c.k")).cast("bigint").alias("n_headers"),
+        F.count(F.lit(1)).alias("n_receipts"))
+    no_number = unnumbered.agg(F.count(F.lit(1)).alias("n_headers")).filter(F.col("n_headers") > 0).select(
+        F.lit("no_link").alias("cause"), "n_headers", F.lit(0).cast("bigint").alias("n_receipts"))
+    return counted.unionByName(no_number).groupBy("cause").agg(
+        F.sum("n_headers").cast("bigint").alias("n_headers"), F.sum("n_receipts").cast("bigint").alias("n_receipts"))
+
+
+def customer_gold_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids whose gold rows outnumber their customer rows, and by how much.
+
+    Gold repeats a customer once per consent row times once per address row; ids that
+    repeat in several exports (placeholders such as 'unknown' or '') multiply. One row
+    per such id with its rows in each processed table and its gold rows, computed from
+    counts per id without building gold.
+    """
+    customers, consents, addresses = cust.processed_customers(spark, source_dir)
+    per_customer = key_counts(customers, "customer_id", "n_customer_rows")
+    joined = (per_customer.join(key_counts(consents, "customer_id", "n_consent_rows"), "customer_id", "left")
+              .join(key_counts(addresses, "customer_id", "n_address_rows"), "customer_id", "left"))
+    consent_rows = F.coalesce("n_consent_rows", F.lit(0))
+    address_rows = F.coalesce("n_address_rows", F.lit(0))
+    gold_rows = (F.col("n_customer_rows") * F.greatest(consent_rows, F.lit(1)) * F.greatest(address_rows, F.lit(1)))
+    return joined.select("customer_id", "n_customer_rows", consent_rows.cast("bigint").alias("n_consent_rows"),
+                         address_rows.cast("bigint").alias("n_address_rows"),
+                         gold_rows.cast("bigint").alias("n_gold_rows")).filter(
+        F.col("n_gold_rows") > F.col("n_customer_rows"))
