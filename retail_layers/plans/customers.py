@@ -60,8 +60,13 @@ def clean_addresses(raw: DataFrame) -> DataFrame:
 
 
 def customer_gold_typed(customers: DataFrame, consents: DataFrame, addresses: DataFrame) -> DataFrame:
-    """The gold join before the final fill, with source types kept."""
-    joined = left_join(left_join(customers, consents, "customer_id"), addresses, "customer_id")
+    """The gold join before the final fill, with source types kept.
+
+    ``customers`` is the cleaned table, so its ids are never null and go straight into
+    the joins; null ids on the other sides are filtered before the shuffle.
+    """
+    with_consents = left_join(customers, consents, "customer_id", left_keys_complete=True)
+    joined = left_join(with_consents, addresses, "customer_id", left_keys_complete=True)
     return joined.select(*GOLD_COLUMNS)
 
 
