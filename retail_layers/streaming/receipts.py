@@ -70,7 +70,7 @@ def _first_arrival(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.D
     rows = pd.concat(list(batches), ignore_index=True)
     if state.exists:
         return
-    first = rows.sort_values(["ts_ingest", "d_dt_vd", "v_cli_cod"], na_position="first", kind="stable").head(1)
+    first = rows.sort_values(["_ts_micros", "d_dt_vd", "v_cli_cod"], na_position="first", kind="stable").head(1)
     state.update((True,))
     yield first[RECEIPT_SCHEMA.fieldNames()]
 
@@ -82,11 +82,13 @@ def start_receipt_dedup(spark: SparkSession, landing_dir: str, sink_dir: str, ch
 
     Landing files are read oldest first, so a receipt's earliest landed row is in the
     first micro-batch that contains the receipt; within it the least row by landing
-    time, sale date and customer (nulls first) is passed.
+    time, sale date and customer (nulls first) is passed. Landing times are compared as
+    epoch microseconds, independent of the session time zone.
     """
     ship_package(spark)
     stream = receipt_stream(spark, landing_dir).filter(
-        F.col("n_id_fil").isNotNull() & F.col("n_id_vd_fil").isNotNull())
+        F.col("n_id_fil").isNotNull() & F.col("n_id_vd_fil").isNotNull()).withColumn(
+        "_ts_micros", F.unix_micros("ts_ingest"))
     deduped = stream.groupBy("n_id_fil", "n_id_vd_fil").applyInPandasWithState(
         _first_arrival, RECEIPT_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     writer = (deduped.writeStream.format("parquet").outputMode("append")
