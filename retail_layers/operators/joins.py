@@ -77,11 +77,15 @@ def cluster_on(df: DataFrame, keys) -> DataFrame:
     return df
 
 
-def enrich(base: DataFrame, others: Sequence[DataFrame], on) -> DataFrame:
-    """Left-join a base table to several others on the same key, in order."""
+def enrich(base: DataFrame, others: Sequence[DataFrame], on, base_keys_complete: bool = False) -> DataFrame:
+    """Left-join a base table to several others on the same key, in order.
+
+    With ``base_keys_complete`` the base has no null keys (a cleaned table), so no
+    null-key branch is needed at any step.
+    """
     out = base
     for other in others:
-        out = left_join(out, other, on)
+        out = left_join(out, other, on, left_keys_complete=base_keys_complete)
     return out
 
 

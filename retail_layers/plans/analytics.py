@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from retail_layers.functions.columns import (
     NOT_INFORMED, age_in_years, as_date_literal, exact_sum, line_amount, month_start,
 )
-from retail_layers.operators.cleaning import drop_null_keys, fill_nulls_by_type
+from retail_layers.operators.cleaning import drop_null_keys
 from retail_layers.operators.dedup import pick_per_key
 from retail_layers.operators.joins import cluster_on, left_join
 from retail_layers.plans import customers as cust
@@ -48,7 +48,7 @@ def receipt_totals(items: DataFrame) -> DataFrame:
 
 def sale_headers(sales: DataFrame, links: DataFrame, orders: DataFrame) -> DataFrame:
     """Gold rows before the item lines: each receipt with each of its channels (N/I filled)."""
-    return fill_nulls_by_type(sal.sales_with_channel(sales, links, orders), columns=["channel"])
+    return sal.fill_channel(sal.sales_with_channel(sales, links, orders))
 
 
 def gold_receipt_totals(spark: SparkSession, source_dir: str, by) -> DataFrame:
@@ -63,7 +63,7 @@ def gold_receipt_totals(spark: SparkSession, source_dir: str, by) -> DataFrame:
     """
     sales, items, links, orders = sal.processed_sales(spark, source_dir)
     numbered, unnumbered = sal.split_numbered(sales)
-    headers = fill_nulls_by_type(sal.channel_headers(numbered, links, orders), columns=["channel"])
+    headers = sal.fill_channel(sal.channel_headers(numbered, links, orders))
     with_totals = left_join(headers, receipt_totals(items), "receipt_id", left_keys_complete=True)
     numbered_sums = with_totals.groupBy("branch_id", "receipt_id", *by).agg(
         F.coalesce(F.sum("n_item_lines"), F.lit(0)).cast("bigint").alias("n_item_lines"),

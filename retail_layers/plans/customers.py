@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retail_layers.functions.columns import NOT_INFORMED, age_in_years
 from retail_layers.operators.cleaning import conform, drop_null_keys, fill_defaults, fill_nulls_by_type
-from retail_layers.operators.joins import left_join
+from retail_layers.operators.joins import enrich
 from retail_layers.sources.tables import (
     CONTACT_CONSENTS, SHOPPER_ADDRESSES, SHOPPERS, read_source,
 )
@@ -65,8 +65,7 @@ def customer_gold_typed(customers: DataFrame, consents: DataFrame, addresses: Da
     ``customers`` is the cleaned table, so its ids are never null and go straight into
     the joins; null ids on the other sides are filtered before the shuffle.
     """
-    with_consents = left_join(customers, consents, "customer_id", left_keys_complete=True)
-    joined = left_join(with_consents, addresses, "customer_id", left_keys_complete=True)
+    joined = enrich(customers, [consents, addresses], "customer_id", base_keys_complete=True)
     return joined.select(*GOLD_COLUMNS)
 
 

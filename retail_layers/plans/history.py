@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_layers.functions.columns import NOT_INFORMED, age_in_years
-from retail_layers.operators.cleaning import fill_nulls_by_type
 from retail_layers.operators.dedup import pick_per_key
 from retail_layers.operators.windows import neighbour_values
 from retail_layers.plans import sales as sal
@@ -286,8 +285,7 @@ def upsert_sales_gold(spark: SparkSession, root: str, batch: DataFrame, items: D
         ["n_id_fil", "n_id_vd_fil"], "left_semi")
     unnumbered = batch.filter(F.col("n_id_fil").isNotNull() & F.col("n_id_vd_fil").isNull())
     sales = sal.clean_sales(latest.unionByName(unnumbered.select("d_dt_vd", "n_id_fil", "n_id_vd_fil", "v_cli_cod")))
-    new_rows = fill_nulls_by_type(sal.gold_from_channels(sales, channels, items, cluster=not bucketed),
-                                  columns=["channel"])
+    new_rows = sal.fill_channel(sal.gold_from_channels(sales, channels, items, cluster=not bucketed))
     current = read_snapshot(spark, f"{root}/gold")
     kept = None if current is None else current.join(touched, ["branch_id", "receipt_id"], "left_anti")
     merged = new_rows if kept is None else kept.select(*sal.GOLD_COLUMNS).unionByName(new_rows)

@@ -17,7 +17,7 @@ from retail_layers.operators.joins import key_counts, left_join, orphans
 from retail_layers.operators.profiling import (
     character_probe as probe_characters, distinct_count as count_distinct_values,
     duplicate_check as check_duplicates, id_audit, length_histogram as histogram_of_lengths,
-    null_profile, pattern_violations as count_violations, preview, stack,
+    null_profile, pattern_violations as count_violations, preview, row_count, stack,
 )
 from retail_layers.plans import customers as cust
 from retail_layers.plans import sales as sal
@@ -74,8 +74,7 @@ def duplicate_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _count(df: DataFrame, layer: str, name: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "n_rows")
+    return row_count(df).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "n_rows")
 
 
 def _expanded_count(per_key: DataFrame, factors: list[DataFrame], keys_per_factor) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_layers.functions.columns import NOT_INFORMED
-from retail_layers.operators.cleaning import conform, drop_null_keys, fill_defaults, fill_nulls_by_type
+from retail_layers.operators.cleaning import conform, drop_null_keys, fill_defaults, fill_nulls_by_type, rows_with_null
 from retail_layers.operators.joins import cluster_on, left_join
 from retail_layers.sources.tables import (
     ORDER_RECEIPTS, PURCHASE_ORDERS, RECEIPT_LINES, RECEIPTS, read_source,
@@ -123,11 +123,16 @@ def gold_from_channels(sales: DataFrame, channels: DataFrame, items: DataFrame,
     return lines.select(*GOLD_COLUMNS).unionByName(no_lines)
 
 
+def fill_channel(df: DataFrame, label: str = NOT_INFORMED) -> DataFrame:
+    """Label a missing sales channel (no link, missing order or null channel); other
+    columns are left alone."""
+    return fill_nulls_by_type(df, label, columns=["channel"])
+
+
 def sales_gold(sales: DataFrame, orders: DataFrame, items: DataFrame, order_links: DataFrame,
                item_partitions: int | None = None) -> DataFrame:
     """The gold sale-line table with missing channels labelled N/I."""
-    typed = sales_gold_typed(sales, orders, items, order_links, item_partitions)
-    return fill_nulls_by_type(typed, columns=["channel"])
+    return fill_channel(sales_gold_typed(sales, orders, items, order_links, item_partitions))
 
 
 def load_raw_sales(spark: SparkSession, source_dir: str):
@@ -170,5 +175,4 @@ def run_sales_gold(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_anonymous_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw receipts without a customer, all columns as read (ts_ingest included)."""
-    raw = read_source(spark, source_dir, RECEIPTS, contracted=False)
-    return raw.filter(F.col("v_cli_cod").isNull())
+    return rows_with_null(read_source(spark, source_dir, RECEIPTS, contracted=False), "v_cli_cod")

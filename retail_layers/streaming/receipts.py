@@ -21,7 +21,6 @@ from pyspark.sql.types import (
 )
 
 from retail_layers.functions.columns import utc_midnight_seconds
-from retail_layers.operators.cleaning import fill_nulls_by_type
 from retail_layers.operators.dedup import pick_per_key
 from retail_layers.plans import sales as sal
 from retail_layers.session import ship_package
@@ -207,8 +206,7 @@ def start_sales_gold_enrich_from(spark: SparkSession, landing_dir: str, items: D
     """Gold enrichment from stored lookups: sale items and link channels, bucketed by
     receipt number when ``bucketed`` (see ``bucketed_by_receipt``)."""
     sales = sal.clean_sales(receipt_stream(spark, landing_dir).select(*RECEIPT_SCHEMA.fieldNames()))
-    gold = fill_nulls_by_type(sal.gold_from_channels(sales, channels, items, cluster=not bucketed),
-                              columns=["channel"])
+    gold = sal.fill_channel(sal.gold_from_channels(sales, channels, items, cluster=not bucketed))
     writer = (gold.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir).option("path", sink_dir))
     return _start(writer, trigger_available_now)

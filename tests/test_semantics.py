@@ -5,7 +5,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from retail_layers.operators.cleaning import fill_defaults, fill_nulls_by_type
 from retail_layers.operators.joins import complete_matches, left_join, orphans
