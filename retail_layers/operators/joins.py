@@ -134,3 +134,31 @@ def complete_matches(tables: Sequence[DataFrame], on) -> DataFrame:
         F.coalesce(F.sum(product), F.lit(0)).cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_customers"),
     )
+
+
+def hot_keys(df: DataFrame, key: str, min_share: float = 0.001) -> DataFrame:
+    """Keys holding at least ``min_share`` of ``df``'s rows (null keys excluded).
+
+    At most ``1 / min_share`` keys can qualify, so the result is small by construction
+    and safe to broadcast. Counts are combined map-side; the total is a scalar subquery.
+    """
+    total = df.agg(F.count(F.lit(1))).scalar()
+    counts = drop_null_keys(df.select(key), key).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.filter(F.col("_n") >= total * F.lit(min_share)).select(key)
+
+
+def hot_key_left_join(big: DataFrame, lookup: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """``big LEFT JOIN lookup USING (key)`` with the hot keys of ``big`` kept off the shuffle.
+
+    ``hot`` lists the keys that hold a large share of ``big`` (see ``hot_keys``), and
+    ``lookup`` must have a bounded number of rows per key (typically one). Rows of
+    ``big`` with a hot key join a broadcast of just the lookup rows of those keys, so a
+    key holding a third of the data is spread over every task; all other rows take
+    the usual shuffled join. Adaptive execution cannot split such keys itself when the
+    lookup is an aggregate already partitioned by the key.
+    """
+    hot = F.broadcast(hot.select(key).distinct())
+    hot_lookup = F.broadcast(lookup.join(hot, key, "left_semi"))
+    hot_rows = big.join(hot, key, "left_semi").join(hot_lookup, key, "left")
+    cold_rows = big.join(hot, key, "left_anti").join(lookup, key, "left")
+    return cold_rows.unionByName(hot_rows)

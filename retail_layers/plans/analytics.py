@@ -23,7 +23,7 @@ from retail_layers.functions.columns import (
 )
 from retail_layers.operators.cleaning import drop_null_keys
 from retail_layers.operators.dedup import pick_per_key
-from retail_layers.operators.joins import cluster_on, left_join
+from retail_layers.operators.joins import cluster_on, hot_key_left_join, hot_keys, left_join
 from retail_layers.plans import customers as cust
 from retail_layers.plans import sales as sal
 from retail_layers.sources.tables import (
@@ -303,16 +303,20 @@ def sales_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_if(F.col("customer_id") != NOT_INFORMED).alias("n_customers"))
 
 
-def sales_with_customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_with_customer_profile(spark: SparkSession, source_dir: str, hot_share: float = 0.001) -> DataFrame:
     """Gold sale lines with the buyer's current sex, age and marital status.
 
-    The customer side has one row per id. A very frequent customer id on the sales
-    side (the N/I label, a shared card) is split across tasks by adaptive execution's
-    skew-join handling, and the customer side is broadcast when its measured size is small.
+    The customer side has one row per id. Customer ids on at least ``hot_share`` of
+    the receipts (the N/I label, a shared loyalty card) are found from the receipt
+    headers, at most ``1 / hot_share`` of them, and their gold lines meet a broadcast
+    of just their profiles; every other line takes the shuffled join.
     """
-    gold = sal.run_sales_gold(spark, source_dir)
+    sales, items, links, orders = sal.processed_sales(spark, source_dir)
+    gold = sal.sales_gold(sales, orders, items, links)
     profile = customer_latest(spark, source_dir).select("customer_id", "sex", "age", "marital_status")
-    return gold.join(profile, "customer_id", "left").select(*sal.GOLD_COLUMNS, "sex", "age", "marital_status")
+    hot = hot_keys(sales, "customer_id", hot_share)
+    return hot_key_left_join(gold, profile, "customer_id", hot).select(
+        *sal.GOLD_COLUMNS, "sex", "age", "marital_status")
 
 
 def anomalous_branch_days(spark: SparkSession, source_dir: str, threshold: float = 3.0,
@@ -375,12 +379,20 @@ def heavy_hitter_items(spark: SparkSession, source_dir: str, min_share: float =
             .filter(F.col("share_est") >= min_share))
 
 
-def price_outlier_lines(spark: SparkSession, source_dir: str, factor: float = 3.0) -> DataFrame:
-    """Lines priced above ``factor`` times or below 1/``factor`` of their item's median."""
+def price_outlier_lines(spark: SparkSession, source_dir: str, factor: float = 3.0,
+                        hot_share: float = 0.001) -> DataFrame:
+    """Lines priced above ``factor`` times or below 1/``factor`` of their item's median.
+
+    Medians are exact (per item, from value counts). Items on at least ``hot_share`` of
+    the lines (the carrier bag) meet a broadcast of their medians instead of the
+    shuffled join, so the most common item is spread over every task.
+    """
     lines = read_source(spark, source_dir, RECEIPT_LINES).filter(
         F.col("n_id_it").isNotNull() & F.col("n_vlr_vd").isNotNull())
     medians = lines.groupBy("n_id_it").agg(F.median(F.col("n_vlr_vd").cast("double")).alias("item_median"))
+    with_median = hot_key_left_join(lines, medians.filter(F.col("item_median") > 0), "n_id_it",
+                                    hot_keys(lines, "n_id_it", hot_share))
     price = F.col("n_vlr_vd").cast("double")
-    return (lines.join(medians.filter(F.col("item_median") > 0), "n_id_it")
+    return (with_median.filter(F.col("item_median").isNotNull())
             .filter((price > F.col("item_median") * factor) | (price * factor < F.col("item_median")))
             .select("n_id_it", "v_it_vd_conv", "n_vlr_vd", "n_qtd", "n_id_vd_fil", "item_median"))

@@ -5,9 +5,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from retail_layers.operators.cleaning import fill_defaults, fill_nulls_by_type
-from retail_layers.operators.joins import complete_matches, left_join, orphans
+from retail_layers.operators.joins import complete_matches, hot_key_left_join, hot_keys, left_join, orphans
 from retail_layers.operators.profiling import (
     character_probe, distinct_count, duplicate_check, id_audit, null_profile, pattern_violations,
 )
@@ -175,3 +176,16 @@ def test_sales_gold_plan_has_no_python_and_pushes_null_filters(spark, data_root)
     plan = gold._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert "PushedFilters: [IsNotNull(n_id_fil), IsNotNull(n_id_vd_fil)]" in plan or "IsNotNull(n_id_fil)" in plan
+
+
+def test_hot_key_left_join_equals_plain_left_join(spark):
+    # made-up rows: one key holds most of the big side, some keys have no lookup row
+    big = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 != 0, F.lit("hot")).when(F.col("id") % 7 == 0, F.lit(None))
+        .otherwise((F.col("id") % 50).cast("string")).alias("k"), "id")
+    lookup = spark.createDataFrame([("hot", 1), ("3", 2), ("9", 3), ("missing", 4)], "k string, v int")
+    hot = hot_keys(big, "k", 0.01)
+    assert {r.k for r in hot.collect()} == {"hot"}
+    got = sorted(hot_key_left_join(big, lookup, "k", hot).collect(), key=lambda r: r.id)
+    want = sorted(big.join(lookup, "k", "left").collect(), key=lambda r: r.id)
+    assert [(r.id, r.k, r.v) for r in got] == [(r.id, r.k, r.v) for r in want]
