@@ -89,22 +89,28 @@ def enrich(base: DataFrame, others: Sequence[DataFrame], on, base_keys_complete:
     return out
 
 
-def orphans(df: DataFrame, other: DataFrame, on) -> DataFrame:
+def _membership(df: DataFrame, other: DataFrame, on, how: str, hot_share: float | None) -> DataFrame:
+    keys = _keys(on)
+    other_keys = drop_null_keys(other.select(*keys), keys).distinct()
+    if hot_share is None or len(keys) != 1:
+        return df.join(other_keys, keys, how)
+    return hot_key_join(df, other_keys, keys[0], hot_keys(df, keys[0], hot_share), how)
+
+
+def orphans(df: DataFrame, other: DataFrame, on, hot_share: float | None = 0.001) -> DataFrame:
     """Rows of ``df`` whose key matches no row of ``other`` (null keys match nothing).
 
     The other side is reduced to its distinct keys first, which shrinks the shuffle
-    when it repeats keys, and the join reuses that partitioning.
+    when it repeats keys. Keys holding at least ``hot_share`` of ``df`` (a placeholder
+    id) are checked against a broadcast of their few matches instead of the shuffle;
+    ``hot_share=None`` skips that.
     """
-    keys = _keys(on)
-    other_keys = drop_null_keys(other.select(*keys), keys).distinct()
-    return df.join(other_keys, keys, "left_anti")
+    return _membership(df, other, on, "left_anti", hot_share)
 
 
-def matched(df: DataFrame, other: DataFrame, on) -> DataFrame:
-    """Rows of ``df`` whose key matches some row of ``other``."""
-    keys = _keys(on)
-    other_keys = drop_null_keys(other.select(*keys), keys).distinct()
-    return df.join(other_keys, keys, "left_semi")
+def matched(df: DataFrame, other: DataFrame, on, hot_share: float | None = 0.001) -> DataFrame:
+    """Rows of ``df`` whose key matches some row of ``other`` (see ``orphans``)."""
+    return _membership(df, other, on, "left_semi", hot_share)
 
 
 def key_counts(df: DataFrame, on, name: str = "n_rows") -> DataFrame:
@@ -147,8 +153,9 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.001) -> DataFrame:
     return counts.filter(F.col("_n") >= total * F.lit(min_share)).select(key)
 
 
-def hot_key_left_join(big: DataFrame, lookup: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    """``big LEFT JOIN lookup USING (key)`` with the hot keys of ``big`` kept off the shuffle.
+def hot_key_join(big: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, how: str = "left") -> DataFrame:
+    """``big JOIN lookup USING (key)`` (``left``, ``inner``, ``left_semi`` or ``left_anti``)
+    with the hot keys of ``big`` kept off the shuffle.
 
     ``hot`` lists the keys that hold a large share of ``big`` (see ``hot_keys``), and
     ``lookup`` must have a bounded number of rows per key (typically one). Rows of
@@ -159,6 +166,11 @@ def hot_key_left_join(big: DataFrame, lookup: DataFrame, key: str, hot: DataFram
     """
     hot = F.broadcast(hot.select(key).distinct())
     hot_lookup = F.broadcast(lookup.join(hot, key, "left_semi"))
-    hot_rows = big.join(hot, key, "left_semi").join(hot_lookup, key, "left")
-    cold_rows = big.join(hot, key, "left_anti").join(lookup, key, "left")
+    hot_rows = big.join(hot, key, "left_semi").join(hot_lookup, key, how)
+    cold_rows = big.join(hot, key, "left_anti").join(lookup, key, how)
     return cold_rows.unionByName(hot_rows)
+
+
+def hot_key_left_join(big: DataFrame, lookup: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """``hot_key_join`` as a left join."""
+    return hot_key_join(big, lookup, key, hot, "left")
