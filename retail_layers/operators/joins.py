@@ -174,3 +174,26 @@ def hot_key_join(big: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, ho
 def hot_key_left_join(big: DataFrame, lookup: DataFrame, key: str, hot: DataFrame) -> DataFrame:
     """``hot_key_join`` as a left join."""
     return hot_key_join(big, lookup, key, hot, "left")
+
+
+def salted_enrich(base: DataFrame, others: Sequence[DataFrame], key: str, hot: DataFrame,
+                  salts: int = 32) -> DataFrame:
+    """``enrich(base, others, key)`` for a base without null keys, with hot keys salted.
+
+    Chained left joins on one key reuse one partitioning, so adaptive execution cannot
+    split a hot key in the later joins, and a key repeated on several sides multiplies
+    into one task. Here base rows with a hot key get a salt from a hash of the whole
+    row (deterministic, so a retried task rebuilds the same rows), the other sides'
+    rows of those keys are copied once per salt, and the hot part joins on (key, salt):
+    each hot key's product is built by ``salts`` tasks. Other keys join as usual.
+    """
+    hot = F.broadcast(hot.select(key).distinct())
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in base.columns]), F.lit(salts)).cast("int")
+    hot_out = base.join(hot, key, "left_semi").withColumn("_salt", salt)
+    cold_out = base.join(hot, key, "left_anti")
+    copies = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt")
+    for other in others:
+        other = drop_null_keys(other, key)
+        hot_out = hot_out.join(other.join(hot, key, "left_semi").select("*", copies), [key, "_salt"], "left")
+        cold_out = cold_out.join(other.join(hot, key, "left_anti"), key, "left")
+    return cold_out.unionByName(hot_out.drop("_salt"))

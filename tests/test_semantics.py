@@ -189,3 +189,17 @@ def test_hot_key_left_join_equals_plain_left_join(spark):
     got = sorted(hot_key_left_join(big, lookup, "k", hot).collect(), key=lambda r: r.id)
     want = sorted(big.join(lookup, "k", "left").collect(), key=lambda r: r.id)
     assert [(r.id, r.k, r.v) for r in got] == [(r.id, r.k, r.v) for r in want]
+
+
+def test_salted_enrich_equals_plain_left_joins(spark):
+    from retail_layers.operators.joins import enrich, salted_enrich
+    # made-up rows: 'unknown' repeats on every side and multiplies, 'z' has no matches
+    base = spark.createDataFrame([("unknown", i) for i in range(40)] + [("a", 1), ("b", 2), ("z", 3), ("a", 1)],
+                                 "k string, x int")
+    consents = spark.createDataFrame([("unknown", i) for i in range(7)] + [("a", 10), (None, 11)], "k string, y int")
+    addresses = spark.createDataFrame([("unknown", "s")] * 3 + [("b", "t"), ("a", None)], "k string, z string")
+    hot = hot_keys(base, "k", 0.5)
+    got = sorted(salted_enrich(base, [consents, addresses], "k", hot, salts=4).collect())
+    want = sorted(enrich(base, [consents, addresses], "k").collect())
+    assert len(want) == 40 * 7 * 3 + 2 + 1 + 1
+    assert got == want
