@@ -142,17 +142,34 @@ def complete_matches(tables: Sequence[DataFrame], on) -> DataFrame:
     )
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.001) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, min_share: float = 0.001, sample_fraction: float | None = None,
+             seed: int = 17) -> DataFrame:
     """Keys holding at least ``min_share`` of ``df``'s rows (null keys excluded).
 
     At most ``1 / min_share`` keys can qualify, so the result is small by construction
     and safe to broadcast. Counts are combined map-side; the total is a scalar subquery.
+    With ``sample_fraction`` the shares are measured on a sample of the rows: cheaper on
+    a very large table, and results built with the keys stay whole either way (a key
+    missed by the sample only takes the ordinary path).
     """
-    total = df.agg(F.count(F.lit(1))).scalar()
-    counts = drop_null_keys(df.select(key), key).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    rows = df.select(key)
+    if sample_fraction is not None:
+        rows = rows.sample(fraction=sample_fraction, seed=seed)
+    total = rows.agg(F.count(F.lit(1))).scalar()
+    counts = drop_null_keys(rows, key).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     return counts.filter(F.col("_n") >= total * F.lit(min_share)).select(key)
 
 
+def hot_key_values(df: DataFrame, key: str, min_share: float = 0.001, sample_fraction: float | None = None) -> list:
+    """The hot keys of ``hot_keys`` as a Python list, for plans that only change shape
+    when a hot key exists. At most ``1 / min_share`` values can come back."""
+    bound = int(1 / min_share)
+    values = [r[0] for r in hot_keys(df, key, min_share, sample_fraction).limit(bound + 1).collect()]
+    if len(values) > bound:
+        raise RuntimeError(f"more than {bound} keys hold {min_share} of the rows")
+    return values
+
+
 def hot_key_join(big: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, how: str = "left") -> DataFrame:
     """``big JOIN lookup USING (key)`` (``left``, ``inner``, ``left_semi`` or ``left_anti``)
     with the hot keys of ``big`` kept off the shuffle.
@@ -197,3 +214,24 @@ def salted_enrich(base: DataFrame, others: Sequence[DataFrame], key: str, hot: D
         hot_out = hot_out.join(other.join(hot, key, "left_semi").select("*", copies), [key, "_salt"], "left")
         cold_out = cold_out.join(other.join(hot, key, "left_anti"), key, "left")
     return cold_out.unionByName(hot_out.drop("_salt"))
+
+
+def salted_detail_join(header: DataFrame, detail: DataFrame, key: str, hot, salts: int = 32) -> DataFrame:
+    """``header LEFT JOIN detail USING (key)`` where some keys are hot on the detail side.
+
+    Detail rows of a hot key get a salt from a hash of the whole row (deterministic for
+    retried tasks) and the header rows of that key are copied once per salt, so one key
+    with a huge share of the details is joined by ``salts`` tasks. A hot key has
+    details by definition, so its part is an inner join; the rest is the usual left
+    join. ``header`` must have no null keys. ``hot`` is a DataFrame of keys or a list.
+    """
+    if isinstance(hot, (list, tuple)):
+        hot = header.sparkSession.createDataFrame([(v,) for v in hot], header.select(key).schema)
+    hot = F.broadcast(hot.select(key).distinct())
+    detail = drop_null_keys(detail, key)
+    cold = header.join(hot, key, "left_anti").join(detail.join(hot, key, "left_anti"), key, "left")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in detail.columns]), F.lit(salts)).cast("int")
+    hot_detail = detail.join(hot, key, "left_semi").withColumn("_salt", salt)
+    copies = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt")
+    hot_header = header.join(hot, key, "left_semi").select("*", copies)
+    return cold.unionByName(hot_header.join(hot_detail, [key, "_salt"], "inner").drop("_salt"))

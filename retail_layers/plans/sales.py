@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from retail_layers.functions.columns import NOT_INFORMED
 from retail_layers.operators.cleaning import conform, drop_null_keys, fill_defaults, fill_nulls_by_type, rows_with_null
-from retail_layers.operators.joins import cluster_on, left_join
+from retail_layers.operators.joins import cluster_on, hot_key_values, left_join, salted_detail_join
 from retail_layers.sources.tables import (
     ORDER_RECEIPTS, PURCHASE_ORDERS, RECEIPT_LINES, RECEIPTS, read_source,
 )
@@ -106,16 +106,33 @@ def sales_gold_typed(sales: DataFrame, orders: DataFrame, items: DataFrame, orde
     Only numbered receipts are shuffled into the two joins; the others get null link
     and line columns (see ``split_numbered``).
     """
-    return gold_from_channels(sales, link_channels(order_links, orders), items, item_partitions=item_partitions)
+    hot = hot_key_values(items, "receipt_id", HOT_RECEIPT_SHARE, sample_fraction=HOT_SAMPLE_FRACTION)
+    return gold_from_channels(sales, link_channels(order_links, orders), items, item_partitions=item_partitions,
+                              hot_receipts=hot or None)
+
+
+# Receipt numbers on at least this share of the item lines (measured on this fraction of
+# them) are joined salted: at most 1 / share of them, so their list is small. A small job
+# finds them when gold is planned; without any the plan is the plain left join.
+HOT_RECEIPT_SHARE = 0.001
+HOT_SAMPLE_FRACTION = 0.01
 
 
 def gold_from_channels(sales: DataFrame, channels: DataFrame, items: DataFrame, cluster: bool = True,
-                       item_partitions: int | None = None) -> DataFrame:
+                       item_partitions: int | None = None, hot_receipts: DataFrame | None = None) -> DataFrame:
     """Gold sale lines (channel not yet filled) from cleaned sales, precomputed link
-    channels and sale items; see ``headers_from_channels`` for ``cluster``."""
+    channels and sale items; see ``headers_from_channels`` for ``cluster``.
+
+    ``hot_receipts`` lists receipt numbers carried by a large share of the item lines
+    (a list or a DataFrame); their lines are joined salted (``salted_detail_join``) so
+    one number never lands whole in one task.
+    """
     numbered, unnumbered = split_numbered(sales)
-    lines = left_join(headers_from_channels(numbered, channels, cluster), items, "receipt_id",
-                      partitions=item_partitions, left_keys_complete=True)
+    headers = headers_from_channels(numbered, channels, cluster)
+    if hot_receipts is None:
+        lines = left_join(headers, items, "receipt_id", partitions=item_partitions, left_keys_complete=True)
+    else:
+        lines = salted_detail_join(headers, items, "receipt_id", hot_receipts)
     no_lines = unnumbered.select(
         *[F.lit(None).cast(items.schema[c].dataType).alias(c) if c in items.columns and c != "receipt_id"
           else (F.lit(None).cast("string").alias(c) if c == "channel" else F.col(c))

@@ -203,3 +203,26 @@ def test_salted_enrich_equals_plain_left_joins(spark):
     want = sorted(enrich(base, [consents, addresses], "k").collect())
     assert len(want) == 40 * 7 * 3 + 2 + 1 + 1
     assert got == want
+
+
+def test_salted_detail_join_equals_plain_left_join(spark):
+    from retail_layers.operators.joins import salted_detail_join
+    # made-up rows: receipt 7 carries most detail lines, 9 has none, 5 has a header only
+    header = spark.createDataFrame([(7, "h1"), (7, "h2"), (5, "h3"), (8, "h4")], "receipt_id bigint, h string")
+    detail = spark.createDataFrame([(7, i) for i in range(60)] + [(8, 1), (8, 1), (9, 2), (None, 3)],
+                                   "receipt_id bigint, item bigint")
+    got = sorted(salted_detail_join(header, detail, "receipt_id", [7], salts=4).collect(), key=str)
+    want = sorted(header.join(detail, "receipt_id", "left").collect(), key=str)
+    assert len(want) == 120 + 1 + 2
+    assert got == want
+
+
+def test_sales_gold_with_hot_receipt_numbers_is_unchanged(spark, data_root):
+    source = f"{data_root}/odd"
+    sales, items, links, orders = sal.processed_sales(spark, source)
+    channels = sal.link_channels(links, orders)
+    busiest = [r.receipt_id for r in items.groupBy("receipt_id").count().dropna()
+               .orderBy(F.desc("count"), "receipt_id").limit(3).collect()]
+    plain = sal.gold_from_channels(sales, channels, items).collect()
+    salted = sal.gold_from_channels(sales, channels, items, hot_receipts=busiest).collect()
+    assert sorted(plain, key=str) == sorted(salted, key=str)
