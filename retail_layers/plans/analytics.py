@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retail_layers.functions.columns import (
-    NOT_INFORMED, age_in_years, as_date_literal, exact_sum, line_amount, month_start,
+    NOT_INFORMED, as_date_literal, exact_sum, line_amount, month_start,
 )
 from retail_layers.operators.cleaning import drop_null_keys
 from retail_layers.operators.dedup import pick_per_key
 from retail_layers.operators.joins import cluster_on, hot_key_left_join, hot_keys, left_join
 from retail_layers.plans import customers as cust
+from retail_layers.plans import history
 from retail_layers.plans import sales as sal
 from retail_layers.sources.tables import (
     CONTACT_CONSENTS, RECEIPT_LINES, RECEIPTS, SHOPPER_ADDRESSES, SHOPPERS, read_source,
@@ -81,11 +82,8 @@ def latest_receipts(receipts: DataFrame) -> DataFrame:
     Columns: sale_date, branch_id, receipt_id, customer_id (N/I when null), ingested_at.
     """
     picked = pick_per_key(receipts.select("n_id_fil", "n_id_vd_fil", "ts_ingest", "d_dt_vd", "v_cli_cod"),
-                          ["n_id_fil", "n_id_vd_fil"], ["ts_ingest", "d_dt_vd", "v_cli_cod"])
-    return picked.select(F.col("d_dt_vd").alias("sale_date"), F.col("n_id_fil").alias("branch_id"),
-                         F.col("n_id_vd_fil").alias("receipt_id"),
-                         F.coalesce("v_cli_cod", F.lit(NOT_INFORMED)).alias("customer_id"),
-                         F.col("ts_ingest").alias("ingested_at"))
+                          history.RECEIPT_KEY, history.RECEIPT_ORDER)
+    return history.receipts_state_view(picked)
 
 
 def raw_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -120,12 +118,8 @@ def latest_customers(shoppers: DataFrame, as_of=cust.REPORT_AS_OF) -> DataFrame:
     Columns: customer_id, birth_date, sex, marital_status, age, updated_at.
     """
     picked = pick_per_key(shoppers.select("v_id_cli", "ts_ingest", "d_dt_nasc", "v_sx_cli", "n_est_cvl"),
-                          ["v_id_cli"], ["ts_ingest", "d_dt_nasc", "v_sx_cli", "n_est_cvl"])
-    return picked.select(F.col("v_id_cli").alias("customer_id"), F.col("d_dt_nasc").alias("birth_date"),
-                         F.coalesce("v_sx_cli", F.lit(NOT_INFORMED)).alias("sex"),
-                         F.col("n_est_cvl").alias("marital_status"),
-                         age_in_years("d_dt_nasc", as_of).alias("age"),
-                         F.col("ts_ingest").alias("updated_at"))
+                          ["v_id_cli"], history.CUSTOMER_ORDER)
+    return history.customers_state_view(picked, as_of)
 
 
 def customer_latest(spark: SparkSession, source_dir: str) -> DataFrame:
