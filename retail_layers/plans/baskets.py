@@ -13,6 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_layers.session import fresh_dir
 from retail_layers.sources.tables import RECEIPT_LINES, read_source
 
 
@@ -22,36 +23,46 @@ def baskets(lines: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set("n_id_it")).alias("items")))
 
 
-def frequent_sets(basket_df: DataFrame, min_share: float) -> tuple[DataFrame, int]:
+def frequent_sets(basket_df: DataFrame, min_share: float, workdir: str) -> tuple[DataFrame, int]:
     """Item sets contained in at least ``min_share`` of all baskets, with their counts.
 
     Returns the sets (items ascending, n_receipts) and the number of baskets. The
     threshold counts every basket, empty ones included; FP-Growth only sees baskets
     with items, so its relative support is rescaled and the exact bound applied after.
+    The baskets and then the mined sets are stored under ``workdir`` (shared storage):
+    counting, fitting and mining read the stored baskets instead of regrouping the
+    line table, the sets are mined once however often they are read, and a lost
+    executor does not send the work back to the raw lines.
     """
+    spark = basket_df.sparkSession
+    basket_df.write.mode("overwrite").parquet(f"{workdir}/baskets")
+    basket_df = spark.read.parquet(f"{workdir}/baskets")
     counts = basket_df.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.size("items") > 0).alias("m")).first()
     n_baskets, n_nonempty = counts["n"], counts["m"]
     if not n_nonempty:
-        empty = basket_df.sparkSession.createDataFrame([], "items array<bigint>, n_receipts bigint")
+        empty = spark.createDataFrame([], "items array<bigint>, n_receipts bigint")
         return empty, n_baskets
     min_count = min_share * n_baskets
     support = max(min(1.0, (min_count - 0.5) / n_nonempty), 1e-12)
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(
         basket_df.filter(F.size("items") > 0))
     sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("n_receipts"))
-    return sets.filter(F.col("n_receipts") >= F.lit(min_count)), n_baskets
+    sets.filter(F.col("n_receipts") >= F.lit(min_count)).write.mode("overwrite").parquet(f"{workdir}/sets")
+    return spark.read.parquet(f"{workdir}/sets"), n_baskets
 
 
 def frequent_itemsets(spark: SparkSession, source_dir: str, min_share: float = 0.01) -> DataFrame:
     """All item sets bought together in at least ``min_share`` of baskets."""
-    sets, n = frequent_sets(baskets(read_source(spark, source_dir, RECEIPT_LINES)), min_share)
+    sets, n = frequent_sets(baskets(read_source(spark, source_dir, RECEIPT_LINES)), min_share,
+                            fresh_dir(spark, "itemsets"))
     return sets.select("items", "n_receipts", (F.col("n_receipts") / F.lit(n)).alias("support"))
 
 
 def item_pair_affinity(spark: SparkSession, source_dir: str, min_share: float = 0.001) -> DataFrame:
     """Item pairs bought together in at least ``min_share`` of baskets, with support,
     confidence (of the second item given the first) and lift."""
-    sets, n = frequent_sets(baskets(read_source(spark, source_dir, RECEIPT_LINES)), min_share)
+    sets, n = frequent_sets(baskets(read_source(spark, source_dir, RECEIPT_LINES)), min_share,
+                            fresh_dir(spark, "item_pairs"))
     singles = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("item"), "n_receipts")
     pairs = sets.filter(F.size("items") == 2).select(
         F.col("items")[0].alias("item_a"), F.col("items")[1].alias("item_b"), "n_receipts")
