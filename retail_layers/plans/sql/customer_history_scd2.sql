@@ -12,8 +12,8 @@ seq AS (
 kept AS (
   SELECT * FROM seq
   WHERE rn = 1 OR p_birth IS DISTINCT FROM birth_date OR p_sex IS DISTINCT FROM sex OR p_ms IS DISTINCT FROM marital_status)
-SELECT customer_id, birth_date, sex, marital_status, valid_from,
-       lead(valid_from) OVER w AS valid_to, lead(valid_from) OVER w IS NULL AS is_current
+SELECT customer_id, birth_date, sex, marital_status, timezone('UTC', valid_from) AS valid_from,
+       timezone('UTC', lead(valid_from) OVER w) AS valid_to, lead(valid_from) OVER w IS NULL AS is_current
 FROM kept
 WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST, birth_date NULLS FIRST, sex NULLS FIRST,
                                             marital_status NULLS FIRST)
