@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
-    BooleanType, DateType, LongType, StringType, StructField, StructType, TimestampType, ArrayType,
+    ArrayType, BooleanType, DateType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 from retail_layers.functions.columns import utc_midnight_seconds
@@ -126,7 +126,8 @@ def _update_totals(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.D
                         "n_receipts": [n], "n_customers": [len(customers)]})
 
 
-def _on_time(df: DataFrame):
+def _on_time():
+    """True when a receipt lands before 00:00 UTC of its sale day plus ``ON_TIME_DAYS``."""
     return F.unix_seconds("ts_ingest") < utc_midnight_seconds("d_dt_vd", ON_TIME_DAYS)
 
 
@@ -144,11 +145,11 @@ def start_branch_daily_totals(spark: SparkSession, landing_dir: str, out_dir: st
     ship_package(spark)
     stream = receipt_stream(spark, landing_dir).filter(
         F.col("n_id_fil").isNotNull() & F.col("d_dt_vd").isNotNull())
-    late = stream.filter(~_on_time(stream))
+    late = stream.filter(~_on_time())
     late_query = _start(late.writeStream.format("parquet").outputMode("append")
                         .option("checkpointLocation", f"{out_dir}/_checkpoints/late")
                         .option("path", f"{out_dir}/late"), trigger_available_now)
-    counted = (stream.filter(_on_time(stream)).withWatermark("ts_ingest", allowed_disorder)
+    counted = (stream.filter(_on_time()).withWatermark("ts_ingest", allowed_disorder)
                .select(F.col("n_id_fil").alias("branch_id"), F.col("d_dt_vd").alias("sale_date"),
                        "v_cli_cod", "ts_ingest")
                .groupBy("branch_id", "sale_date")
