@@ -114,11 +114,16 @@ def test_repurchase_prediction_beats_chance_on_held_out_customers(spark, data_ro
     assert _auc(held.probability.values, held.bought_again.astype(int).values) >= 0.65
 
 
-def test_segments_cover_every_identified_customer(spark, data_root):
+def test_segments_cover_every_identified_customer_and_rank_by_spend(spark, data_root):
     source = f"{data_root}/sf0.01"
     seg = models.customer_segments(spark, source)
-    assert seg.count() == analytics.customer_rfm(spark, source).count()
-    assert set(r.segment for r in seg.select("segment").distinct().collect()) <= {0, 1, 2, 3}
+    rfm = analytics.customer_rfm(spark, source)
+    assert seg.count() == rfm.count()
+    assert seg.join(rfm.select("customer_id"), "customer_id").count() == rfm.count()
+    spend = seg.groupBy("segment").agg(F.avg(F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))))
+                                       .alias("s")).orderBy("segment").collect()
+    assert [r.segment for r in spend] == list(range(len(spend))) and len(spend) == 4
+    assert all(a.s <= b.s for a, b in zip(spend, spend[1:]))
 
 
 def test_demand_forecast_equals_weekday_average(spark, data_root):
