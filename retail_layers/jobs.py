@@ -1,6 +1,7 @@
 """Named jobs and reports, and a command line to run one.
 
     python -m retail_layers.jobs <name> <source_dir> [--out <path>] [--show N]
+    python -m retail_layers.jobs --list
 
 ``source_dir`` holds the raw tables as ``<name>.parquet``. With ``--out`` the result
 is written there as Parquet; otherwise ``--show`` prints its first rows. Jobs that
@@ -100,15 +101,27 @@ JOBS: dict[str, Job] = {
 }
 
 
+def describe(name: str) -> str:
+    """First line of a job's docstring."""
+    return (JOBS[name].__doc__ or "").strip().splitlines()[0]
+
+
 def main(argv=None) -> None:
     from retail_layers.session import build_session
 
     parser = argparse.ArgumentParser(description="Run one retail layer job or report.")
-    parser.add_argument("name", choices=sorted(JOBS))
-    parser.add_argument("source_dir")
+    parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("name", nargs="?", choices=sorted(JOBS))
+    parser.add_argument("source_dir", nargs="?")
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
+    if args.list:
+        for name in JOBS:
+            print(f"{name:38s} {describe(name)}")
+        return
+    if not args.name or not args.source_dir:
+        parser.error("name and source_dir are required")
     spark = build_session()
     result = JOBS[args.name](spark, args.source_dir)
     if args.out:

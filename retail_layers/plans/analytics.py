@@ -162,7 +162,7 @@ def branch_rank_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_items_monthly(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
-    """The ``top`` items by revenue in each month.
+    """The items with the highest revenue in each month (ten by default).
 
     Each line's weight is the number of gold headers (receipts times channels) that
     share its receipt number in a month. Headers and lines are summed where they are
@@ -315,7 +315,7 @@ def sales_with_customer_profile(spark: SparkSession, source_dir: str, hot_share:
 
 def anomalous_branch_days(spark: SparkSession, source_dir: str, threshold: float = 3.0,
                           min_days: int = 30) -> DataFrame:
-    """Branch days whose receipt count is more than ``threshold`` deviations from the branch mean.
+    """Branch days whose receipt count is far (three deviations) from the branch mean.
 
     The branch statistics are a window over one row per branch-day (bounded by the
     calendar), so the daily counts are computed once.
@@ -360,7 +360,7 @@ def approx_item_price_quantiles(spark: SparkSession, source_dir: str, accuracy:
 
 
 def heavy_hitter_items(spark: SparkSession, source_dir: str, min_share: float = 0.01) -> DataFrame:
-    """Items on at least ``min_share`` of all sale lines, with their share.
+    """Items on at least 1% of all sale lines, with their share.
 
     Counts are exact (map-side combined per item, so the hot item costs nothing
     extra); the total is a scalar subquery evaluated once.
@@ -375,7 +375,7 @@ def heavy_hitter_items(spark: SparkSession, source_dir: str, min_share: float =
 
 def price_outlier_lines(spark: SparkSession, source_dir: str, factor: float = 3.0,
                         hot_share: float = 0.001) -> DataFrame:
-    """Lines priced above ``factor`` times or below 1/``factor`` of their item's median.
+    """Lines priced above three times or below a third of their item's median.
 
     Medians are exact (per item, from value counts). Items on at least ``hot_share`` of
     the lines (the carrier bag) meet a broadcast of their medians instead of the

@@ -52,15 +52,17 @@ def frequent_sets(basket_df: DataFrame, min_share: float, workdir: str) -> tuple
 
 
 def frequent_itemsets(spark: SparkSession, source_dir: str, min_share: float = 0.01) -> DataFrame:
-    """All item sets bought together in at least ``min_share`` of baskets."""
+    """All item sets bought together in at least 1% of baskets."""
     sets, n = frequent_sets(baskets(read_source(spark, source_dir, RECEIPT_LINES)), min_share,
                             fresh_dir(spark, "itemsets"))
     return sets.select("items", "n_receipts", (F.col("n_receipts") / F.lit(n)).alias("support"))
 
 
 def item_pair_affinity(spark: SparkSession, source_dir: str, min_share: float = 0.001) -> DataFrame:
-    """Item pairs bought together in at least ``min_share`` of baskets, with support,
-    confidence (of the second item given the first) and lift."""
+    """Item pairs bought together in at least 0.1% of baskets, with lift.
+
+    Support, confidence (of the second item given the first) and lift per pair.
+    """
     sets, n = frequent_sets(baskets(read_source(spark, source_dir, RECEIPT_LINES)), min_share,
                             fresh_dir(spark, "item_pairs"))
     singles = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("item"), "n_receipts")

@@ -109,8 +109,11 @@ def upsert_receipts(spark: SparkSession, root: str, batch: DataFrame) -> DataFra
 
 
 def receipt_dedup_latest(spark: SparkSession, source_dir: str, n_batches: int = 3) -> DataFrame:
-    """Replay the receipt export in landing-time batches into a stored latest-receipts
-    table, merge the last batch twice to show reruns change nothing, and return it."""
+    """Latest version of every receipt, upserted batch by batch into a stored table.
+
+    The receipt export is replayed in landing-time batches, the last batch is merged
+    twice (a rerun changes nothing), and the stored table is returned.
+    """
     root = fresh_dir(spark, "receipts_latest")
     raw = read_source(spark, source_dir, RECEIPTS, contracted=False)
     batches = ingest_batches(raw, "ts_ingest", n_batches)
@@ -137,7 +140,7 @@ def upsert_customers(spark: SparkSession, root: str, batch: DataFrame) -> DataFr
 
 
 def customer_latest_upsert(spark: SparkSession, source_dir: str, n_batches: int = 3) -> DataFrame:
-    """Replay the customer export in landing-time batches into the stored customer table."""
+    """Latest version of every customer, upserted batch by batch into a stored table."""
     root = fresh_dir(spark, "customers_latest")
     raw = read_source(spark, source_dir, SHOPPERS, contracted=False)
     batches = ingest_batches(raw, "ts_ingest", n_batches)
@@ -199,7 +202,7 @@ def merge_history(spark: SparkSession, root: str, export: DataFrame) -> DataFram
 
 
 def customer_history_scd2(spark: SparkSession, source_dir: str, n_batches: int = 3) -> DataFrame:
-    """Replay the customer export in landing-time batches into the stored history."""
+    """Customer attribute history with validity intervals, merged batch by batch."""
     root = fresh_dir(spark, "customer_history")
     raw = read_source(spark, source_dir, SHOPPERS, contracted=False)
     for batch in ingest_batches(raw, "ts_ingest", n_batches):
@@ -251,8 +254,11 @@ def read_appended_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def receipts_incremental_append(spark: SparkSession, source_dir: str, n_batches: int = 3) -> DataFrame:
-    """Load the receipt export into processed sales in landing-time batches, then run
-    once more with nothing new, and return the stored table."""
+    """Processed sales loaded incrementally above a stored high-water mark.
+
+    The receipt export is loaded in landing-time batches, then once more with nothing
+    new, and the stored table is returned.
+    """
     root = fresh_dir(spark, "sales_incremental")
     raw = read_source(spark, source_dir, RECEIPTS, contracted=False)
     bounds = raw.agg(F.min(F.unix_micros("ts_ingest")), F.max(F.unix_micros("ts_ingest"))).first()
@@ -294,7 +300,7 @@ def upsert_sales_gold(spark: SparkSession, root: str, batch: DataFrame, items: D
 
 
 def sales_gold_upsert(spark: SparkSession, source_dir: str, n_batches: int = 3, buckets: int = 16) -> DataFrame:
-    """Replay the receipt export in landing-time batches into the stored gold sale lines.
+    """Gold sale lines kept current as corrected receipts land, batch by batch.
 
     The line table and the link channels are stored once, bucketed by receipt number,
     and reused by every batch.

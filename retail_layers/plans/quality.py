@@ -198,7 +198,7 @@ def customer_key_investigation(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def preview_rows(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
-    """The first ``n`` raw receipts in a fixed order of all five columns."""
+    """The first raw receipts (20 by default) in a fixed order of all five columns."""
     raw = read_source(spark, source_dir, RECEIPTS, contracted=False)
     return preview(raw, n, ["d_dt_vd", "n_id_fil", "n_id_vd_fil", "v_cli_cod", "ts_ingest"])
 

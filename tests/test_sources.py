@@ -42,3 +42,14 @@ def test_json_lines_missing_key_everywhere_is_named(spark, tmp_path):
     path.write_text('{"v_id_cli": "x", "b_push": true, "b_sms": true, "b_email": true}\n')
     with pytest.raises(ContractError, match="b_call"):
         read_consent_export(spark, str(path))
+
+
+def test_command_line_lists_and_runs_a_job(spark, data_root, tmp_path, capsys):
+    from retail_layers.jobs import JOBS, main
+    main(["--list"])
+    listed = capsys.readouterr().out.splitlines()
+    assert len(listed) == len(JOBS) and listed[0].startswith("clean_customers")
+    out = str(tmp_path / "anonymous")
+    main(["anonymous_sales", f"{data_root}/sf0.001", "--out", out])
+    assert spark.read.parquet(out).count() == spark.read.parquet(
+        f"{data_root}/sf0.001/receipts.parquet").filter("v_cli_cod IS NULL").count()
