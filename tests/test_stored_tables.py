@@ -118,3 +118,27 @@ def test_streams_restart_without_loss_or_repeats(spark):
               for r in stream.read_branch_daily_totals(spark, f"{out}/totals").collect()}
     assert totals == {(1, d(2024, 1, 1)): (3, 2), (2, d(2024, 1, 1)): (1, 0), (2, d(2024, 1, 2)): (1, 1)}
     assert spark.read.parquet(f"{out}/totals/late").count() == 1
+
+
+def test_customer_stage_reads_consents_delivered_as_json_lines(spark, data_root, tmp_path):
+    source = tmp_path / "raw"
+    for name in ("shoppers", "shopper_addresses"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").write.parquet(str(source / f"{name}.parquet"))
+    consents = spark.read.parquet(f"{data_root}/sf0.001/contact_consents.parquet")
+    consents.write.json(str(source / "contact_consents.json"))
+    counts = {r.table_name: r.n_rows for r in pipelines.customers_to_processed(
+        spark, str(source), str(tmp_path / "processed"), consent_format="json").collect()}
+    assert counts["consents"] == consents.filter("v_id_cli IS NOT NULL").count()
+    stored = spark.read.parquet(str(tmp_path / "processed" / "consents"))
+    assert dict(stored.dtypes)["consent_email"] == "boolean"
+    assert stored.filter("consent_email IS NULL").count() == 0
+
+
+def test_processed_customers_are_written_in_the_legacy_calendar(spark, data_root):
+    import pyarrow.parquet as pq
+    from pathlib import Path
+    layer = _dir(spark, "customer_layers")
+    pipelines.customer_pipeline(spark, f"{data_root}/sf0.001", layer)
+    files = sorted(Path(f"{layer}/processed/customers").glob("*.parquet"))
+    meta = pq.ParquetFile(files[0]).schema_arrow.metadata or {}
+    assert any(b"legacyDateTime" in k for k in meta)
