@@ -1,0 +1 @@
+"""Structured Streaming loads of the receipt landing folder."""
