@@ -68,6 +68,7 @@ JOBS: dict[str, Job] = {
     "discount_type_summary": quality.discount_type_summary,
     "channel_gap_causes": quality.channel_gap_causes,
     "customer_gold_fanout": quality.customer_gold_fanout,
+    "consent_gap_causes": quality.consent_gap_causes,
     # analytics
     "revenue_by_branch_day": analytics.revenue_by_branch_day,
     "channel_mix_monthly": analytics.channel_mix_monthly,

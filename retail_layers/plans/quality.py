@@ -452,3 +452,37 @@ def customer_gold_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
                          address_rows.cast("bigint").alias("n_address_rows"),
                          gold_rows.cast("bigint").alias("n_gold_rows")).filter(
         F.col("n_gold_rows") > F.col("n_customer_rows"))
+
+
+CONSENT_CHANNELS = (("push", "b_push"), ("sms", "b_sms"), ("email", "b_email"), ("call", "b_call"))
+
+
+def consent_gap_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why each customer's consent flag reads as it does in customer gold, per channel.
+
+    Gold shows false both for a refusal and for a missing answer. For every distinct
+    processed customer id and channel the cause is 'granted' (some consent row says
+    true), 'refused' (rows answer, none true), 'null_flag' (consent rows exist but all
+    leave the flag empty) or 'no_consent_row'. One row per channel and cause that
+    occurs, with the number of customers. Consent rows are reduced to one row per id
+    before they meet the customers.
+    """
+    customers = cust.clean_customers(read_source(spark, source_dir, SHOPPERS)).select("customer_id").distinct()
+    consents = read_source(spark, source_dir, CONTACT_CONSENTS).filter(F.col("v_id_cli").isNotNull())
+    per_id = consents.groupBy(F.col("v_id_cli").alias("customer_id")).agg(
+        F.lit(True).alias("_has_row"),
+        *[agg for channel, column in CONSENT_CHANNELS for agg in (
+            F.bool_or(F.col(column)).alias(f"_{channel}_any"),
+            F.count(F.col(column)).alias(f"_{channel}_answers"))])
+    joined = customers.join(per_id, "customer_id", "left")
+
+    def cause(channel):
+        return (F.when(F.col("_has_row").isNull(), "no_consent_row")
+                .when(F.col(f"_{channel}_any"), "granted")
+                .when(F.col(f"_{channel}_answers") > 0, "refused")
+                .otherwise("null_flag"))
+
+    causes = joined.select(F.explode(F.array(*[F.struct(F.lit(channel).alias("channel"), cause(channel).alias("cause"))
+                                               for channel, _ in CONSENT_CHANNELS])).alias("c"))
+    return causes.groupBy(F.col("c.channel").alias("channel"), F.col("c.cause").alias("cause")).agg(
+        F.count(F.lit(1)).alias("n_customers"))
