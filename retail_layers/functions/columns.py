@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 # Label the cleaners and gold fills put in place of a missing text value ("not informed").
 NOT_INFORMED = "N/I"
 
-# A well-formed customer id: exactly 20 hex digits, either case. The source checks ids
-# with the pattern ^[a-fA-F0-9]{20}$, whose "$" also accepts one final newline; the
-# explicit form below accepts exactly that newline and nothing else.
+# A well-formed customer id: exactly 20 hex digits, either case, optionally followed by
+# one final newline (as ^[a-fA-F0-9]{20}$ accepts); the explicit form below accepts
+# exactly that newline and no other line terminator.
 HEX_ID_PATTERN = r"^[0-9a-fA-F]{20}\n?\z"
 
 # ASCII letters, upper case then lower case, for case folding that leaves accents alone.
