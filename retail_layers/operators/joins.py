@@ -221,9 +221,10 @@ def salted_detail_join(header: DataFrame, detail: DataFrame, key: str, hot, salt
 
     Detail rows of a hot key get a salt from a hash of the whole row (deterministic for
     retried tasks) and the header rows of that key are copied once per salt, so one key
-    with a huge share of the details is joined by ``salts`` tasks. A hot key has
-    details by definition, so its part is an inner join; the rest is the usual left
-    join. ``header`` must have no null keys. ``hot`` is a DataFrame of keys or a list.
+    with a huge share of the details is joined by ``salts`` tasks. The salted part is an
+    inner join; header rows of hot keys without any detail are added with empty detail
+    columns, and the other keys take the usual left join. ``header`` must have no null
+    keys. ``hot`` is a DataFrame of keys or a list.
     """
     if isinstance(hot, (list, tuple)):
         hot = header.sparkSession.createDataFrame([(v,) for v in hot], header.select(key).schema)
@@ -231,7 +232,11 @@ def salted_detail_join(header: DataFrame, detail: DataFrame, key: str, hot, salt
     detail = drop_null_keys(detail, key)
     cold = header.join(hot, key, "left_anti").join(detail.join(hot, key, "left_anti"), key, "left")
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in detail.columns]), F.lit(salts)).cast("int")
-    hot_detail = detail.join(hot, key, "left_semi").withColumn("_salt", salt)
+    hot_detail = detail.join(hot, key, "left_semi")
+    hot_header = header.join(hot, key, "left_semi")
     copies = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt")
-    hot_header = header.join(hot, key, "left_semi").select("*", copies)
-    return cold.unionByName(hot_header.join(hot_detail, [key, "_salt"], "inner").drop("_salt"))
+    matched = hot_header.select("*", copies).join(hot_detail.withColumn("_salt", salt), [key, "_salt"], "inner")
+    # hot keys listed without any detail row keep their header rows, with empty details
+    with_details = F.broadcast(hot_detail.select(key).distinct())
+    unmatched = with_null_columns(hot_header.join(with_details, key, "left_anti"), detail, [key])
+    return cold.unionByName(matched.drop("_salt")).unionByName(unmatched)
