@@ -54,3 +54,28 @@ def test_salted_enrich_matches_python(spark, left, first, second):
         for (_, _, z), m in python_left_join([(k, (x, y))], second).items():
             want[(k, x, y, z)] += n * m
     assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(left=ROWS, right=ROWS, how=st.sampled_from(["left", "left_semi", "left_anti"]))
+def test_hot_key_join_matches_plain_join(spark, left, right, how):
+    from retail_layers.operators.joins import hot_key_join
+    lookup = _df(spark, sorted({(k, y) for k, y in right if k is not None}), "y")
+    if how != "left":
+        lookup = lookup.select("k").distinct()
+    big = _df(spark, left, "x")
+    hot = spark.createDataFrame([("hot",), ("b",)], "k string")
+    got = Counter(tuple(r) for r in hot_key_join(big, lookup, "k", hot, how).collect())
+    want = Counter(tuple(r) for r in big.join(lookup, "k", how).collect())
+    assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(a=ROWS, b=ROWS, c=ROWS)
+def test_complete_matches_counts_the_inner_join(spark, a, b, c):
+    from retail_layers.operators.joins import complete_matches
+    row = complete_matches([_df(spark, a, "x"), _df(spark, b, "y"), _df(spark, c, "z")], "k").first()
+    count = Counter(k for k, _ in a), Counter(k for k, _ in b), Counter(k for k, _ in c)
+    keys = {k for k in count[0] if k is not None and k in count[1] and k in count[2]}
+    assert row.n_rows == sum(count[0][k] * count[1][k] * count[2][k] for k in keys)
+    assert row.n_customers == len(keys)
