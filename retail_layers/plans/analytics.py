@@ -47,11 +47,6 @@ def receipt_totals(items: DataFrame) -> DataFrame:
         exact_sum(line_amount("unit_price", "quantity")).alias("amount")))
 
 
-def sale_headers(sales: DataFrame, links: DataFrame, orders: DataFrame) -> DataFrame:
-    """Gold rows before the item lines: each receipt with each of its channels (N/I filled)."""
-    return sal.fill_channel(sal.sales_with_channel(sales, links, orders))
-
-
 def gold_receipt_totals(spark: SparkSession, source_dir: str, by) -> DataFrame:
     """Gold rows summed per receipt and per ``by`` columns (computed from a receipt
     header: ``sale_date``, ``channel`` filled with N/I, ``customer_id``).

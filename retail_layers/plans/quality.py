@@ -17,7 +17,7 @@ from retail_layers.operators.joins import key_counts, left_join, orphans
 from retail_layers.operators.profiling import (
     character_probe as probe_characters, distinct_count as count_distinct_values,
     duplicate_check as check_duplicates, id_audit, length_histogram as histogram_of_lengths,
-    null_profile, pattern_violations as count_violations, preview, row_count, stack,
+    null_profiles, pattern_violations as count_violations, preview, row_count, stack,
 )
 from retail_layers.plans import customers as cust
 from retail_layers.plans import sales as sal
@@ -50,7 +50,7 @@ def gold_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def _profiles(tables: dict[str, DataFrame]) -> DataFrame:
-    return stack([null_profile(df, name) for name, df in tables.items()])
+    return null_profiles(tables)
 
 
 def raw_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -203,9 +203,6 @@ def preview_rows(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame
     return preview(raw, n, ["d_dt_vd", "n_id_fil", "n_id_vd_fil", "v_cli_cod", "ts_ingest"])
 
 
-CONTRACT_COLUMNS = {spec.name: spec.columns for spec in RAW_SOURCES}
-
-
 def contract_conformance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each raw source's columns against its contract: ok, missing or extra.
 

@@ -100,12 +100,22 @@ def test_streams_restart_without_loss_or_repeats(spark):
     second = [(d(2024, 1, 1), 1, 7, "b", t(2024, 1, 3)), (d(2024, 1, 1), 2, 10, "c", t(2024, 1, 12)),
               (d(2024, 1, 2), 2, 11, "c", t(2024, 1, 3))]
     landing, out = _dir(spark, "landing"), _dir(spark, "stream")
+    # made-up order links, orders and lines for the gold enrichment
+    links = spark.createDataFrame([(7, 70, 1), (10, 100, 2)], "receipt_id bigint, order_id bigint, branch_id bigint")
+    orders = spark.createDataFrame([("APP", 70)], "channel string, order_id bigint")
+    items = spark.createDataFrame([(1, None, None, 2, 7), (2, "X", None, 1, 7), (3, None, None, 1, 11)],
+                                  "item_id bigint, discount_type string, unit_price decimal(18,2), quantity int, "
+                                  "receipt_id bigint")
     _land(spark, landing, first)
+    stream.start_sales_gold_enrich(spark, landing, items, links, orders, f"{out}/gold", f"{out}/gold_cp",
+                                   lookup_dir=f"{out}/lookup", buckets=4).awaitTermination()
     stream.start_clean_receipts(spark, landing, f"{out}/clean", f"{out}/clean_cp").awaitTermination()
     stream.start_receipt_dedup(spark, landing, f"{out}/dedup", f"{out}/dedup_cp").awaitTermination()
     for q in stream.start_branch_daily_totals(spark, landing, f"{out}/totals"):
         q.awaitTermination()
     _land(spark, landing, second)
+    stream.start_sales_gold_enrich(spark, landing, items, links, orders, f"{out}/gold", f"{out}/gold_cp",
+                                   lookup_dir=f"{out}/lookup2", buckets=4).awaitTermination()
     stream.start_clean_receipts(spark, landing, f"{out}/clean", f"{out}/clean_cp").awaitTermination()
     stream.start_receipt_dedup(spark, landing, f"{out}/dedup", f"{out}/dedup_cp").awaitTermination()
     for q in stream.start_branch_daily_totals(spark, landing, f"{out}/totals"):
@@ -118,6 +128,10 @@ def test_streams_restart_without_loss_or_repeats(spark):
               for r in stream.read_branch_daily_totals(spark, f"{out}/totals").collect()}
     assert totals == {(1, d(2024, 1, 1)): (3, 2), (2, d(2024, 1, 1)): (1, 0), (2, d(2024, 1, 2)): (1, 1)}
     assert spark.read.parquet(f"{out}/totals/late").count() == 1
+    all_rows = spark.createDataFrame(first + second, RECEIPT_DDL)
+    want = sal.sales_gold(sal.clean_sales(all_rows.drop("ts_ingest")), orders.select(
+        "channel", "order_id"), items, links.select("receipt_id", "order_id", "branch_id"))
+    assert _rows(spark.read.parquet(f"{out}/gold")) == _rows(want)
 
 
 def test_customer_stage_reads_consents_delivered_as_json_lines(spark, data_root, tmp_path):
