@@ -8,9 +8,10 @@ The results equal aggregating the materialised gold rows, at a fraction of the
 shuffle.
 
 Customer behaviour uses the latest landed version of each receipt. Per-customer
-ordered work (gaps, running totals) is split by day: days are the unit of the
-window, and per-customer windows only run over one row per day, so one very
-frequent customer (a shared loyalty card) never sends all its receipts to one task.
+ordered work is split into small units (a customer's distinct days for gaps, its
+day-and-branch groups for running totals); per-customer windows only run over one
+row per unit, so one very frequent customer (a shared loyalty card) never sends all
+its receipts to one task.
 """
 
 from __future__ import annotations
@@ -222,25 +223,25 @@ def customer_running_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each identified customer's purchases in order with purchase number and running spend.
 
     Order: sale date, branch, receipt number. Purchases are numbered within their
-    customer-day (a window over one customer-day), the day totals are read off that
-    window's last row (so both uses share one shuffle of the purchases), and each day
-    is offset by the totals of the customer's earlier
-    days (a window over one row per customer-day), so a very frequent customer is
-    spread over its days instead of one task.
+    customer, day and branch (a window over that group), the group totals are read off
+    that window's last row (so both uses share one shuffle of the purchases), and each
+    group is offset by the totals of the customer's earlier groups (a window over one
+    row per customer, day and branch). A very frequent customer, such as a shared
+    loyalty card, is therefore spread over its days and branches instead of one task.
     """
     p = purchases(spark, source_dir, with_amount=True).select(
         "branch_id", "receipt_id", "customer_id", "sale_date", "amount")
-    day = Window.partitionBy("customer_id", "sale_date").orderBy("branch_id", "receipt_id")
-    within = p.select("*", F.row_number().over(day).alias("_no"),
-                      F.sum("amount").over(day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    unit = ["customer_id", "sale_date", "branch_id"]
+    within_unit = Window.partitionBy(*unit).orderBy("receipt_id")
+    within = p.select("*", F.row_number().over(within_unit).alias("_no"),
+                      F.sum("amount").over(within_unit.rowsBetween(Window.unboundedPreceding, Window.currentRow))
                       .alias("_run"))
-    days = within.groupBy("customer_id", "sale_date").agg(
-        F.max("_no").alias("_n"), F.max_by("_run", "_no").alias("_a"))
-    earlier = Window.partitionBy("customer_id").orderBy("sale_date").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = days.select("customer_id", "sale_date",
-                          F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_prev_n"),
-                          F.coalesce(F.sum("_a").over(earlier), F.lit(0)).alias("_prev_a"))
-    return within.join(offsets, ["customer_id", "sale_date"]).select(
+    units = within.groupBy(*unit).agg(F.max("_no").alias("_n"), F.max_by("_run", "_no").alias("_a"))
+    earlier = (Window.partitionBy("customer_id").orderBy("sale_date", "branch_id")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = units.select(*unit, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_prev_n"),
+                           F.coalesce(F.sum("_a").over(earlier), F.lit(0)).alias("_prev_a"))
+    return within.join(offsets, unit).select(
         "branch_id", "receipt_id", "customer_id", "sale_date", "amount",
         (F.col("_prev_n") + F.col("_no")).cast("bigint").alias("purchase_no"),
         (F.col("_prev_a") + F.col("_run")).cast("decimal(38,2)").alias("running_amount"))
