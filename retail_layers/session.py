@@ -39,6 +39,25 @@ def build_session(app_name: str = "retail_layers", master: str | None = None,
     return builder.getOrCreate()
 
 
+def sizing_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and split settings for a run over about ``input_bytes`` of Parquet on
+    ``total_cores`` executor cores.
+
+    The initial shuffle partition count is high enough that a partition of the largest
+    shuffle (assumed no larger than the input) stays near ``target_partition_bytes``,
+    and at least three waves of tasks; adaptive execution then coalesces small
+    partitions towards the same advisory size and splits skewed ones above four times it.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -53,3 +53,11 @@ def test_command_line_lists_and_runs_a_job(spark, data_root, tmp_path, capsys):
     main(["anonymous_sales", f"{data_root}/sf0.001", "--out", out])
     assert spark.read.parquet(out).count() == spark.read.parquet(
         f"{data_root}/sf0.001/receipts.parquet").filter("v_cli_cod IS NULL").count()
+
+
+def test_sizing_keeps_partitions_near_the_target():
+    from retail_layers.session import sizing_conf
+    large = sizing_conf(100 * 2**40, 8000)
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 << 20)
+    small = sizing_conf(50 << 20, 8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
