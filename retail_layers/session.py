@@ -17,7 +17,12 @@ from pyspark.sql import SparkSession
 # Settings every job relies on. AQE re-plans joins from runtime sizes (broadcasting a
 # side only once it is measured small) and splits skewed join partitions. Allowing
 # co-partitioning on a subset of join keys lets chained joins share one shuffle.
+# Streaming state (every receipt key seen, per-day customer sets) lives in RocksDB on
+# the executors' local disks instead of the JVM heap, with changelog checkpoints.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
