@@ -143,28 +143,34 @@ def complete_matches(tables: Sequence[DataFrame], on) -> DataFrame:
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float = 0.001, sample_fraction: float | None = None,
-             seed: int = 17) -> DataFrame:
-    """Keys holding at least ``min_share`` of ``df``'s rows (null keys excluded).
+             seed: int = 17, min_rows: int = 100_000) -> DataFrame:
+    """Keys holding at least ``min_share`` of ``df``'s rows and at least ``min_rows`` rows
+    (null keys excluded).
 
     At most ``1 / min_share`` keys can qualify, so the result is small by construction
-    and safe to broadcast. Counts are combined map-side; the total is a scalar subquery.
-    With ``sample_fraction`` the shares are measured on a sample of the rows: cheaper on
+    and safe to broadcast; ``min_rows`` leaves keys alone that one task handles easily.
+    Counts are combined map-side; the total is a scalar subquery. With
+    ``sample_fraction`` both thresholds are applied to a sample of the rows: cheaper on
     a very large table, and results built with the keys stay whole either way (a key
     missed by the sample only takes the ordinary path).
     """
     rows = df.select(key)
+    fraction = 1.0 if sample_fraction is None else sample_fraction
     if sample_fraction is not None:
         rows = rows.sample(fraction=sample_fraction, seed=seed)
     total = rows.agg(F.count(F.lit(1))).scalar()
     counts = drop_null_keys(rows, key).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.filter(F.col("_n") >= total * F.lit(min_share)).select(key)
+    threshold = F.greatest(total * F.lit(min_share), F.lit(min_rows * fraction))
+    return counts.filter(F.col("_n") >= threshold).select(key)
 
 
-def hot_key_values(df: DataFrame, key: str, min_share: float = 0.001, sample_fraction: float | None = None) -> list:
+def hot_key_values(df: DataFrame, key: str, min_share: float = 0.001, sample_fraction: float | None = None,
+                   min_rows: int = 100_000) -> list:
     """The hot keys of ``hot_keys`` as a Python list, for plans that only change shape
     when a hot key exists. At most ``1 / min_share`` values can come back."""
     bound = int(1 / min_share)
-    values = [r[0] for r in hot_keys(df, key, min_share, sample_fraction).limit(bound + 1).collect()]
+    values = [r[0] for r in hot_keys(df, key, min_share, sample_fraction, min_rows=min_rows)
+              .limit(bound + 1).collect()]
     if len(values) > bound:
         raise RuntimeError(f"more than {bound} keys hold {min_share} of the rows")
     return values

@@ -184,7 +184,7 @@ def test_hot_key_left_join_equals_plain_left_join(spark):
         F.when(F.col("id") % 3 != 0, F.lit("hot")).when(F.col("id") % 7 == 0, F.lit(None))
         .otherwise((F.col("id") % 50).cast("string")).alias("k"), "id")
     lookup = spark.createDataFrame([("hot", 1), ("3", 2), ("9", 3), ("missing", 4)], "k string, v int")
-    hot = hot_keys(big, "k", 0.01)
+    hot = hot_keys(big, "k", 0.01, min_rows=1)
     assert {r.k for r in hot.collect()} == {"hot"}
     got = sorted(hot_key_left_join(big, lookup, "k", hot).collect(), key=lambda r: r.id)
     want = sorted(big.join(lookup, "k", "left").collect(), key=lambda r: r.id)
@@ -198,7 +198,7 @@ def test_salted_enrich_equals_plain_left_joins(spark):
                                  "k string, x int")
     consents = spark.createDataFrame([("unknown", i) for i in range(7)] + [("a", 10), (None, 11)], "k string, y int")
     addresses = spark.createDataFrame([("unknown", "s")] * 3 + [("b", "t"), ("a", None)], "k string, z string")
-    hot = hot_keys(base, "k", 0.5)
+    hot = hot_keys(base, "k", 0.5, min_rows=1)
     got = sorted(salted_enrich(base, [consents, addresses], "k", hot, salts=4).collect())
     want = sorted(enrich(base, [consents, addresses], "k").collect())
     assert len(want) == 40 * 7 * 3 + 2 + 1 + 1
