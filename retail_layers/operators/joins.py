@@ -94,7 +94,7 @@ def _membership(df: DataFrame, other: DataFrame, on, how: str, hot_share: float
     other_keys = drop_null_keys(other.select(*keys), keys).distinct()
     if hot_share is None or len(keys) != 1:
         return df.join(other_keys, keys, how)
-    return hot_key_join(df, other_keys, keys[0], hot_keys(df, keys[0], hot_share), how)
+    return hot_key_join(df, other_keys, keys[0], hot_key_values(df, keys[0], hot_share), how)
 
 
 def orphans(df: DataFrame, other: DataFrame, on, hot_share: float | None = 0.001) -> DataFrame:
@@ -176,7 +176,14 @@ def hot_key_values(df: DataFrame, key: str, min_share: float = 0.001, sample_fra
     return values
 
 
-def hot_key_join(big: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, how: str = "left") -> DataFrame:
+def _key_frame(big: DataFrame, key: str, hot) -> DataFrame:
+    """Hot keys as a one-column DataFrame (from a list of values or a DataFrame)."""
+    if isinstance(hot, (list, tuple)):
+        return big.sparkSession.createDataFrame([(v,) for v in hot], big.select(key).schema)
+    return hot.select(key)
+
+
+def hot_key_join(big: DataFrame, lookup: DataFrame, key: str, hot, how: str = "left") -> DataFrame:
     """``big JOIN lookup USING (key)`` (``left``, ``inner``, ``left_semi`` or ``left_anti``)
     with the hot keys of ``big`` kept off the shuffle.
 
@@ -185,22 +192,24 @@ def hot_key_join(big: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, ho
     ``big`` with a hot key join a broadcast of just the lookup rows of those keys, so a
     key holding a third of the data is spread over every task; all other rows take
     the usual shuffled join. Adaptive execution cannot split such keys itself when the
-    lookup is an aggregate already partitioned by the key.
+    lookup is an aggregate already partitioned by the key. ``hot`` is a DataFrame of
+    keys or a list (see ``hot_key_values``); an empty list gives the plain join.
     """
-    hot = F.broadcast(hot.select(key).distinct())
+    if isinstance(hot, (list, tuple)) and not hot:
+        return big.join(lookup, key, how)
+    hot = F.broadcast(_key_frame(big, key, hot).distinct())
     hot_lookup = F.broadcast(lookup.join(hot, key, "left_semi"))
     hot_rows = big.join(hot, key, "left_semi").join(hot_lookup, key, how)
     cold_rows = big.join(hot, key, "left_anti").join(lookup, key, how)
     return cold_rows.unionByName(hot_rows)
 
 
-def hot_key_left_join(big: DataFrame, lookup: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+def hot_key_left_join(big: DataFrame, lookup: DataFrame, key: str, hot) -> DataFrame:
     """``hot_key_join`` as a left join."""
     return hot_key_join(big, lookup, key, hot, "left")
 
 
-def salted_enrich(base: DataFrame, others: Sequence[DataFrame], key: str, hot: DataFrame,
-                  salts: int = 32) -> DataFrame:
+def salted_enrich(base: DataFrame, others: Sequence[DataFrame], key: str, hot, salts: int = 32) -> DataFrame:
     """``enrich(base, others, key)`` for a base without null keys, with hot keys salted.
 
     Chained left joins on one key reuse one partitioning, so adaptive execution cannot
@@ -209,8 +218,11 @@ def salted_enrich(base: DataFrame, others: Sequence[DataFrame], key: str, hot: D
     row (deterministic, so a retried task rebuilds the same rows), the other sides'
     rows of those keys are copied once per salt, and the hot part joins on (key, salt):
     each hot key's product is built by ``salts`` tasks. Other keys join as usual.
+    ``hot`` is a DataFrame of keys or a list; an empty list gives the plain joins.
     """
-    hot = F.broadcast(hot.select(key).distinct())
+    if isinstance(hot, (list, tuple)) and not hot:
+        return enrich(base, others, key, base_keys_complete=True)
+    hot = F.broadcast(_key_frame(base, key, hot).distinct())
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in base.columns]), F.lit(salts)).cast("int")
     hot_out = base.join(hot, key, "left_semi").withColumn("_salt", salt)
     cold_out = base.join(hot, key, "left_anti")
@@ -232,9 +244,7 @@ def salted_detail_join(header: DataFrame, detail: DataFrame, key: str, hot, salt
     columns, and the other keys take the usual left join. ``header`` must have no null
     keys. ``hot`` is a DataFrame of keys or a list.
     """
-    if isinstance(hot, (list, tuple)):
-        hot = header.sparkSession.createDataFrame([(v,) for v in hot], header.select(key).schema)
-    hot = F.broadcast(hot.select(key).distinct())
+    hot = F.broadcast(_key_frame(header, key, hot).distinct())
     detail = drop_null_keys(detail, key)
     cold = header.join(hot, key, "left_anti").join(detail.join(hot, key, "left_anti"), key, "left")
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in detail.columns]), F.lit(salts)).cast("int")

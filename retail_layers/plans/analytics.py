@@ -24,7 +24,7 @@ from retail_layers.functions.columns import (
 )
 from retail_layers.operators.cleaning import drop_null_keys
 from retail_layers.operators.dedup import pick_per_key
-from retail_layers.operators.joins import cluster_on, hot_key_left_join, hot_keys, left_join
+from retail_layers.operators.joins import cluster_on, hot_key_left_join, hot_key_values, left_join
 from retail_layers.plans import customers as cust
 from retail_layers.plans import history
 from retail_layers.plans import sales as sal
@@ -304,7 +304,7 @@ def sales_with_customer_profile(spark: SparkSession, source_dir: str, hot_share:
     sales, items, links, orders = sal.processed_sales(spark, source_dir)
     gold = sal.sales_gold(sales, orders, items, links)
     profile = customer_latest(spark, source_dir).select("customer_id", "sex", "age", "marital_status")
-    hot = hot_keys(sales, "customer_id", hot_share)
+    hot = hot_key_values(sales, "customer_id", hot_share)
     return hot_key_left_join(gold, profile, "customer_id", hot).select(
         *sal.GOLD_COLUMNS, "sex", "age", "marital_status")
 
@@ -381,7 +381,7 @@ def price_outlier_lines(spark: SparkSession, source_dir: str, factor: float = 3.
         F.col("n_id_it").isNotNull() & F.col("n_vlr_vd").isNotNull())
     medians = lines.groupBy("n_id_it").agg(F.median(F.col("n_vlr_vd").cast("double")).alias("item_median"))
     with_median = hot_key_left_join(lines, medians.filter(F.col("item_median") > 0), "n_id_it",
-                                    hot_keys(lines, "n_id_it", hot_share))
+                                    hot_key_values(lines, "n_id_it", hot_share))
     price = F.col("n_vlr_vd").cast("double")
     return (with_median.filter(F.col("item_median").isNotNull())
             .filter((price > F.col("item_median") * factor) | (price * factor < F.col("item_median")))

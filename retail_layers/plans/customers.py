@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retail_layers.functions.columns import NOT_INFORMED, age_in_years
 from retail_layers.operators.cleaning import conform, drop_null_keys, fill_defaults, fill_nulls_by_type
-from retail_layers.operators.joins import hot_keys, salted_enrich
+from retail_layers.operators.joins import hot_key_values, salted_enrich
 from retail_layers.sources.tables import (
     CONTACT_CONSENTS, SHOPPER_ADDRESSES, SHOPPERS, read_source,
 )
@@ -68,7 +68,7 @@ def customer_gold_typed(customers: DataFrame, consents: DataFrame, addresses: Da
     at least ``hot_share`` of the customer rows (placeholders such as 'unknown', which
     also repeat in the other exports and multiply) are salted over ``salts`` tasks.
     """
-    hot = hot_keys(customers, "customer_id", hot_share)
+    hot = hot_key_values(customers, "customer_id", hot_share)
     joined = salted_enrich(customers, [consents, addresses], "customer_id", hot, salts)
     return joined.select(*GOLD_COLUMNS)
 
