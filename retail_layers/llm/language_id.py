@@ -134,7 +134,7 @@ def label_spans(rows: DataFrame, model: LanguageModel, key: str = "doc_id", text
         for batch in batches:
             texts = batch["text"].fillna("").tolist()
             best, score, spans = np.full(len(texts), len(names) - 1), np.zeros(len(texts)), [[] for _ in texts]
-            for group in text_groups(texts, 8_000_000 // max(4, len(model.languages))):
+            for group in text_groups(texts, 4_000_000 // max(4, len(model.languages))):
                 words = split_words([texts[i] for i in group], digits=False)
                 if not len(words.first) or not model.languages:
                     continue

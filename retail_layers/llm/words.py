@@ -12,7 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 1_000_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
