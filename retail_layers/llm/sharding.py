@@ -50,6 +50,12 @@ def text_order(column: str) -> Column:
     return F.conv(head, 16, 10).cast("long")
 
 
+def level(value: Column, cuts: list[float]) -> Column:
+    """How many of the cuts lie below a value; none for null."""
+    below = [(value > cut).cast("int") for cut in sorted(set(cuts))]
+    return F.coalesce(sum(below, F.lit(0)), F.lit(0))
+
+
 def assign_shards(rows: DataFrame, dimensions: list[Column], order: list[Column], shards: int = 8) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0) to every row.
 
@@ -64,9 +70,7 @@ def assign_shards(rows: DataFrame, dimensions: list[Column], order: list[Column]
     quantiles = inner.agg(*(F.percentile_approx(name, steps, 10_000).alias(name) for name in names)).first()
     cell = F.lit(0)
     for name in names:
-        cuts = F.array(*(F.lit(x) for x in sorted(set(quantiles[name] or []))))
-        above = F.size(F.filter(cuts, lambda cut, value=F.col(name): value > cut)) if quantiles[name] else F.lit(0)
-        cell = cell * (1 << BITS) + F.when(F.col(name).isNull(), 0).otherwise(above)
+        cell = cell * (1 << BITS) + level(F.col(name), quantiles[name] or [])
     places = curve_places(BITS, len(names))  # one entry for each possible cell
     curve = rows.sparkSession.createDataFrame(list(enumerate(places.tolist())), "cell int, curve int")
     on_curve = inner.withColumn("cell", cell).join(F.broadcast(curve), "cell")

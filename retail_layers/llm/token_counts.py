@@ -22,7 +22,7 @@ from retail_layers.llm.common import map_batches, read_table
 
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 10
-PIECES_KEPT = 400_000
+PIECES_KEPT = 200_000
 TWO_SPACES = re.compile(r"\s\s")
 LONE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 

@@ -22,6 +22,8 @@ from retail_layers.llm.words import char_tables, split_words, text_groups
 SLOTS = 1 << 20
 PREFIXES = (5, 7)
 MOST_FEATURES = 2_000
+LEAST_TEXTS = 3
+LEAST_GAIN = 12  # chi-squared
 FOLDS = 5
 SYMBOL_STEPS = 20
 
@@ -68,7 +70,7 @@ def fit_linear(text: np.ndarray, slots: np.ndarray, earlier: np.ndarray, label:
     hits = np.bincount(slots[used], label[text[used]], width)
     expected = seen * positive / max(1, n)
     gain = (hits - expected) ** 2 / (expected * (1 - seen / max(1, n)) + 0.5)
-    gain[(seen < 3) | (gain < 12)] = 0
+    gain[(seen < LEAST_TEXTS) | (gain < LEAST_GAIN)] = 0
     chosen = np.sort(np.argsort(-gain, kind="stable")[:MOST_FEATURES])
     chosen = chosen[gain[chosen] > 0]
     index = np.full(width, -1)
@@ -137,9 +139,12 @@ def learn_chain(labelled: DataFrame, categories: list[str]) -> ToxicityChain | N
     if not len(rows):
         return None
     rows = rows.sort_values(["features", *categories])  # the same fit whatever order the tasks end in
-    found = [np.frombuffer(x, np.int32) for x in rows["features"]]
-    text, slots = np.repeat(np.arange(len(found)), [len(x) for x in found]), np.concatenate(found)
+    slots = np.frombuffer(b"".join(rows["features"]), np.int32)
+    text = np.repeat(np.arange(len(rows), dtype=np.int32), rows["features"].str.len() // 4)
     labels = rows[categories].to_numpy()
+    del rows["features"]
+    useful = np.bincount(slots)[slots] >= LEAST_TEXTS  # rarer features are never chosen
+    text, slots = text[useful], slots[useful]
     fold = np.random.default_rng(7).permutation(len(rows)) % FOLDS
     honest = np.zeros_like(labels)
     models, cuts = [], []
