@@ -90,5 +90,5 @@ def first_digit(value: Column | str) -> Column:
 def normalized_id(value: Column | str) -> Column:
     """Id with spaces, tabs and newlines stripped from both ends and ASCII letters lower-cased."""
     value = F.col(value) if isinstance(value, str) else value
-    stripped = F.regexp_replace(value, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    stripped = F.regexp_replace(value, r"^[ \t\n]+|[ \t\n]+\z", "")
     return F.translate(stripped, ASCII_UPPER, ASCII_LOWER)

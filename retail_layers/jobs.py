@@ -1,11 +1,14 @@
 """Named jobs and reports, and a command line to run one.
 
     python -m retail_layers.jobs <name> <source_dir> [--out <path>] [--show N]
+    python -m retail_layers.jobs <stage> <source_dir> --layers <layer_dir>
     python -m retail_layers.jobs --list
 
 ``source_dir`` holds the raw tables as ``<name>.parquet``. With ``--out`` the result
 is written there as Parquet; otherwise ``--show`` prints its first rows. Jobs that
-store tables (layers, snapshots, streams) put them below ``spark.checkpoint.dir``.
+store tables (layers, snapshots, streams) put them below ``spark.checkpoint.dir``. With
+``--layers`` a stage reads and writes the layer folder given there, so the stages of a
+job can be scheduled one by one.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_layers.plans import analytics, baskets, customers, history, models, pipelines, quality, sales
+from retail_layers.sources.tables import LEGACY
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -102,6 +106,19 @@ JOBS: dict[str, Job] = {
 }
 
 
+#: Stages over a layer folder of the caller's: functions of (spark, source folder, layer folder).
+STAGES: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
+    "customers_raw_to_processed": lambda spark, source, layers: pipelines.customers_to_processed(
+        spark, source, f"{layers}/processed", calendar=LEGACY),
+    "customers_processed_to_gold": lambda spark, _, layers: pipelines.customers_processed_to_gold(spark, layers),
+    "customer_gold_publish": pipelines.customer_pipeline,
+    "sales_raw_to_processed": lambda spark, source, layers: pipelines.sales_to_processed(
+        spark, source, f"{layers}/processed"),
+    "sales_processed_to_gold": lambda spark, _, layers: pipelines.sales_processed_to_gold(spark, layers),
+    "sales_gold_publish": pipelines.sales_pipeline,
+}
+
+
 def describe(name: str) -> str:
     """First line of a job's docstring."""
     return (JOBS[name].__doc__ or "").strip().splitlines()[0]
@@ -112,9 +129,10 @@ def main(argv=None) -> None:
 
     parser = argparse.ArgumentParser(description="Run one retail layer job or report.")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
-    parser.add_argument("name", nargs="?", choices=sorted(JOBS))
+    parser.add_argument("name", nargs="?", choices=sorted({*JOBS, *STAGES}))
     parser.add_argument("source_dir", nargs="?")
     parser.add_argument("--out")
+    parser.add_argument("--layers", help="layer folder for the stages " + ", ".join(STAGES))
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
     if args.list:
@@ -123,8 +141,13 @@ def main(argv=None) -> None:
         return
     if not args.name or not args.source_dir:
         parser.error("name and source_dir are required")
+    if args.name not in (STAGES if args.layers else JOBS):
+        parser.error(f"{args.name} {'takes no' if args.layers else 'needs'} --layers")
     spark = build_session()
-    result = JOBS[args.name](spark, args.source_dir)
+    if args.layers:
+        result = STAGES[args.name](spark, args.source_dir, args.layers)
+    else:
+        result = JOBS[args.name](spark, args.source_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

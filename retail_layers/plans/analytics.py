@@ -369,11 +369,12 @@ def heavy_hitter_items(spark: SparkSession, source_dir: str, min_share: float =
             .filter(F.col("share_est") >= min_share))
 
 
-def price_outlier_lines(spark: SparkSession, source_dir: str, factor: float = 3.0,
+def price_outlier_lines(spark: SparkSession, source_dir: str, factor: int = 3,
                         hot_share: float = 0.001) -> DataFrame:
     """Lines priced above three times or below a third of their item's median.
 
-    Medians are exact (per item, from value counts). Items on at least ``hot_share`` of
+    Medians are exact (per item, from value counts) and compared as decimals, so a price
+    of exactly three times the median is no outlier. Items on at least ``hot_share`` of
     the lines (the carrier bag) meet a broadcast of their medians instead of the
     shuffled join, so the most common item is spread over every task.
     """
@@ -382,7 +383,7 @@ def price_outlier_lines(spark: SparkSession, source_dir: str, factor: float = 3.
     medians = lines.groupBy("n_id_it").agg(F.median(F.col("n_vlr_vd").cast("double")).alias("item_median"))
     with_median = hot_key_left_join(lines, medians.filter(F.col("item_median") > 0), "n_id_it",
                                     hot_key_values(lines, "n_id_it", hot_share))
-    price = F.col("n_vlr_vd").cast("double")
+    median, price = F.col("item_median").cast("decimal(20,3)"), F.col("n_vlr_vd")
     return (with_median.filter(F.col("item_median").isNotNull())
-            .filter((price > F.col("item_median") * factor) | (price * factor < F.col("item_median")))
+            .filter((price > median * factor) | (price * factor < median))
             .select("n_id_it", "v_it_vd_conv", "n_vlr_vd", "n_qtd", "n_id_vd_fil", "item_median"))

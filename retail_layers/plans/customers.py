@@ -9,6 +9,7 @@ six gold rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_layers.functions.columns import NOT_INFORMED, age_in_years
@@ -81,10 +82,22 @@ def customer_gold(customers: DataFrame, consents: DataFrame, addresses: DataFram
     return fill_nulls_by_type(customer_gold_typed(customers, consents, addresses))
 
 
+def delivered_consents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The consent export in the form it was delivered: Parquet, else JSON Lines."""
+    try:
+        return read_source(spark, source_dir, CONTACT_CONSENTS)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return read_source(spark, source_dir, CONTACT_CONSENTS, format="json")
+
+
 def load_raw_customers(spark: SparkSession, source_dir: str, consent_format: str | None = None):
-    """The three raw customer sources, read by contract."""
+    """The three raw customer sources, read by contract; the delivered file decides on the
+    format of the consents unless it is given."""
     return (read_source(spark, source_dir, SHOPPERS),
-            read_source(spark, source_dir, CONTACT_CONSENTS, format=consent_format),
+            read_source(spark, source_dir, CONTACT_CONSENTS, format=consent_format) if consent_format
+            else delivered_consents(spark, source_dir),
             read_source(spark, source_dir, SHOPPER_ADDRESSES))
 
 

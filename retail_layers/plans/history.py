@@ -12,7 +12,7 @@ same snapshot again. No table is ever overwritten while a plan reads it.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_layers.functions.columns import NOT_INFORMED, age_in_years
@@ -31,9 +31,12 @@ CUSTOMER_ORDER = ["ts_ingest", "d_dt_nasc", "v_sx_cli", "n_est_cvl"]
 # ---------------------------------------------------------------- snapshots
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table, None before its first write; any other failure is raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
@@ -51,14 +54,31 @@ def read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
     return None if version is None else spark.read.parquet(f"{root}/version_{version}")
 
 
-def commit_snapshot(spark: SparkSession, root: str, df: DataFrame) -> int:
-    """Write ``df`` as the next snapshot and record it in the log."""
+def commit_snapshot(spark: SparkSession, root: str, df: DataFrame, landed: int | None = None) -> int:
+    """Write ``df`` as the next snapshot and record it in the log, with the greatest
+    landing time it covers (``landed``, epoch microseconds) where that matters."""
     version = (current_version(spark, root) or 0) + 1
     df.write.mode("overwrite").parquet(f"{root}/version_{version}")
-    spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{root}/_log")
+    spark.createDataFrame([(version, landed)], "version long, landed long").write.mode("append").parquet(f"{root}/_log")
     return version
 
 
+def landed_until(spark: SparkSession, root: str) -> int | None:
+    """Greatest landing time covered by the committed snapshots of a table, or None."""
+    log = _read_or_none(spark, f"{root}/_log")
+    return None if log is None else log.agg(F.max("landed")).first()[0]
+
+
+def landed_between(column: str, after: int | None, until: int | None = None) -> Column:
+    """True for rows landed after one time and up to another (epoch microseconds).
+
+    None sets no limit; without a lower one, rows that lack a landing time belong too. The
+    bare column is compared, so Parquet skips row groups that landed earlier.
+    """
+    early = F.lit(True) if until is None else F.col(column) <= F.timestamp_micros(F.lit(until))
+    return early | F.col(column).isNull() if after is None else (F.col(column) > F.timestamp_micros(F.lit(after))) & early
+
+
 def merge_latest(spark: SparkSession, root: str, batch: DataFrame, keys, order) -> DataFrame:
     """Upsert ``batch`` into the stored table at ``root``: one row per key, the greatest by
     ``order`` (then by the other columns) among stored and new rows. Null keys are dropped.
@@ -71,25 +91,16 @@ def merge_latest(spark: SparkSession, root: str, batch: DataFrame, keys, order)
     return read_snapshot(spark, root)
 
 
-def ingest_batches(df: DataFrame, ts_column: str, n_batches: int):
-    """Split rows into ``n_batches`` consecutive landing-time ranges (for replaying a
-    full export as if it had landed in batches). Boundaries come from one small
-    aggregation; rows with equal landing time stay in the same batch."""
-    bounds = df.agg(F.min(F.unix_micros(ts_column)), F.max(F.unix_micros(ts_column))).first()
-    lo, hi = bounds
+def ingest_batches(df: DataFrame, ts_column: str, n_batches: int) -> list[DataFrame]:
+    """Split rows into ``n_batches`` consecutive landing-time ranges, as if a full export
+    had landed in batches. Rows with equal landing time stay in the same batch."""
+    if n_batches == 1:
+        return [df]
+    lo, hi = df.agg(F.min(F.unix_micros(ts_column)), F.max(F.unix_micros(ts_column))).first()
     if lo is None:
         return [df]
-    step = (hi - lo) / n_batches
-    cuts = [lo + int(step * i) for i in range(1, n_batches)]
-    micros = F.unix_micros(ts_column)
-    batches, previous = [], None
-    for cut in cuts + [None]:
-        cond = F.lit(True) if previous is None else micros > previous
-        if cut is not None:
-            cond = cond & (micros <= cut)
-        batches.append(df.filter(cond))
-        previous = cut
-    return batches
+    cuts = [None, *(lo + (hi - lo) * i // n_batches for i in range(1, n_batches)), None]
+    return [df.filter(landed_between(ts_column, after, until)) for after, until in zip(cuts, cuts[1:])]
 
 
 # ---------------------------------------------------------------- receipts
@@ -108,16 +119,14 @@ def upsert_receipts(spark: SparkSession, root: str, batch: DataFrame) -> DataFra
     return merge_latest(spark, root, rows, RECEIPT_KEY, RECEIPT_ORDER)
 
 
-def receipt_dedup_latest(spark: SparkSession, source_dir: str, n_batches: int = 3) -> DataFrame:
-    """Latest version of every receipt, upserted batch by batch into a stored table.
+def receipt_dedup_latest(spark: SparkSession, source_dir: str, n_batches: int = 1) -> DataFrame:
+    """Latest version of every receipt, upserted into a stored table.
 
-    The receipt export is replayed in landing-time batches, the last batch is merged
-    twice (a rerun changes nothing), and the stored table is returned.
+    The export is merged once, or in ``n_batches`` landing-time batches.
     """
     root = fresh_dir(spark, "receipts_latest")
     raw = read_source(spark, source_dir, RECEIPTS, contracted=False)
-    batches = ingest_batches(raw, "ts_ingest", n_batches)
-    for batch in batches + batches[-1:]:
+    for batch in ingest_batches(raw, "ts_ingest", n_batches):
         upsert_receipts(spark, root, batch)
     return receipts_state_view(read_snapshot(spark, root))
 
@@ -139,12 +148,11 @@ def upsert_customers(spark: SparkSession, root: str, batch: DataFrame) -> DataFr
     return merge_latest(spark, root, rows, ["v_id_cli"], CUSTOMER_ORDER)
 
 
-def customer_latest_upsert(spark: SparkSession, source_dir: str, n_batches: int = 3) -> DataFrame:
-    """Latest version of every customer, upserted batch by batch into a stored table."""
+def customer_latest_upsert(spark: SparkSession, source_dir: str, n_batches: int = 1) -> DataFrame:
+    """Latest version of every customer, upserted into a stored table."""
     root = fresh_dir(spark, "customers_latest")
     raw = read_source(spark, source_dir, SHOPPERS, contracted=False)
-    batches = ingest_batches(raw, "ts_ingest", n_batches)
-    for batch in batches + batches[-1:]:
+    for batch in ingest_batches(raw, "ts_ingest", n_batches):
         upsert_customers(spark, root, batch)
     return customers_state_view(read_snapshot(spark, root))
 
@@ -183,20 +191,21 @@ def export_observations(shoppers: DataFrame) -> DataFrame:
 def merge_history(spark: SparkSession, root: str, export: DataFrame) -> DataFrame:
     """Merge a new customer export into the stored history.
 
-    Customers absent from the export keep their versions untouched. For the others,
-    their stored versions and the new rows are re-sequenced together: the open version
-    is closed by the next change and new versions are added.
+    Every observation is kept in ``<root>/observations``: an export that lands late can
+    split a version that earlier repeats had confirmed. Customers absent from the export
+    keep their versions untouched; those in it are sequenced anew from all they have.
+    Merging an export again changes nothing, as equal observations count once.
     """
     current = read_snapshot(spark, root)
-    new_obs = export_observations(export).filter(F.col("customer_id").isNotNull())
+    new = export_observations(export).filter(F.col("customer_id").isNotNull()).distinct()
+    new.write.mode("append").parquet(f"{root}/observations")
+    observed = spark.read.schema(new.schema).parquet(f"{root}/observations")
     if current is None:
-        merged = history_versions(new_obs)
+        merged = history_versions(observed)
     else:
-        touched = new_obs.select("customer_id").distinct()
-        untouched = current.join(touched, "customer_id", "left_anti")
-        old_obs = current.join(touched, "customer_id", "left_semi").select(
-            "customer_id", *HISTORY_ATTRS, "valid_from")
-        merged = untouched.unionByName(history_versions(old_obs.unionByName(new_obs)))
+        touched = new.select("customer_id").distinct()
+        merged = current.join(touched, "customer_id", "left_anti").unionByName(
+            history_versions(observed.join(touched, "customer_id", "left_semi")))
     commit_snapshot(spark, root, merged)
     return read_snapshot(spark, root)
 
@@ -213,6 +222,9 @@ def customer_history_scd2(spark: SparkSession, source_dir: str, n_batches: int =
 
 # ---------------------------------------------------------------- incremental loads
 
+BEFORE_ALL = -(1 << 62)  # names the partition of the first load
+
+
 def high_water_mark(spark: SparkSession, root: str):
     """Greatest landing time loaded into the table at ``root`` (epoch microseconds), or None."""
     marks = _read_or_none(spark, f"{root}/_marks")
@@ -225,32 +237,31 @@ def append_new_receipts(spark: SparkSession, root: str, receipts: DataFrame, unt
     """Load receipts landed after the stored mark (and up to ``until_micros``) into
     processed sales, then advance the mark to the greatest landing time loaded.
 
-    Each run writes its rows into its own partition (``load_mark``), replacing only
-    that partition, and records the mark after the write succeeds. A run that stops
-    before recording its mark is simply repeated by the next run: the same partition
-    is rewritten, so every row lands exactly once and stored rows are never rewritten.
+    Each run writes its rows into the partition named after the mark it started from
+    (``loaded_after``), and records the new mark once that write has succeeded. A run that
+    stops in between leaves the mark as it was, so the next run replaces that very
+    partition, with whatever has landed meanwhile: every row is loaded exactly once.
     """
     mark = high_water_mark(spark, root)
-    micros = F.unix_micros("ts_ingest")
-    cond = F.lit(True) if mark is None else micros > F.lit(mark)
-    if until_micros is not None:
-        cond = cond & (micros <= F.lit(until_micros))
-    batch = receipts.filter(cond).filter(F.col("n_id_fil").isNotNull())
-    new_mark = batch.agg(F.max(micros)).first()[0]
+    receipts = receipts.filter(F.col("n_id_fil").isNotNull())
+    landed = receipts.filter(landed_between("ts_ingest", mark, until_micros))
+    new_mark = landed.agg(F.max(F.unix_micros("ts_ingest"))).first()[0]
     if new_mark is None:
         return mark
-    cleaned = sal.clean_sales(batch).withColumn("load_mark", F.lit(new_mark))
-    (cleaned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_mark").parquet(f"{root}/sales"))
+    # rows that land while this run writes wait for the next one
+    cleaned = sal.clean_sales(receipts.filter(landed_between("ts_ingest", mark, new_mark)))
+    (cleaned.withColumn("loaded_after", F.lit(BEFORE_ALL if mark is None else mark))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("loaded_after").parquet(f"{root}/sales"))
     spark.createDataFrame([(new_mark,)], "mark long").write.mode("append").parquet(f"{root}/_marks")
     return new_mark
 
 
 def read_appended_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Processed sales loaded so far (only partitions whose mark was recorded)."""
+    """Processed sales loaded so far (only partitions whose new mark was recorded)."""
     mark = high_water_mark(spark, root)
     sales = spark.read.parquet(f"{root}/sales")
-    return sales.filter(F.col("load_mark") <= F.lit(mark)).drop("load_mark")
+    return sales.filter(F.col("loaded_after") < F.lit(mark)).drop("loaded_after")
 
 
 def receipts_incremental_append(spark: SparkSession, source_dir: str, n_batches: int = 3) -> DataFrame:
@@ -278,8 +289,9 @@ def upsert_sales_gold(spark: SparkSession, root: str, batch: DataFrame, items: D
 
     ``channels`` are the order links with their channels (``sales.link_channels``).
     The latest version of each receipt is kept in ``<root>/receipts``. Every receipt
-    key in the batch has its gold rows replaced by those of its latest version;
-    receipts without a number cannot be superseded and are appended as they are.
+    key in the batch has its gold rows replaced by those of its latest version.
+    Receipts without a number cannot be superseded: they are appended if they landed
+    after all rows merged before, so merging a batch again changes nothing.
     With ``bucketed`` (lookups stored by ``store_bucketed`` on the receipt number) each
     batch shuffles only its own receipts to meet the line table.
     """
@@ -289,22 +301,26 @@ def upsert_sales_gold(spark: SparkSession, root: str, batch: DataFrame, items: D
     latest = state.select("d_dt_vd", "n_id_fil", "n_id_vd_fil", "v_cli_cod").join(
         touched.withColumnRenamed("branch_id", "n_id_fil").withColumnRenamed("receipt_id", "n_id_vd_fil"),
         ["n_id_fil", "n_id_vd_fil"], "left_semi")
-    unnumbered = batch.filter(F.col("n_id_fil").isNotNull() & F.col("n_id_vd_fil").isNull())
+    merged_until = landed_until(spark, f"{root}/gold")
+    unnumbered = batch.filter(F.col("n_id_fil").isNotNull() & F.col("n_id_vd_fil").isNull()
+                              & landed_between("ts_ingest", merged_until))
+    landed = batch.agg(F.max(F.unix_micros("ts_ingest"))).first()[0]
     sales = sal.clean_sales(latest.unionByName(unnumbered.select("d_dt_vd", "n_id_fil", "n_id_vd_fil", "v_cli_cod")))
     new_rows = sal.fill_channel(sal.gold_from_channels(sales, channels, items, cluster=not bucketed))
     current = read_snapshot(spark, f"{root}/gold")
     kept = None if current is None else current.join(touched, ["branch_id", "receipt_id"], "left_anti")
     merged = new_rows if kept is None else kept.select(*sal.GOLD_COLUMNS).unionByName(new_rows)
-    commit_snapshot(spark, f"{root}/gold", merged)
+    commit_snapshot(spark, f"{root}/gold", merged, max(filter(None, (landed, merged_until)), default=None))
     return read_snapshot(spark, f"{root}/gold")
 
 
-def sales_gold_upsert(spark: SparkSession, source_dir: str, n_batches: int = 3, buckets: int = 16) -> DataFrame:
+def sales_gold_upsert(spark: SparkSession, source_dir: str, n_batches: int = 3) -> DataFrame:
     """Gold sale lines kept current as corrected receipts land, batch by batch.
 
-    The line table and the link channels are stored once, bucketed by receipt number,
-    and reused by every batch.
+    The line table and the link channels are stored once, bucketed by receipt number into
+    as many buckets as the session has shuffle partitions, and reused by every batch.
     """
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     root = fresh_dir(spark, "sales_gold_current")
     _, items, links, orders = sal.processed_sales(spark, source_dir)
     items = store_bucketed(spark, items, f"{root}/lookup/items", "receipt_id", buckets)

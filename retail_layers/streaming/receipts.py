@@ -9,21 +9,13 @@ suits scheduled runs; leave it off for a continuously running query.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (
-    ArrayType, BooleanType, DateType, LongType, StringType, StructField, StructType, TimestampType,
-)
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from retail_layers.functions.columns import utc_midnight_seconds
-from retail_layers.operators.dedup import pick_per_key
 from retail_layers.plans import sales as sal
-from retail_layers.session import ship_package
 from retail_layers.sources.tables import store_bucketed
 
 RECEIPT_SCHEMA = StructType([
@@ -51,80 +43,59 @@ def _start(writer, trigger_available_now: bool) -> StreamingQuery:
 # ---------------------------------------------------------------- clean append
 
 def start_clean_receipts(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                         trigger_available_now: bool = True) -> StreamingQuery:
+                         trigger_available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """Clean receipts as they land (as ``clean_sales``) and append them to processed sales."""
-    cleaned = sal.clean_sales(receipt_stream(spark, landing_dir).select(*RECEIPT_SCHEMA.fieldNames()))
+    cleaned = sal.clean_sales(receipt_stream(spark, landing_dir, files_per_trigger).select(*RECEIPT_SCHEMA.fieldNames()))
     writer = (cleaned.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir).option("path", sink_dir))
     return _start(writer, trigger_available_now)
 
 
-# ---------------------------------------------------------------- first arrival
-
-_SEEN_SCHEMA = StructType([StructField("seen", BooleanType())])
+# ---------------------------------------------------------------- sinks by micro-batch
 
+def _write_by_batch(out_dir: str):
+    """A sink that keeps each micro-batch in its own partition; a batch that is run again
+    after a restart replaces its first attempt."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_dir))
+    return write
 
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit the earliest row of a receipt the first time it is seen, nothing afterwards."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        return
-    first = rows.sort_values(["_ts_micros", "d_dt_vd", "v_cli_cod"], na_position="first", kind="stable").head(1)
-    state.update((True,))
-    yield first[RECEIPT_SCHEMA.fieldNames()]
 
+# ---------------------------------------------------------------- first arrival
 
 def start_receipt_dedup(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                        trigger_available_now: bool = True) -> StreamingQuery:
+                        trigger_available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """Pass only the first arrival of each receipt (branch and number), dropping repeats,
-    re-sends and later corrections. Seen keys are kept as state in the checkpoint.
+    re-sends and later corrections. ``read_first_arrivals`` gives the rows passed.
 
     Landing files are read oldest first, so a receipt's earliest landed row is in the
     first micro-batch that contains the receipt; within it the least row by landing
-    time, sale date and customer (nulls first) is passed. Landing times are compared as
-    epoch microseconds, independent of the session time zone.
+    time, sale date and customer (nulls first) is passed. The state of a receipt holds the
+    times of the first and last micro-batch with it: where they differ, it was passed before.
     """
-    ship_package(spark)
-    stream = receipt_stream(spark, landing_dir).filter(
-        F.col("n_id_fil").isNotNull() & F.col("n_id_vd_fil").isNotNull()).withColumn(
-        "_ts_micros", F.unix_micros("ts_ingest"))
-    deduped = stream.groupBy("n_id_fil", "n_id_vd_fil").applyInPandasWithState(
-        _first_arrival, RECEIPT_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    writer = (deduped.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_dir).option("path", sink_dir))
-    return _start(writer, trigger_available_now)
+    arrivals = (receipt_stream(spark, landing_dir, files_per_trigger)
+                .filter(F.col("n_id_fil").isNotNull() & F.col("n_id_vd_fil").isNotNull())
+                .withColumn("_batch_time", F.current_timestamp())
+                .groupBy("n_id_fil", "n_id_vd_fil")
+                .agg(F.min(F.struct("ts_ingest", "d_dt_vd", "v_cli_cod")).alias("_row"),
+                     F.min("_batch_time").alias("_first"), F.max("_batch_time").alias("_last")))
+    write = _write_by_batch(sink_dir)
 
+    def pass_new(batch: DataFrame, batch_id: int) -> None:
+        new = batch.filter(F.col("_first") == F.col("_last"))
+        write(new.select("_row.d_dt_vd", "n_id_fil", "n_id_vd_fil", "_row.v_cli_cod", "_row.ts_ingest"), batch_id)
 
-# ---------------------------------------------------------------- live totals
-
-TOTALS_SCHEMA = StructType([
-    StructField("branch_id", LongType()), StructField("sale_date", DateType()),
-    StructField("n_receipts", LongType()), StructField("n_customers", LongType()),
-])
-_TOTALS_STATE = StructType([StructField("n_receipts", LongType()),
-                            StructField("customers", ArrayType(StringType()))])
+    return _start(arrivals.writeStream.outputMode("update").foreachBatch(pass_new)
+                  .option("checkpointLocation", checkpoint_dir), trigger_available_now)
 
 
-def _update_totals(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Add a micro-batch's rows to a branch day's totals and emit the new totals.
+def read_first_arrivals(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The first arrival of every receipt passed so far."""
+    return spark.read.parquet(sink_dir).select(*RECEIPT_SCHEMA.fieldNames())
 
-    The distinct customers of one branch day are kept in state; the day's state is
-    dropped once landing time passes the end of its on-time window.
-    """
-    branch_id, sale_date = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    n, customers = (state.get[0], set(state.get[1] or [])) if state.exists else (0, set())
-    for pdf in batches:
-        n += len(pdf)
-        customers.update(v for v in pdf["v_cli_cod"].dropna().tolist())
-    state.update((n, sorted(customers)))
-    day_end = pd.Timestamp(sale_date).tz_localize("UTC") + pd.Timedelta(days=ON_TIME_DAYS)
-    state.setTimeoutTimestamp(int(day_end.timestamp() * 1000))
-    yield pd.DataFrame({"branch_id": [branch_id], "sale_date": [sale_date],
-                        "n_receipts": [n], "n_customers": [len(customers)]})
 
+# ---------------------------------------------------------------- live totals
 
 def _on_time():
     """True when a receipt lands before 00:00 UTC of its sale day plus ``ON_TIME_DAYS``."""
@@ -133,45 +104,37 @@ def _on_time():
 
 def start_branch_daily_totals(spark: SparkSession, landing_dir: str, out_dir: str,
                               trigger_available_now: bool = True,
-                              allowed_disorder: str = "1 day") -> tuple[StreamingQuery, StreamingQuery]:
+                              files_per_trigger: int = 1) -> tuple[StreamingQuery, StreamingQuery]:
     """Live receipt and customer counts per branch and sale day, plus a late-rows table.
 
-    Rows landing on or after 00:00 UTC of the sale day plus eight days are late: they
-    go to ``<out_dir>/late`` and are not counted. Each micro-batch's updated day totals
-    are written under ``<out_dir>/updates/batch_id=<n>`` (replaced if a batch is run
-    again after a restart); ``read_branch_daily_totals`` gives the latest totals.
-    ``allowed_disorder`` is how far landing times may run backwards across files.
+    Rows landing on or after 00:00 UTC of the sale day plus eight days are late: they go to
+    ``<out_dir>/late`` and are not counted. Each micro-batch adds its receipts per branch, day
+    and customer under ``<out_dir>/counts``; ``read_branch_daily_totals`` sums them. No state is
+    kept, so rows may land in any order.
     """
-    ship_package(spark)
-    stream = receipt_stream(spark, landing_dir).filter(
+    stream = receipt_stream(spark, landing_dir, files_per_trigger).filter(
         F.col("n_id_fil").isNotNull() & F.col("d_dt_vd").isNotNull())
-    late = stream.filter(~_on_time())
-    late_query = _start(late.writeStream.format("parquet").outputMode("append")
+    on_time = F.coalesce(_on_time(), F.lit(False))
+    late_query = _start(stream.filter(~on_time).writeStream.format("parquet").outputMode("append")
                         .option("checkpointLocation", f"{out_dir}/_checkpoints/late")
                         .option("path", f"{out_dir}/late"), trigger_available_now)
-    counted = (stream.filter(_on_time()).withWatermark("ts_ingest", allowed_disorder)
-               .select(F.col("n_id_fil").alias("branch_id"), F.col("d_dt_vd").alias("sale_date"),
-                       "v_cli_cod", "ts_ingest")
-               .groupBy("branch_id", "sale_date")
-               .applyInPandasWithState(_update_totals, TOTALS_SCHEMA, _TOTALS_STATE, "update",
-                                       GroupStateTimeout.EventTimeTimeout))
-
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(f"{out_dir}/updates"))
+    write = _write_by_batch(f"{out_dir}/counts")
+
+    def add_counts(batch: DataFrame, batch_id: int) -> None:
+        write(batch.groupBy(F.col("n_id_fil").alias("branch_id"), F.col("d_dt_vd").alias("sale_date"), "v_cli_cod")
+              .agg(F.count(F.lit(1)).alias("n_receipts")), batch_id)
 
-    totals_query = _start(counted.writeStream.outputMode("update").foreachBatch(write_updates)
-                          .option("checkpointLocation", f"{out_dir}/_checkpoints/totals"),
-                          trigger_available_now)
+    totals_query = _start(stream.filter(on_time).writeStream.foreachBatch(add_counts)
+                          .option("checkpointLocation", f"{out_dir}/_checkpoints/totals"), trigger_available_now)
     return late_query, totals_query
 
 
 def read_branch_daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest totals per branch and sale day from the stored updates."""
-    updates = spark.read.parquet(f"{out_dir}/updates")
-    latest = pick_per_key(updates, ["branch_id", "sale_date"], ["batch_id"])
-    return latest.select("branch_id", "sale_date", "n_receipts", "n_customers")
+    """Totals per branch and sale day over all micro-batches so far."""
+    by_customer = (spark.read.parquet(f"{out_dir}/counts").groupBy("branch_id", "sale_date", "v_cli_cod")
+                   .agg(F.sum("n_receipts").alias("n_receipts")))
+    return by_customer.groupBy("branch_id", "sale_date").agg(
+        F.sum("n_receipts").alias("n_receipts"), F.count("v_cli_cod").alias("n_customers"))
 
 
 # ---------------------------------------------------------------- gold enrichment
@@ -183,30 +146,35 @@ def bucketed_by_receipt(spark: SparkSession, df: DataFrame, path: str, buckets:
 
 def start_sales_gold_enrich(spark: SparkSession, landing_dir: str, items: DataFrame, links: DataFrame,
                             orders: DataFrame, sink_dir: str, checkpoint_dir: str, lookup_dir: str | None = None,
-                            buckets: int = 64, trigger_available_now: bool = True) -> StreamingQuery:
+                            buckets: int | None = None, trigger_available_now: bool = True,
+                            files_per_trigger: int = 1) -> StreamingQuery:
     """Gold sale lines built as receipts land: each receipt joined to the order and line
     tables (complete before the stream starts) exactly as the batch gold table is.
 
     With ``lookup_dir`` the link channels and the sale items are first stored there,
     bucketed by receipt number, so each micro-batch shuffles only its own receipts
-    instead of the whole line table.
+    instead of the whole line table. There are as many ``buckets`` as shuffle partitions
+    unless given.
     """
     channels = sal.link_channels(links, orders)
     if lookup_dir is None:
         return start_sales_gold_enrich_from(spark, landing_dir, items, channels, sink_dir, checkpoint_dir,
-                                            bucketed=False, trigger_available_now=trigger_available_now)
+                                            bucketed=False, trigger_available_now=trigger_available_now,
+                                            files_per_trigger=files_per_trigger)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     channels = bucketed_by_receipt(spark, channels, f"{lookup_dir}/channels", buckets)
     items = bucketed_by_receipt(spark, items, f"{lookup_dir}/items", buckets)
     return start_sales_gold_enrich_from(spark, landing_dir, items, channels, sink_dir, checkpoint_dir,
-                                        trigger_available_now=trigger_available_now)
+                                        trigger_available_now=trigger_available_now,
+                                        files_per_trigger=files_per_trigger)
 
 
 def start_sales_gold_enrich_from(spark: SparkSession, landing_dir: str, items: DataFrame, channels: DataFrame,
                                  sink_dir: str, checkpoint_dir: str, bucketed: bool = True,
-                                 trigger_available_now: bool = True) -> StreamingQuery:
+                                 trigger_available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """Gold enrichment from stored lookups: sale items and link channels, bucketed by
     receipt number when ``bucketed`` (see ``bucketed_by_receipt``)."""
-    sales = sal.clean_sales(receipt_stream(spark, landing_dir).select(*RECEIPT_SCHEMA.fieldNames()))
+    sales = sal.clean_sales(receipt_stream(spark, landing_dir, files_per_trigger).select(*RECEIPT_SCHEMA.fieldNames()))
     gold = sal.fill_channel(sal.gold_from_channels(sales, channels, items, cluster=not bucketed))
     writer = (gold.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir).option("path", sink_dir))

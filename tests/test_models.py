@@ -126,16 +126,18 @@ def test_segments_cover_every_identified_customer_and_rank_by_spend(spark, data_
     assert all(a.s <= b.s for a, b in zip(spend, spend[1:]))
 
 
-def test_demand_forecast_equals_weekday_average(spark, data_root):
-    source = f"{data_root}/sf0.001"
-    daily = models.daily_units(spark, source).toPandas()
-    last = daily.sale_date.max()
-    window = daily[daily.sale_date > last - pd.Timedelta(days=56)].copy()
-    window["dow"] = pd.to_datetime(window.sale_date).dt.dayofweek
-    want = (window.groupby(["item_id", "branch_id", "dow"]).units.sum() / 8.0).to_dict()
-    got = models.item_demand_forecast(spark, source).toPandas()
-    assert len(got) == 4 * len(want)
-    for r in got.itertuples():
-        dow = pd.Timestamp(r.forecast_date).dayofweek
-        assert math.isclose(r.units_forecast, want[(r.item_id, r.branch_id, dow)])
-        assert last < r.forecast_date <= last + pd.Timedelta(days=28)
+def test_demand_forecast_beats_a_plain_average(spark):
+    # made-up sales with a weekly pattern and a rising level; the last four weeks are held out
+    start, weekday_units = pd.Timestamp("2025-01-06"), [0, 2, 3, 2, 5, 9, 0]
+    days = [start + pd.Timedelta(days=i) for i in range(7 * 30)]
+    sold = pd.DataFrame({"item_id": 1, "branch_id": 2, "sale_date": [d.date() for d in days],
+                         "units": [round(weekday_units[d.dayofweek] * (1 + i / 140)) for i, d in enumerate(days)]})
+    past, held_out = sold.iloc[:-28], sold.iloc[-28:]
+    frame = spark.createDataFrame(past[past.units > 0], "item_id bigint, branch_id bigint, sale_date date, units bigint")
+    got = models.forecast_units(frame, F.lit(past.sale_date.max()), 28, 8.0).toPandas().sort_values("forecast_date")
+    assert got.forecast_date.tolist() == held_out.sale_date.tolist()
+    error = (got.units_forecast.to_numpy() - held_out.units.to_numpy())
+    plain = past[past.units > 0].groupby(pd.to_datetime(past.sale_date).dt.dayofweek).units.mean()
+    plain = held_out.units.to_numpy() - [plain.get(d.dayofweek, 0) for d in days[-28:]]
+    assert abs(error).mean() < 0.8 * abs(plain).mean()
+    assert (got.units_forecast[held_out.units.to_numpy() == 0] == 0).all()

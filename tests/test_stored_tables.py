@@ -4,9 +4,11 @@ restarts neither lose nor repeat rows. Rows built here are made up for the tests
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
-from retail_layers.plans import history, pipelines
+from retail_layers import jobs
+from retail_layers.plans import customers, history, pipelines
 from retail_layers.plans import sales as sal
 from retail_layers.session import checkpoint_root
 from retail_layers.sources.tables import LEGACY
@@ -82,6 +84,66 @@ def test_incremental_append_resumes_without_gaps_or_repeats(spark, data_root):
     assert _rows(history.read_appended_sales(spark, root)) == _rows(sal.clean_sales(raw))
 
 
+def test_incremental_append_is_exact_after_a_stop(spark, monkeypatch):
+    t = dt.datetime
+    day = dt.date(2024, 1, 1)
+    # made-up receipts: two land, the run stops before storing its mark, one more lands
+    rows = [(day, 1, i, "a", t(2024, 1, 1 + i)) for i in range(1, 4)]
+    root = _dir(spark, "stopped")
+    first, every = (spark.createDataFrame(rows[:n], RECEIPT_DDL) for n in (2, 3))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark), "createDataFrame", stop)
+        with pytest.raises(RuntimeError):
+            history.append_new_receipts(spark, root, first)
+    history.append_new_receipts(spark, root, every)
+    assert _rows(history.read_appended_sales(spark, root)) == _rows(sal.clean_sales(every))
+
+
+def test_gold_upsert_of_the_same_batch_changes_nothing(spark):
+    day, landed = dt.date(2024, 1, 1), dt.datetime(2024, 1, 2)
+    # made-up receipts, two of them equal and without a number
+    batch = spark.createDataFrame([(day, 1, 7, "a", landed), (day, 1, None, "b", landed), (day, 1, None, "b", landed)],
+                                  RECEIPT_DDL)
+    items = spark.createDataFrame([(1, None, None, 2, 7)], "item_id bigint, discount_type string, "
+                                  "unit_price decimal(18,2), quantity int, receipt_id bigint")
+    channels = sal.link_channels(spark.createDataFrame([], "receipt_id bigint, order_id bigint, branch_id bigint"),
+                                 spark.createDataFrame([], "channel string, order_id bigint"))
+    root = _dir(spark, "gold")
+    once = _rows(history.upsert_sales_gold(spark, root, batch, items, channels))
+    assert len(once) == 3
+    assert _rows(history.upsert_sales_gold(spark, root, batch, items, channels)) == once
+
+
+def test_late_export_splits_a_confirmed_version(spark):
+    ddl = "v_id_cli string, d_dt_nasc date, v_sx_cli string, n_est_cvl int, ts_ingest timestamp"
+    root = _dir(spark, "late_export")
+    for sex, days in (("F", (1, 5)), ("M", (3,))):  # made-up: M lands after both F rows
+        rows = [("a", None, sex, 1, dt.datetime(2024, 1, day)) for day in days]
+        found = history.merge_history(spark, root, spark.createDataFrame(rows, ddl))
+    assert [r.sex for r in found.orderBy("valid_from").collect()] == ["F", "M", "F"]
+
+
+def test_landing_time_is_pushed_into_the_scan(spark, data_root):
+    raw = spark.read.parquet(f"{data_root}/sf0.001/receipts.parquet")
+    plan = raw.filter(history.landed_between("ts_ingest", 1_700_000_000_000_000))._jdf.queryExecution().toString()
+    assert "GreaterThan(ts_ingest" in plan
+
+
+def test_rows_landing_out_of_order_are_counted(spark):
+    landing, out = _dir(spark, "landing"), _dir(spark, "totals")
+    day = dt.date(2024, 1, 1)
+    for landed in (dt.datetime(2024, 1, 8), dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 10)):
+        _land(spark, landing, [(day, 1, 7, "a", landed)])
+        for query in stream.start_branch_daily_totals(spark, landing, out):
+            query.awaitTermination()
+    assert [tuple(r) for r in stream.read_branch_daily_totals(spark, out).collect()] == [(1, day, 2, 1)]
+    assert spark.read.parquet(f"{out}/late").count() == 1
+
+
 def test_history_marks_one_current_version_per_customer(spark, data_root):
     out = history.customer_history_scd2(spark, f"{data_root}/sf0.001")
     per = out.groupBy("customer_id").agg(F.count_if("is_current").alias("c"), F.count_if(F.col("valid_to").isNull()).alias("o"))
@@ -122,7 +184,7 @@ def test_streams_restart_without_loss_or_repeats(spark):
         q.awaitTermination()
     clean = spark.read.parquet(f"{out}/clean")
     assert clean.count() == 6
-    dedup = {(r.n_id_fil, r.n_id_vd_fil): r.v_cli_cod for r in spark.read.parquet(f"{out}/dedup").collect()}
+    dedup = {(r.n_id_fil, r.n_id_vd_fil): r.v_cli_cod for r in stream.read_first_arrivals(spark, f"{out}/dedup").collect()}
     assert dedup == {(1, 7): "a", (2, 9): None, (2, 10): "c", (2, 11): "c"}
     totals = {(r.branch_id, r.sale_date): (r.n_receipts, r.n_customers)
               for r in stream.read_branch_daily_totals(spark, f"{out}/totals").collect()}
@@ -156,3 +218,15 @@ def test_processed_customers_are_written_in_the_legacy_calendar(spark, data_root
     files = sorted(Path(f"{layer}/processed/customers").glob("*.parquet"))
     meta = pq.ParquetFile(files[0]).schema_arrow.metadata or {}
     assert any(b"legacyDateTime" in k for k in meta)
+
+
+def test_stages_run_one_by_one_from_the_command_line(spark, data_root, monkeypatch):
+    layers, source = _dir(spark, "layers"), _dir(spark, "delivery")
+    for name in ("shoppers", "shopper_addresses"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").write.parquet(f"{source}/{name}.parquet")
+    spark.read.parquet(f"{data_root}/sf0.001/contact_consents.parquet").write.json(f"{source}/contact_consents.json")
+    monkeypatch.setattr("retail_layers.session.build_session", lambda: spark)
+    jobs.main(["customers_raw_to_processed", source, "--layers", layers, "--show", "1"])
+    jobs.main(["customers_processed_to_gold", source, "--layers", layers, "--show", "1"])
+    want = customers.run_customer_gold(spark, f"{data_root}/sf0.001").drop("birth_date")
+    assert _rows(spark.read.parquet(f"{layers}/gold/customers").drop("birth_date")) == _rows(want)
