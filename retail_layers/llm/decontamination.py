@@ -81,7 +81,8 @@ def read_windows(texts: DataFrame, bits: np.ndarray | None = None) -> DataFrame:
                     spot = found["window"].to_numpy() & (1 << FILTER_BITS) - 1
                     found = found[(bits[spot >> 3] >> (spot & 7) & 1).astype(bool)]
                 if len(found):
-                    yield found.assign(key=keys[group][found["text"].to_numpy(int)])[["key", "place", "window", "slots"]]
+                    found = found.assign(key=keys[group][found["text"].to_numpy(int)])
+                    yield found[["key", "place", "window", "slots"]]
 
     return map_batches(texts.select("key", "text"), read, "key string, place long, window long, slots array<long>")
 

@@ -166,16 +166,18 @@ def components(edges: DataFrame) -> DataFrame:
     too, and then follows roots one step, so the rounds grow with the logarithm of the longest
     chain. Every round is stored.
     """
-    both = stored(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))), "edges")
+    back = edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
+    both = stored(edges.select("a", "b").unionByName(back), "edges")
     roots = stored(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("root")), "roots")
     while True:
-        offered = (both.join(roots, both["b"] == roots["node"]).select(F.col("a").alias("node"), F.col("root").alias("least"))
-                   .groupBy("node").agg(F.min("least").alias("least")))
+        offered = (both.join(roots, both["b"] == roots["node"]).groupBy(F.col("a").alias("node"))
+                   .agg(F.min("root").alias("least")))
         joined = roots.join(offered, "node").withColumn("least", F.least("least", "root"))
         handed = joined.select("node", "least").unionByName(joined.select(F.col("root").alias("node"), "least"))
         new = stored(handed.groupBy("node").agg(F.min("least").alias("least")), "roots-offered")
         above = new.select(F.col("node").alias("least"), F.col("least").alias("top"))
-        moved = stored(new.join(above, "least").join(roots, "node").select("node", F.col("top").alias("root"), (F.col("top") != F.col("root")).alias("changed")), "roots")
+        moved = stored(new.join(above, "least").join(roots, "node").select(
+            "node", F.col("top").alias("root"), (F.col("top") != F.col("root")).alias("changed")), "roots")
         roots = moved.select("node", "root")
         if moved.where("changed").isEmpty():
             return roots
@@ -199,8 +201,9 @@ def text_classes(docs: DataFrame, threshold: float = 0.8, recall: float = 0.995)
 
     met = (texts.select("digest", F.posexplode("paths").alias("tree", "path"))
            .select("digest", "tree", F.shiftright("path", 8 * (LEVELS - levels)).alias("prefix")))
-    nodes = (met.groupBy("tree", "prefix").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("digest")).alias("members"))
-             .where("size > 1").groupBy("size", "members").agg(F.min(F.struct("tree", "prefix")).alias("node"))
+    members = F.bit_xor(F.xxhash64("digest")).alias("members")
+    nodes = (met.groupBy("tree", "prefix").agg(F.count(F.lit(1)).alias("size"), members).where("size > 1")
+             .groupBy("size", "members").agg(F.min(F.struct("tree", "prefix")).alias("node"))
              .select("node.*", "size"))  # of tries that hold the same texts together, the first is enough
     blocks = F.ceil(F.col("size") / BLOCK)
     own = F.pmod(F.xxhash64("digest"), blocks)
@@ -210,14 +213,17 @@ def text_classes(docs: DataFrame, threshold: float = 0.8, recall: float = 0.995)
     candidates = rows.select("digest", "text").dropDuplicates(["digest"]).join(by_text, "digest")
     cell = by_text.schema["cells"].dataType.simpleString()
     encoded = read_texts(candidates, f"digest string, cells {cell}, paths array<long>, shingles binary", exact=True)
-    links = stored(compare_cells(encoded.select("digest", "paths", "shingles", F.inline("cells")), threshold, levels), "links")
+    in_cells = encoded.select("digest", "paths", "shingles", F.inline("cells"))
+    links = stored(compare_cells(in_cells, threshold, levels), "links")
 
     roots = components(links.select(F.col("digest").alias("a"), F.col("other").alias("b")).where("a != b"))
     linked = stored(links.groupBy("digest").agg(F.sum("links").alias("n_links"))
-                    .join(roots.withColumnRenamed("node", "digest"), "digest").join(texts.drop("paths"), "digest"), "linked-texts")
+                    .join(roots.withColumnRenamed("node", "digest"), "digest")
+                    .join(texts.drop("paths"), "digest"), "linked-texts")
     heads = linked.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.min(F.struct(
         F.col("doc_id").isNull(), "doc_id", "digest")).alias("head"))
-    classes = linked.join(heads, "root").select("digest", "class_id", "n_links", (F.col("head.digest") == F.col("digest")).alias("first"))
+    classes = linked.join(heads, "root").select(
+        "digest", "class_id", "n_links", (F.col("head.digest") == F.col("digest")).alias("first"))
     return stored(texts.join(classes, "digest", "left").select(
         "digest", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
         "n_copies", F.coalesce("first", F.lit(True)).alias("first")), "text-classes")

@@ -101,7 +101,8 @@ def gradients(model: QualityModel, x: np.ndarray, bounds: np.ndarray, label: np.
     d_gate = d_logit[:, None] * w["attend"] * f["view"] * f["gate"] * (1 - f["gate"])
     d_h = (f["share"][:, None] * d_bag + d_view @ w["view"].T + d_gate @ w["gate"].T) * (1 - f["h"] ** 2)
     return {"encode": x.T @ d_h, "encode_bias": d_h.sum(0), "view": f["h"].T @ d_view, "gate": f["h"].T @ d_gate,
-            "attend": (f["view"] * f["gate"]).T @ d_logit, "out": f["bag"].T @ error, "out_bias": error.sum(keepdims=True)}
+            "attend": (f["view"] * f["gate"]).T @ d_logit, "out": f["bag"].T @ error,
+            "out_bias": error.sum(keepdims=True)}
 
 
 def fit_quality(bags: list[np.ndarray], labels: np.ndarray, steps: int = 1500, batch: int = 256) -> QualityModel:

@@ -9,6 +9,7 @@ boundary on both give the tokens of the whole text. Without one, the overlap is
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -52,8 +53,6 @@ class PieceCounter:
 
 def splits_at_blanks(tokenizer) -> bool:
     """Does the tokenizer always begin a new word at a lone blank?"""
-    import json
-
     state = json.loads(tokenizer.to_str())
     before = state["pre_tokenizer"] or {}
     plain = all(" " not in x["content"] and not (x["lstrip"] or x["rstrip"] or x["single_word"])
@@ -134,8 +133,8 @@ def count_tokens(rows: DataFrame, tokenizer_file: str, key: str = "doc_id", text
                 tokens[i] = count_spliced(texts[i], tokenizer, chunk)
             yield pd.DataFrame({"key": batch["key"], "n_bytes": batch["n_bytes"], "n_tokens": tokens})
 
-    chosen = rows.select(F.col(key).alias("key"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
-                         F.col(text).alias("text"))
+    n_bytes = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
+    chosen = rows.select(F.col(key).alias("key"), n_bytes.alias("n_bytes"), F.col(text).alias("text"))
     kind = chosen.schema["key"].dataType.simpleString()
     return (map_batches(chosen, count, f"key {kind}, n_bytes long, n_tokens long").withColumnRenamed("key", key)
             .withColumn("over_limit", F.col("n_tokens") > limit))

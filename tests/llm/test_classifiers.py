@@ -4,8 +4,8 @@ import random
 
 import numpy as np
 
-from retail_layers.llm.language_id import LanguageModel, best_path, label_spans, learn_languages
-from retail_layers.llm.quality import QualityModel, fit_quality, gradients, learn_quality, passage_statistics, score_quality
+from retail_layers.llm.language_id import best_path, label_spans, learn_languages
+from retail_layers.llm.quality import fit_quality, gradients, learn_quality, passage_statistics, score_quality
 from retail_layers.llm.toxicity import learn_chain, score_toxicity
 
 ENGLISH = "the house and the garden were quiet in the morning when nobody had come to work yet".split()
@@ -76,7 +76,6 @@ def test_one_bad_passage_decides(spark, docs_of):
     assert scores[40].score == scores[41].score
     assert score_quality(docs_of(["a"]), None).first().score == 0.5
     assert passage_statistics(["", "?"])[0].shape == passage_statistics(["a b", "c"])[0].shape
-    assert isinstance(model, QualityModel) and isinstance(LanguageModel([], None, None), LanguageModel)
 
 
 def test_chain_uses_earlier_categories(spark, docs_of):
