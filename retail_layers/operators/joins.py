@@ -9,6 +9,7 @@ a third of the keys are null would put a third of its rows into one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,40 +78,80 @@ def cluster_on(df: DataFrame, keys) -> DataFrame:
     return df
 
 
-def enrich(base: DataFrame, others: Sequence[DataFrame], on, base_keys_complete: bool = False) -> DataFrame:
-    """Left-join a base table to several others on the same key, in order.
+#: Into about how many equal parts the output of a join is thought to be cut when busy keys are split.
+PARTS = 1000
 
-    With ``base_keys_complete`` the base has no null keys (a cleaned table), so no
-    null-key branch is needed at any step.
-    """
-    out = base
-    for other in others:
-        out = left_join(out, other, on, left_keys_complete=base_keys_complete)
-    return out
 
+def key_splits(tables: Sequence[DataFrame], on, parts: int = PARTS) -> DataFrame:
+    """The busy keys of ``tables[0] LEFT JOIN tables[1] ...``, and how to split each.
 
-def _membership(df: DataFrame, other: DataFrame, on, how: str, hot_share: float | None) -> DataFrame:
+    A key is busy when it makes more than ``1 / parts`` of all joined rows (matches
+    multiply), so fewer than ``parts`` keys can qualify and the result is safe to
+    broadcast at any scale. Returns the key, ``_side`` (the table with most rows of it,
+    to be split) and ``_splits`` (into how many cells). Rows are counted per key first,
+    combined map-side, within the plan of the join itself.
+    """
     keys = _keys(on)
-    other_keys = drop_null_keys(other.select(*keys), keys).distinct()
-    if hot_share is None or len(keys) != 1:
-        return df.join(other_keys, keys, how)
-    return hot_key_join(df, other_keys, keys[0], hot_key_values(df, keys[0], hot_share), how)
-
-
-def orphans(df: DataFrame, other: DataFrame, on, hot_share: float | None = 0.001) -> DataFrame:
+    names = [f"_n{i}" for i in range(len(tables))]
+    marked = [drop_null_keys(t.select(*keys), keys).select(
+        *keys, *[F.lit(int(i == j)).alias(name) for j, name in enumerate(names)]) for i, t in enumerate(tables)]
+    counts = reduce(DataFrame.union, marked).groupBy(*keys).agg(*[F.sum(n).alias(n) for n in names])
+    made = F.col("_n0").cast("double")
+    for name in names[1:]:
+        made = made * F.greatest(F.col(name), F.lit(1))
+    counts = counts.filter(F.col("_n0") > 0).withColumn("_made", made)
+    share = F.col("_made") * parts / counts.agg(F.sum("_made")).scalar()
+    most = F.array_max(F.array(*names))
+    return counts.withColumn("_share", share).filter(F.col("_share") > 1).select(
+        *keys, (F.array_position(F.array(*names), most) - 1).cast("int").alias("_side"),
+        F.least(F.ceil("_share"), most).cast("int").alias("_splits"))
+
+
+def _in_cells(table: DataFrame, side: int, keys: Sequence[str], splits: DataFrame) -> DataFrame:
+    """``table`` with the ``_cell`` of each row: one of its key's cells on the side that is
+    split, every cell on the others. Rows with a null key match nothing and are spread."""
+    splits_of_key = F.coalesce("_splits", F.when(_any_null(keys), PARTS).otherwise(1))
+    # equal rows of different input partitions part ways, and a retried task deals alike
+    own = F.pmod(F.xxhash64("_part", *table.columns), splits_of_key).cast("int")
+    cells = F.when(F.coalesce("_side", F.lit(side)) == side, F.array(own)).otherwise(
+        F.sequence(F.lit(0), splits_of_key - 1))
+    return (table.withColumn("_part", F.spark_partition_id()).join(F.broadcast(splits), list(keys), "left")
+            .withColumn("_cell", F.explode(cells)).drop("_part", "_splits"))
+
+
+def enrich(base: DataFrame, others: Sequence[DataFrame], on, splits: DataFrame | None = None) -> DataFrame:
+    """Left-join a base table to several others on the same key, in order; matches multiply.
+
+    Busy keys (a placeholder id shared by all tables) are split over many tasks: the
+    table with most rows of such a key deals them to cells, the others are copied to each
+    cell, and all tables join once on key and cell. Adaptive execution cannot do this in a
+    chain of joins that share a partitioning, or against a side that is an aggregate.
+
+    ``splits`` comes from ``key_splits`` over the same tables unless given. Where the
+    others have one row a key, ``key_splits([base], on)`` is enough, or that of a
+    smaller table in which the same keys are busy.
+    """
+    keys = _keys(on)
+    if splits is None:
+        splits = key_splits([base, *others], keys)
+    out = _in_cells(base, 0, keys, splits)
+    for side, other in enumerate(others, 1):
+        right = _in_cells(drop_null_keys(other, keys), side, keys, splits).drop("_side").withColumn("_found", F.lit(True))
+        out = out.join(right, [*keys, "_cell"], "left")
+        # a base row copied to the cells of a split table has its matches in some of them only
+        astray = F.col("_found").isNull() & (F.coalesce("_side", F.lit(0)) == side)
+        out = out.filter(~astray).drop("_found")
+    return out.drop("_cell", "_side")
+
+
+def orphans(df: DataFrame, other: DataFrame, on) -> DataFrame:
     """Rows of ``df`` whose key matches no row of ``other`` (null keys match nothing).
 
-    The other side is reduced to its distinct keys first, which shrinks the shuffle
-    when it repeats keys. Keys holding at least ``hot_share`` of ``df`` (a placeholder
-    id) are checked against a broadcast of their few matches instead of the shuffle;
-    ``hot_share=None`` skips that.
+    Both sides are shuffled as they are, so adaptive execution can split a placeholder
+    id; it could not against keys already made distinct.
     """
-    return _membership(df, other, on, "left_anti", hot_share)
-
-
-def matched(df: DataFrame, other: DataFrame, on, hot_share: float | None = 0.001) -> DataFrame:
-    """Rows of ``df`` whose key matches some row of ``other`` (see ``orphans``)."""
-    return _membership(df, other, on, "left_semi", hot_share)
+    keys = _keys(on)
+    return df.join(drop_null_keys(other.select(*keys), keys), keys, "left_anti")
 
 
 def key_counts(df: DataFrame, on, name: str = "n_rows") -> DataFrame:
@@ -140,119 +181,3 @@ def complete_matches(tables: Sequence[DataFrame], on) -> DataFrame:
         F.coalesce(F.sum(product), F.lit(0)).cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_customers"),
     )
-
-
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.001, sample_fraction: float | None = None,
-             seed: int = 17, min_rows: int = 100_000) -> DataFrame:
-    """Keys holding at least ``min_share`` of ``df``'s rows and at least ``min_rows`` rows
-    (null keys excluded).
-
-    At most ``1 / min_share`` keys can qualify, so the result is small by construction
-    and safe to broadcast; ``min_rows`` leaves keys alone that one task handles easily.
-    Counts are combined map-side; the total is a scalar subquery. With
-    ``sample_fraction`` both thresholds are applied to a sample of the rows: cheaper on
-    a very large table, and results built with the keys stay whole either way (a key
-    missed by the sample only takes the ordinary path).
-    """
-    rows = df.select(key)
-    fraction = 1.0 if sample_fraction is None else sample_fraction
-    if sample_fraction is not None:
-        rows = rows.sample(fraction=sample_fraction, seed=seed)
-    total = rows.agg(F.count(F.lit(1))).scalar()
-    counts = drop_null_keys(rows, key).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    threshold = F.greatest(total * F.lit(min_share), F.lit(min_rows * fraction))
-    return counts.filter(F.col("_n") >= threshold).select(key)
-
-
-def hot_key_values(df: DataFrame, key: str, min_share: float = 0.001, sample_fraction: float | None = None,
-                   min_rows: int = 100_000) -> list:
-    """The hot keys of ``hot_keys`` as a Python list, for plans that only change shape
-    when a hot key exists. At most ``1 / min_share`` values can come back."""
-    bound = int(1 / min_share)
-    values = [r[0] for r in hot_keys(df, key, min_share, sample_fraction, min_rows=min_rows)
-              .limit(bound + 1).collect()]
-    if len(values) > bound:
-        raise RuntimeError(f"more than {bound} keys hold {min_share} of the rows")
-    return values
-
-
-def _key_frame(big: DataFrame, key: str, hot) -> DataFrame:
-    """Hot keys as a one-column DataFrame (from a list of values or a DataFrame)."""
-    if isinstance(hot, (list, tuple)):
-        return big.sparkSession.createDataFrame([(v,) for v in hot], big.select(key).schema)
-    return hot.select(key)
-
-
-def hot_key_join(big: DataFrame, lookup: DataFrame, key: str, hot, how: str = "left") -> DataFrame:
-    """``big JOIN lookup USING (key)`` (``left``, ``inner``, ``left_semi`` or ``left_anti``)
-    with the hot keys of ``big`` kept off the shuffle.
-
-    ``hot`` lists the keys that hold a large share of ``big`` (see ``hot_keys``), and
-    ``lookup`` must have a bounded number of rows per key (typically one). Rows of
-    ``big`` with a hot key join a broadcast of just the lookup rows of those keys, so a
-    key holding a third of the data is spread over every task; all other rows take
-    the usual shuffled join. Adaptive execution cannot split such keys itself when the
-    lookup is an aggregate already partitioned by the key. ``hot`` is a DataFrame of
-    keys or a list (see ``hot_key_values``); an empty list gives the plain join.
-    """
-    if isinstance(hot, (list, tuple)) and not hot:
-        return big.join(lookup, key, how)
-    hot = F.broadcast(_key_frame(big, key, hot).distinct())
-    hot_lookup = F.broadcast(lookup.join(hot, key, "left_semi"))
-    hot_rows = big.join(hot, key, "left_semi").join(hot_lookup, key, how)
-    cold_rows = big.join(hot, key, "left_anti").join(lookup, key, how)
-    return cold_rows.unionByName(hot_rows)
-
-
-def hot_key_left_join(big: DataFrame, lookup: DataFrame, key: str, hot) -> DataFrame:
-    """``hot_key_join`` as a left join."""
-    return hot_key_join(big, lookup, key, hot, "left")
-
-
-def salted_enrich(base: DataFrame, others: Sequence[DataFrame], key: str, hot, salts: int = 32) -> DataFrame:
-    """``enrich(base, others, key)`` for a base without null keys, with hot keys salted.
-
-    Chained left joins on one key reuse one partitioning, so adaptive execution cannot
-    split a hot key in the later joins, and a key repeated on several sides multiplies
-    into one task. Here base rows with a hot key get a salt from a hash of the whole
-    row (deterministic, so a retried task rebuilds the same rows), the other sides'
-    rows of those keys are copied once per salt, and the hot part joins on (key, salt):
-    each hot key's product is built by ``salts`` tasks. Other keys join as usual.
-    ``hot`` is a DataFrame of keys or a list; an empty list gives the plain joins.
-    """
-    if isinstance(hot, (list, tuple)) and not hot:
-        return enrich(base, others, key, base_keys_complete=True)
-    hot = F.broadcast(_key_frame(base, key, hot).distinct())
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in base.columns]), F.lit(salts)).cast("int")
-    hot_out = base.join(hot, key, "left_semi").withColumn("_salt", salt)
-    cold_out = base.join(hot, key, "left_anti")
-    copies = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt")
-    for other in others:
-        other = drop_null_keys(other, key)
-        hot_out = hot_out.join(other.join(hot, key, "left_semi").select("*", copies), [key, "_salt"], "left")
-        cold_out = cold_out.join(other.join(hot, key, "left_anti"), key, "left")
-    return cold_out.unionByName(hot_out.drop("_salt"))
-
-
-def salted_detail_join(header: DataFrame, detail: DataFrame, key: str, hot, salts: int = 32) -> DataFrame:
-    """``header LEFT JOIN detail USING (key)`` where some keys are hot on the detail side.
-
-    Detail rows of a hot key get a salt from a hash of the whole row (deterministic for
-    retried tasks) and the header rows of that key are copied once per salt, so one key
-    with a huge share of the details is joined by ``salts`` tasks. The salted part is an
-    inner join; header rows of hot keys without any detail are added with empty detail
-    columns, and the other keys take the usual left join. ``header`` must have no null
-    keys. ``hot`` is a DataFrame of keys or a list.
-    """
-    hot = F.broadcast(_key_frame(header, key, hot).distinct())
-    detail = drop_null_keys(detail, key)
-    cold = header.join(hot, key, "left_anti").join(detail.join(hot, key, "left_anti"), key, "left")
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in detail.columns]), F.lit(salts)).cast("int")
-    hot_detail = detail.join(hot, key, "left_semi")
-    hot_header = header.join(hot, key, "left_semi")
-    copies = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt")
-    matched = hot_header.select("*", copies).join(hot_detail.withColumn("_salt", salt), [key, "_salt"], "inner")
-    # hot keys listed without any detail row keep their header rows, with empty details
-    with_details = F.broadcast(hot_detail.select(key).distinct())
-    unmatched = with_null_columns(hot_header.join(with_details, key, "left_anti"), detail, [key])
-    return cold.unionByName(matched.drop("_salt")).unionByName(unmatched)

@@ -24,7 +24,7 @@ from retail_layers.functions.columns import (
 )
 from retail_layers.operators.cleaning import drop_null_keys
 from retail_layers.operators.dedup import pick_per_key
-from retail_layers.operators.joins import cluster_on, hot_key_left_join, hot_key_values, left_join
+from retail_layers.operators.joins import cluster_on, enrich, key_splits, left_join
 from retail_layers.plans import customers as cust
 from retail_layers.plans import history
 from retail_layers.plans import sales as sal
@@ -293,19 +293,16 @@ def sales_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_if(F.col("customer_id") != NOT_INFORMED).alias("n_customers"))
 
 
-def sales_with_customer_profile(spark: SparkSession, source_dir: str, hot_share: float = 0.001) -> DataFrame:
+def sales_with_customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold sale lines with the buyer's current sex, age and marital status.
 
-    The customer side has one row per id. Customer ids on at least ``hot_share`` of
-    the receipts (the N/I label, a shared loyalty card) are found from the receipt
-    headers, at most ``1 / hot_share`` of them, and their gold lines meet a broadcast
-    of just their profiles; every other line takes the shuffled join.
+    The customer side has one row per id. Which ids are busy (the N/I label, a shared
+    loyalty card) is told by the receipt headers, before they meet their lines.
     """
     sales, items, links, orders = sal.processed_sales(spark, source_dir)
     gold = sal.sales_gold(sales, orders, items, links)
     profile = customer_latest(spark, source_dir).select("customer_id", "sex", "age", "marital_status")
-    hot = hot_key_values(sales, "customer_id", hot_share)
-    return hot_key_left_join(gold, profile, "customer_id", hot).select(
+    return enrich(gold, [profile], "customer_id", key_splits([sales], "customer_id")).select(
         *sal.GOLD_COLUMNS, "sex", "age", "marital_status")
 
 
@@ -369,20 +366,17 @@ def heavy_hitter_items(spark: SparkSession, source_dir: str, min_share: float =
             .filter(F.col("share_est") >= min_share))
 
 
-def price_outlier_lines(spark: SparkSession, source_dir: str, factor: int = 3,
-                        hot_share: float = 0.001) -> DataFrame:
+def price_outlier_lines(spark: SparkSession, source_dir: str, factor: int = 3) -> DataFrame:
     """Lines priced above three times or below a third of their item's median.
 
     Medians are exact (per item, from value counts) and compared as decimals, so a price
-    of exactly three times the median is no outlier. Items on at least ``hot_share`` of
-    the lines (the carrier bag) meet a broadcast of their medians instead of the
-    shuffled join, so the most common item is spread over every task.
+    of exactly three times the median is no outlier. The most common item (the carrier
+    bag) is split over many tasks when lines meet their medians.
     """
     lines = read_source(spark, source_dir, RECEIPT_LINES).filter(
         F.col("n_id_it").isNotNull() & F.col("n_vlr_vd").isNotNull())
     medians = lines.groupBy("n_id_it").agg(F.median(F.col("n_vlr_vd").cast("double")).alias("item_median"))
-    with_median = hot_key_left_join(lines, medians.filter(F.col("item_median") > 0), "n_id_it",
-                                    hot_key_values(lines, "n_id_it", hot_share))
+    with_median = enrich(lines, [medians.filter(F.col("item_median") > 0)], "n_id_it", key_splits([lines], "n_id_it"))
     median, price = F.col("item_median").cast("decimal(20,3)"), F.col("n_vlr_vd")
     return (with_median.filter(F.col("item_median").isNotNull())
             .filter((price > median * factor) | (price * factor < median))

@@ -1,10 +1,9 @@
 """Market-basket analysis: frequent item sets and item-pair affinity.
 
-A basket is a receipt number's distinct items. Frequent sets are mined with Spark ML's
-FP-Growth (parallel FP-growth): items are counted, transactions are split into
-conditional transactions per frequent item and mined in parallel, so co-occurring
-pairs are never enumerated basket by basket. Item counts per basket are bounded by
-the basket, and the support threshold bounds the number of frequent items.
+A basket is a receipt number's distinct items. Pairs are counted directly, as a receipt
+bounds the pairs it makes. Sets of every size are mined with Spark ML's FP-Growth
+(parallel FP-growth): transactions are split into conditional transactions per frequent
+item and mined in parallel, and the support threshold bounds the number of these items.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_layers.session import fresh_dir
-from retail_layers.sources.tables import RECEIPT_LINES, read_source
+from retail_layers.sources.tables import RECEIPT_LINES, read_source, store_once
 
 
 def baskets(lines: DataFrame) -> DataFrame:
@@ -61,15 +60,20 @@ def frequent_itemsets(spark: SparkSession, source_dir: str, min_share: float = 0
 def item_pair_affinity(spark: SparkSession, source_dir: str, min_share: float = 0.001) -> DataFrame:
     """Item pairs bought together in at least 0.1% of baskets, with lift.
 
-    Support, confidence (of the second item given the first) and lift per pair.
+    Support, confidence (of the second item given the first) and lift per pair. Only
+    pairs of two frequent items are counted; no larger sets are mined. A basket's pairs
+    are bounded by the items on one receipt.
     """
-    sets, n = frequent_sets(baskets(read_source(spark, source_dir, RECEIPT_LINES)), min_share,
-                            fresh_dir(spark, "item_pairs"))
-    singles = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("item"), "n_receipts")
-    pairs = sets.filter(F.size("items") == 2).select(
-        F.col("items")[0].alias("item_a"), F.col("items")[1].alias("item_b"), "n_receipts")
-    a = singles.select(F.col("item").alias("item_a"), F.col("n_receipts").alias("_n_a"))
-    b = singles.select(F.col("item").alias("item_b"), F.col("n_receipts").alias("_n_b"))
+    bought = store_once(baskets(read_source(spark, source_dir, RECEIPT_LINES)), "baskets")
+    n = bought.count()
+    counts = bought.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("_n"))
+    frequent = store_once(counts.filter(F.col("_n") >= min_share * n), "frequent-items")
+    a, b = (frequent.select(F.col("item").alias(f"item_{x}"), F.col("_n").alias(f"_n_{x}")) for x in "ab")
+    pairs = (bought.select(F.explode("items").alias("item_a"), "items").join(a.select("item_a"), "item_a", "left_semi")
+             .select("item_a", F.explode(F.filter("items", lambda x: x > F.col("item_a"))).alias("item_b"))
+             .join(b.select("item_b"), "item_b", "left_semi")
+             .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n_receipts"))
+             .filter(F.col("n_receipts") >= min_share * n))
     support = F.col("n_receipts") / F.lit(n)
     return (pairs.join(a, "item_a").join(b, "item_b").select(
         "item_a", "item_b", "n_receipts", support.alias("support"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retail_layers.functions.columns import NOT_INFORMED, age_in_years
 from retail_layers.operators.cleaning import conform, drop_null_keys, fill_defaults, fill_nulls_by_type
-from retail_layers.operators.joins import hot_key_values, salted_enrich
+from retail_layers.operators.joins import enrich
 from retail_layers.sources.tables import (
     CONTACT_CONSENTS, SHOPPER_ADDRESSES, SHOPPERS, read_source,
 )
@@ -60,18 +60,13 @@ def clean_addresses(raw: DataFrame) -> DataFrame:
     return conform(raw, ADDRESS_COLUMNS)
 
 
-def customer_gold_typed(customers: DataFrame, consents: DataFrame, addresses: DataFrame,
-                        hot_share: float = 0.001, salts: int = 32) -> DataFrame:
+def customer_gold_typed(customers: DataFrame, consents: DataFrame, addresses: DataFrame) -> DataFrame:
     """The gold join before the final fill, with source types kept.
 
-    ``customers`` is the cleaned table, so its ids are never null and go straight into
-    the joins; null ids on the other sides are filtered before the shuffle. Ids holding
-    at least ``hot_share`` of the customer rows (placeholders such as 'unknown', which
-    also repeat in the other exports and multiply) are salted over ``salts`` tasks.
+    Placeholder ids such as 'unknown' repeat in every export and multiply; ``enrich``
+    splits them over many tasks.
     """
-    hot = hot_key_values(customers, "customer_id", hot_share)
-    joined = salted_enrich(customers, [consents, addresses], "customer_id", hot, salts)
-    return joined.select(*GOLD_COLUMNS)
+    return enrich(customers, [consents, addresses], "customer_id").select(*GOLD_COLUMNS)
 
 
 def customer_gold(customers: DataFrame, consents: DataFrame, addresses: DataFrame) -> DataFrame:

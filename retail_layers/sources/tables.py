@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from retail_layers.session import fresh_dir
 
 log = logging.getLogger(__name__)
 
@@ -145,6 +146,13 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", files: int |
     log.info("wrote %s", path)
 
 
+def store_once(rows: DataFrame, name: str) -> DataFrame:
+    """Rows written once below the checkpoint folder; every later pass reads these."""
+    path = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def store_bucketed(spark: SparkSession, df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
     """Store ``df`` at ``path`` as a table bucketed and sorted by ``key``, and return it.
 

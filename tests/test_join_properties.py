@@ -6,7 +6,7 @@ from collections import Counter
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from retail_layers.operators.joins import left_join, salted_detail_join, salted_enrich
+from retail_layers.operators.joins import complete_matches, enrich, key_splits, left_join, orphans
 
 KEYS = st.one_of(st.none(), st.sampled_from(["a", "b", "c", "hot"]))
 ROWS = st.lists(st.tuples(KEYS, st.integers(0, 3)), max_size=25)
@@ -33,47 +33,39 @@ def test_left_join_matches_python(spark, left, right):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(left=ROWS, right=ROWS, hot=st.lists(st.sampled_from(["a", "hot"]), max_size=2))
-def test_salted_detail_join_matches_python(spark, left, right, hot):
-    header = [(k, x) for k, x in left if k is not None]
-    got = Counter(tuple(r) for r in salted_detail_join(_df(spark, header, "x"), _df(spark, right, "y"), "k",
-                                                      sorted(set(hot)) or ["none"], salts=3)
+@given(left=ROWS, right=ROWS)
+def test_enrich_with_one_table_matches_python(spark, left, right):
+    got = Counter(tuple(r) for r in enrich(_df(spark, left, "x"), [_df(spark, right, "y")], "k")
                   .select("k", "x", "y").collect())
-    assert got == python_left_join(header, right)
+    assert got == python_left_join(left, right)
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(left=ROWS, first=ROWS, second=ROWS)
-def test_salted_enrich_matches_python(spark, left, first, second):
-    base = [(k, x) for k, x in left if k is not None]
-    hot = spark.createDataFrame([("hot",), ("a",)], "k string")
-    got = Counter(tuple(r) for r in salted_enrich(_df(spark, base, "x"), [_df(spark, first, "y"), _df(spark, second, "z")],
-                                                  "k", hot, salts=3).select("k", "x", "y", "z").collect())
+def test_enrich_with_two_tables_matches_python(spark, left, first, second):
+    got = Counter(tuple(r) for r in enrich(_df(spark, left, "x"), [_df(spark, first, "y"), _df(spark, second, "z")],
+                                           "k").select("k", "x", "y", "z").collect())
     want = Counter()
-    for (k, x, y), n in python_left_join(base, first).items():
+    for (k, x, y), n in python_left_join(left, first).items():
         for (_, _, z), m in python_left_join([(k, (x, y))], second).items():
             want[(k, x, y, z)] += n * m
     assert got == want
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(left=ROWS, right=ROWS, how=st.sampled_from(["left", "left_semi", "left_anti"]))
-def test_hot_key_join_matches_plain_join(spark, left, right, how):
-    from retail_layers.operators.joins import hot_key_join
-    lookup = _df(spark, sorted({(k, y) for k, y in right if k is not None}), "y")
-    if how != "left":
-        lookup = lookup.select("k").distinct()
+@given(left=ROWS, right=ROWS)
+def test_lookup_and_orphans_match_plain_joins(spark, left, right):
+    lookup = _df(spark, sorted({k: (k, y) for k, y in right if k is not None}.values()), "y")
     big = _df(spark, left, "x")
-    hot = spark.createDataFrame([("hot",), ("b",)], "k string")
-    got = Counter(tuple(r) for r in hot_key_join(big, lookup, "k", hot, how).collect())
-    want = Counter(tuple(r) for r in big.join(lookup, "k", how).collect())
-    assert got == want
+    got = Counter(tuple(r) for r in enrich(big, [lookup], "k", key_splits([big], "k")).collect())
+    assert got == Counter(tuple(r) for r in big.join(lookup, "k", "left").collect())
+    got = Counter(tuple(r) for r in orphans(big, _df(spark, right, "y"), "k").collect())
+    assert got == Counter(tuple(r) for r in big.join(lookup, "k", "left_anti").collect())
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(a=ROWS, b=ROWS, c=ROWS)
 def test_complete_matches_counts_the_inner_join(spark, a, b, c):
-    from retail_layers.operators.joins import complete_matches
     row = complete_matches([_df(spark, a, "x"), _df(spark, b, "y"), _df(spark, c, "z")], "k").first()
     count = Counter(k for k, _ in a), Counter(k for k, _ in b), Counter(k for k, _ in c)
     keys = {k for k in count[0] if k is not None and k in count[1] and k in count[2]}

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 import pytest
 
 from retail_layers.jobs import JOBS
+from retail_layers.plans import customers as cust
 from retail_layers.plans import sales as sal
 
 # Jobs that run Python by design (Spark ML fitting) or store tables before returning.
@@ -48,3 +49,10 @@ def test_sales_gold_shares_the_receipt_shuffle_and_prunes_scans(spark, data_root
     receipts_scan = [line for line in plan.splitlines() if "receipts.parquet" in line]
     assert receipts_scan and all("ts_ingest" not in line for line in receipts_scan)
     assert "PushedFilters: [IsNotNull(n_id_fil), IsNotNull(n_id_vd_fil)]" in plan
+
+
+def test_customer_gold_joins_each_table_once_on_key_and_cell(spark, data_root):
+    with _conf(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = _plan(cust.run_customer_gold(spark, f"{data_root}/sf0.001"))
+    assert len(re.findall(r"SortMergeJoin \[customer_id#\d+, _cell#\d+\]", plan)) == 2
+    assert len(re.findall(r"Exchange hashpartitioning\(customer_id#\d+, _cell#\d+", plan)) == 3

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retail_layers.operators.cleaning import fill_defaults, fill_nulls_by_type
-from retail_layers.operators.joins import complete_matches, hot_key_left_join, hot_keys, left_join, orphans
+from retail_layers.operators.joins import complete_matches, enrich, key_splits, left_join, orphans
 from retail_layers.operators.profiling import (
     character_probe, distinct_count, duplicate_check, id_audit, null_profile, pattern_violations,
 )
@@ -178,51 +178,41 @@ def test_sales_gold_plan_has_no_python_and_pushes_null_filters(spark, data_root)
     assert "PushedFilters: [IsNotNull(n_id_fil), IsNotNull(n_id_vd_fil)]" in plan or "IsNotNull(n_id_fil)" in plan
 
 
-def test_hot_key_left_join_equals_plain_left_join(spark):
+def test_enrich_from_a_lookup_equals_plain_left_join(spark):
     # made-up rows: one key holds most of the big side, some keys have no lookup row
     big = spark.range(0, 3000).select(
         F.when(F.col("id") % 3 != 0, F.lit("hot")).when(F.col("id") % 7 == 0, F.lit(None))
         .otherwise((F.col("id") % 50).cast("string")).alias("k"), "id")
     lookup = spark.createDataFrame([("hot", 1), ("3", 2), ("9", 3), ("missing", 4)], "k string, v int")
-    hot = hot_keys(big, "k", 0.01, min_rows=1)
-    assert {r.k for r in hot.collect()} == {"hot"}
-    got = sorted(hot_key_left_join(big, lookup, "k", hot).collect(), key=lambda r: r.id)
+    splits = key_splits([big], "k", parts=50)
+    assert {r.k for r in splits.collect()} == {"hot"}
+    got = sorted(enrich(big, [lookup], "k", splits).collect(), key=lambda r: r.id)
     want = sorted(big.join(lookup, "k", "left").collect(), key=lambda r: r.id)
     assert [(r.id, r.k, r.v) for r in got] == [(r.id, r.k, r.v) for r in want]
 
 
-def test_salted_enrich_equals_plain_left_joins(spark):
-    from retail_layers.operators.joins import enrich, salted_enrich
-    # made-up rows: 'unknown' repeats on every side and multiplies, 'z' has no matches
-    base = spark.createDataFrame([("unknown", i) for i in range(40)] + [("a", 1), ("b", 2), ("z", 3), ("a", 1)],
+def test_enrich_splits_keys_that_multiply(spark):
+    # made-up rows: 'unknown' repeats on every side and multiplies, 'z' has no matches, and
+    # the lone customer 'c' has most of the addresses
+    base = spark.createDataFrame([("unknown", i) for i in range(40)] + [("a", 1), ("b", 2), ("z", 3), ("a", 1), ("c", 4)],
                                  "k string, x int")
     consents = spark.createDataFrame([("unknown", i) for i in range(7)] + [("a", 10), (None, 11)], "k string, y int")
-    addresses = spark.createDataFrame([("unknown", "s")] * 3 + [("b", "t"), ("a", None)], "k string, z string")
-    hot = hot_keys(base, "k", 0.5, min_rows=1)
-    got = sorted(salted_enrich(base, [consents, addresses], "k", hot, salts=4).collect())
-    want = sorted(enrich(base, [consents, addresses], "k").collect())
-    assert len(want) == 40 * 7 * 3 + 2 + 1 + 1
+    addresses = spark.createDataFrame([("unknown", "s")] * 3 + [("b", "t"), ("a", None)] + [("c", "u")] * 200,
+                                      "k string, z string")
+    splits = {r.k: (r._side, r._splits) for r in key_splits([base, consents, addresses], "k", parts=20).collect()}
+    assert splits == {"unknown": (0, 17), "c": (2, 4)}
+    got = sorted(enrich(base, [consents, addresses], "k").collect(), key=str)
+    want = sorted(base.join(consents, "k", "left").join(addresses, "k", "left").collect(), key=str)
+    assert len(want) == 40 * 7 * 3 + 2 + 1 + 1 + 200
     assert got == want
 
 
-def test_salted_detail_join_equals_plain_left_join(spark):
-    from retail_layers.operators.joins import salted_detail_join
+def test_enrich_equals_plain_left_join_with_busy_details(spark):
     # made-up rows: receipt 7 carries most detail lines, 9 has none, 5 has a header only
     header = spark.createDataFrame([(7, "h1"), (7, "h2"), (5, "h3"), (8, "h4")], "receipt_id bigint, h string")
     detail = spark.createDataFrame([(7, i) for i in range(60)] + [(8, 1), (8, 1), (9, 2), (None, 3)],
                                    "receipt_id bigint, item bigint")
-    got = sorted(salted_detail_join(header, detail, "receipt_id", [7], salts=4).collect(), key=str)
+    got = sorted(enrich(header, [detail], "receipt_id").collect(), key=str)
     want = sorted(header.join(detail, "receipt_id", "left").collect(), key=str)
     assert len(want) == 120 + 1 + 2
     assert got == want
-
-
-def test_sales_gold_with_hot_receipt_numbers_is_unchanged(spark, data_root):
-    source = f"{data_root}/odd"
-    sales, items, links, orders = sal.processed_sales(spark, source)
-    channels = sal.link_channels(links, orders)
-    busiest = [r.receipt_id for r in items.groupBy("receipt_id").count().dropna()
-               .orderBy(F.desc("count"), "receipt_id").limit(3).collect()]
-    plain = sal.gold_from_channels(sales, channels, items).collect()
-    salted = sal.gold_from_channels(sales, channels, items, hot_receipts=busiest).collect()
-    assert sorted(plain, key=str) == sorted(salted, key=str)
