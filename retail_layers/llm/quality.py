@@ -19,24 +19,23 @@ from retail_layers.llm.common import labelled_sample, map_batches, read_table
 from retail_layers.llm.words import char_tables, split_words, text_groups
 
 PASSAGE_WORDS = 64
-MOST_PASSAGES = 256
+FITTED_PASSAGES = 256
 HIDDEN = 16
 
 
 def passage_statistics(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Statistics of every passage, and the passages before each text (one more entry).
 
-    Passages cover the whole text: they hold 64 words, more where a text would have over
-    256 passages. A text without words is one passage.
+    Passages cover the whole text: each holds 64 words, the last one the rest. A text without
+    words is one passage.
     """
     letter, word, lower = char_tables()
     words = split_words(texts)
     counts = np.diff(words.bounds)
-    size = np.maximum(PASSAGE_WORDS, -(-counts // MOST_PASSAGES))
-    passages = np.maximum(1, -(-counts // size))
+    passages = np.maximum(1, -(-counts // PASSAGE_WORDS))
     bounds = np.concatenate([[0], np.cumsum(passages)])
     text = np.repeat(np.arange(len(texts)), passages)
-    begin_word = words.bounds[text] + (np.arange(bounds[-1]) - bounds[text]) * size[text]
+    begin_word = words.bounds[text] + (np.arange(bounds[-1]) - bounds[text]) * PASSAGE_WORDS
     starts = np.append(words.start, len(words.raw))
     begin = np.where(np.arange(bounds[-1]) == bounds[text], words.text_start[text], starts[begin_word])
 
@@ -130,6 +129,16 @@ def fit_quality(bags: list[np.ndarray], labels: np.ndarray, steps: int = 1500, b
     return model
 
 
+def fitting_bag(passages: np.ndarray) -> np.ndarray:
+    """The passages of one document to fit on: all, or a random 256 of a longer one.
+
+    Fitted documents meet on the driver, so each has a bounded size there. Scoring reads all.
+    """
+    if len(passages) <= FITTED_PASSAGES:
+        return passages
+    return passages[np.sort(np.random.default_rng(7).choice(len(passages), FITTED_PASSAGES, replace=False))]
+
+
 def learn_quality(labelled: DataFrame) -> QualityModel | None:
     """Fit on rows of (text, quality); None without any. The rows' statistics go to the driver."""
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,7 +146,7 @@ def learn_quality(labelled: DataFrame) -> QualityModel | None:
             texts = batch["text"].tolist()
             for group in text_groups(texts):
                 x, bounds = passage_statistics([texts[i] for i in group])
-                bags = [x[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+                bags = [fitting_bag(x[a:b]).tobytes() for a, b in zip(bounds, bounds[1:])]
                 yield pd.DataFrame({"quality": batch["quality"].iloc[group].to_numpy(), "bag": bags})
 
     rows = map_batches(labelled.select("text", F.col("quality").cast("double")), encode,

@@ -5,7 +5,8 @@ import random
 import numpy as np
 
 from retail_layers.llm.language_id import best_path, label_spans, learn_languages
-from retail_layers.llm.quality import fit_quality, gradients, learn_quality, passage_statistics, score_quality
+from retail_layers.llm.quality import (fit_quality, fitting_bag, gradients, learn_quality, passage_statistics,
+                                       score_quality)
 from retail_layers.llm.toxicity import learn_chain, score_toxicity
 
 ENGLISH = "the house and the garden were quiet in the morning when nobody had come to work yet".split()
@@ -78,6 +79,17 @@ def test_one_bad_passage_decides(spark, docs_of):
     assert passage_statistics(["", "?"])[0].shape == passage_statistics(["a b", "c"])[0].shape
 
 
+def test_passages_are_as_long_in_long_texts():
+    pick = random.Random(6)
+    parts = [sentence(pick, ENGLISH, 64) + " " for _ in range(1000)]
+    parts[700] = "$$$ win%%% " * 64  # made up for this test
+    found, bounds = passage_statistics(["".join(parts)])
+    alone, _ = passage_statistics(parts)
+    assert bounds.tolist() == [0, 1000]
+    assert np.allclose(found[1:-1, :-1], alone[1:-1, :-1], atol=0.02)  # the last one is the text's length
+    assert len(fitting_bag(found)) == 256 and len(fitting_bag(found[:9])) == 9
+
+
 def test_chain_uses_earlier_categories(spark, docs_of):
     pick = random.Random(5)
     rows = []
