@@ -2,7 +2,8 @@
 
 A common word (an anchor) and the next content words after it form a signature. Running text
 is full of anchors while menus, tables and headers have few, so the set of signatures stands
-for what a page says. Sets are compared by Jaccard similarity; lengths rule out most pairs
+for what a page says. Where a stretch has no common word, as in lists and other languages, the
+word with the least hash is its anchor, so every text is covered from end to end. Sets are compared by Jaccard similarity; lengths rule out most pairs
 before any signature is read.
 """
 
@@ -21,6 +22,7 @@ from retail_layers.llm.common import map_batches, read_table
 from retail_layers.llm.words import chain, split_words, text_groups
 
 CHAIN = 2
+STRETCH = 6
 #: Common words of English, German, French and Spanish.
 ANCHORS = """a an and are as at be by for from he in is it of on or that the this to was were with you
 das dem den der des die ein eine für im in ist mit nicht sich sie und von zu
@@ -28,6 +30,22 @@ au aux dans de des du elle en est et il la le les ou par pas pour que qui sur un
 al como con del el en es la las los no para por que se su un una y""".split()
 
 
+def anchor_places(rank: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Which words have the least rank in some stretch of six words of their text.
+
+    Stretches are shorter at the end of a text.
+    """
+    least = rank.copy()
+    for i in range(1, min(STRETCH, len(rank))):
+        same = text[i:] == text[:-i]
+        least[:-i][same] = np.minimum(least[:-i], rank[i:])[same]
+    most = least.copy()
+    for i in range(1, min(STRETCH, len(rank))):
+        same = text[i:] == text[:-i]
+        most[i:][same] = np.maximum(most[i:], least[:-i])[same]
+    return rank == most
+
+
 def spot_signatures(texts: list[str]) -> list[np.ndarray]:
     """The sorted distinct signatures (32 bits each) of every text.
 
@@ -43,10 +61,13 @@ def spot_signatures(texts: list[str]) -> list[np.ndarray]:
         at = np.flatnonzero(content)
         before = np.concatenate([[0], np.cumsum(content)])  # content words up to each word
         begin = np.flatnonzero(np.diff(words.bounds))
-        spot = np.concatenate([np.flatnonzero(~content), words.bounds[begin]])
-        anchor = np.concatenate([value[~content], np.zeros(len(begin), np.uint64)])
-        text = words.text[spot]
-        first = before[spot]
+        followed = before[1:] + CHAIN <= before[words.bounds[words.text + 1]]
+        last = np.uint64(2**64 - 1)
+        rank = np.where(followed, np.where(content, np.clip(value, 1, last - np.uint64(1)), np.uint64(0)), last)
+        inner = np.flatnonzero(followed & anchor_places(rank, words.text))
+        anchor = np.concatenate([value[inner], np.zeros(len(begin), np.uint64)])
+        first = np.concatenate([before[inner + 1], before[words.bounds[begin]]])
+        text = np.concatenate([words.text[inner], begin])
         whole = first + CHAIN <= before[words.bounds[text + 1]]
         anchor, first, text = anchor[whole], first[whole], text[whole]
         found = chain(anchor, *(value[at[first + i]] for i in range(CHAIN))) >> np.uint64(32)

@@ -13,6 +13,14 @@ def test_signatures_follow_anchors():
     assert likeness(found[0], found[2], least=0.9) == 0 < likeness(found[0], found[2])
 
 
+def test_texts_without_common_words_are_covered():
+    words = [f"w{i}" for i in range(60)]
+    changed = [" ".join([*words[:i], *(f"x{j}" for j in range(6)), *words[i + 6:]]) for i in range(0, 55, 6)]
+    own, *others = spot_signatures([" ".join(words), *changed])
+    assert len(own) > 10
+    assert all(0.4 < likeness(own, x) < 1 for x in others)
+
+
 def test_every_document_meets_the_next_one(spark, docs_of):
     texts = [f"the word{i} other{i} of thing{i} and more{i} words{i} " * (i % 7) + "é🙂"[:i % 3] for i in range(300)]
     texts[5] = None
