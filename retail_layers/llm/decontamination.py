@@ -3,7 +3,8 @@
 Numbers, names and units become typed placeholders. Windows of the resulting templates are
 joined between documents and benchmark; a benchmark text is taken as present when enough of
 its windows are found and its slots are filled consistently: what was one value in the
-benchmark is one value in the document.
+benchmark is one value in the document. Windows where a value contradicts itself are left out.
+Texts too short or too full of values for templates are looked for word for word.
 """
 
 from __future__ import annotations
@@ -28,11 +29,15 @@ litres gallon gallons s sec second seconds min minute minutes h hr hour hours da
 years cent cents dollar dollars euro euros usd eur percent degree degrees""".split()
 
 
-def template_windows(texts: list[str]) -> pd.DataFrame:
+def text_windows(texts: list[str], bits: np.ndarray | None = None, exact: list[int] | None = None) -> pd.DataFrame:
     """Every window of five template words: its text, place, hash and slot values.
 
     Digits are a number (1,000 and 2.5 are one), a capitalised word within a sentence is a
-    name. Windows with fewer than three plain words say too little and are left out.
+    name. Windows with fewer than three plain words say too little and are left out. A text
+    left without any has windows of its very words: five, or all if it has fewer. ``exact`` asks
+    instead for such windows of these lengths from every text. That length is in ``exact``, 0
+    for templates; ``windows`` counts the text's. With ``bits``, only windows that the bit table
+    may hold are returned.
     """
     _, word, lower = char_tables()
     words = split_words(texts)
@@ -57,34 +62,55 @@ def template_windows(texts: list[str]) -> pd.DataFrame:
     else:
         text = words.text
     template = np.where(kind > 0, kind.astype(np.uint64), value)
-    n = len(value) - WINDOW + 1
-    if n <= 0:
-        return pd.DataFrame({"text": [], "place": [], "window": [], "slots": []})
-    plain = np.concatenate([[0], np.cumsum(kind == 0)])
-    at = np.flatnonzero((text[:n] == text[WINDOW - 1:]) & (plain[WINDOW:] - plain[:n] >= LEAST_PLAIN))
-    window = chain(*(template[at + i] for i in range(WINDOW)))
     slots = np.where(kind > 0, value, 0).astype(np.uint64).view(np.int64)
-    begin = np.searchsorted(text, np.arange(len(texts)))
-    return pd.DataFrame({"text": text[at], "place": at - begin[text[at]], "window": window.view(np.int64),
-                         "slots": list(np.column_stack([slots[at + i] for i in range(WINDOW)]))})
-
+    begin = np.searchsorted(text, np.arange(len(texts) + 1))
+    plain = np.concatenate([[0], np.cumsum(kind == 0)])
 
-def read_windows(texts: DataFrame, bits: np.ndarray | None = None) -> DataFrame:
-    """Windows of every (key, text); with ``bits``, only those the bit table may hold."""
+    def windows(length: int) -> np.ndarray:
+        n = max(0, len(value) - length + 1)
+        return np.flatnonzero(text[:n] == text[length - 1:])
+
+    at = windows(WINDOW)
+    at = at[plain[at + WINDOW] - plain[at] >= LEAST_PLAIN]
+    found = [(0, at, chain(*(template[at + i] for i in range(WINDOW))))]
+    bare = np.minimum(np.diff(begin), WINDOW)  # by text, the length of its exact windows
+    bare[text[at]] = 0
+    for length in range(1, WINDOW + 1) if exact is None else exact:
+        at = windows(length)
+        if exact is None:
+            at = at[bare[text[at]] == length]
+        found.append((length, at, chain(np.full(len(at), length, np.uint64), *(value[at + i] for i in range(length)))))
+    out = []
+    for length, at, window in found:
+        count = np.bincount(text[at], minlength=len(texts))
+        if bits is not None:
+            spot = (window & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+            held = (bits[spot >> 3] >> (spot & 7) & 1).astype(bool)
+            at, window = at[held], window[held]
+        if len(at):
+            values = np.zeros((len(at), 0 if length else WINDOW), np.int64)
+            for i in range(values.shape[1]):
+                values[:, i] = slots[at + i]
+            out.append(pd.DataFrame({
+                "text": text[at], "place": at - begin[text[at]], "window": window.view(np.int64), "slots": list(values),
+                "exact": length, "windows": count[text[at]]}))
+    return pd.concat(out) if out else pd.DataFrame()
+
+
+def read_windows(texts: DataFrame, bits: np.ndarray | None = None, exact: list[int] | None = None) -> DataFrame:
+    """The ``text_windows`` of every (key, text)."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             content = batch["text"].fillna("").tolist()
             keys = batch["key"].to_numpy()
             for group in text_groups(content):
-                found = template_windows([content[i] for i in group])
-                if bits is not None and len(found):
-                    spot = found["window"].to_numpy() & (1 << FILTER_BITS) - 1
-                    found = found[(bits[spot >> 3] >> (spot & 7) & 1).astype(bool)]
+                found = text_windows([content[i] for i in group], bits, exact)
                 if len(found):
                     found = found.assign(key=keys[group][found["text"].to_numpy(int)])
-                    yield found[["key", "place", "window", "slots"]]
+                    yield found[["key", "place", "window", "slots", "exact", "windows"]]
 
-    return map_batches(texts.select("key", "text"), read, "key string, place long, window long, slots array<long>")
+    return map_batches(texts.select("key", "text"), read, "key string, place long, window long, slots array<long>, "
+                       "exact int, windows long")
 
 
 def window_bits(windows: DataFrame) -> np.ndarray:
@@ -103,25 +129,40 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> Dat
     Takes documents and benchmark as (``text``) and (``item_id``, ``text``). Returns one row for
     each pair: ``digest`` (MD5 of the document's text), ``item_id`` (the least of equal texts),
     ``found`` (share of the item's windows, at least ``share``) and ``changed`` (are any slot
-    values other than the benchmark's). Null and empty texts hold nothing; items under five
-    words have no window and are never found.
+    values other than the benchmark's). Null and empty texts hold nothing.
+
+    Where one value of the item is filled in two ways, the windows with another filling than
+    the item's do not count. If several values are and that takes a quarter of the windows, the
+    passage is another text. Items without a template window, such as those under five words,
+    are found where all their words follow each other; an item of one common word is thus found
+    in every text with that word.
     """
     items = stored(read_windows(benchmark.where(F.col("text").isNotNull()).groupBy("text").agg(
         F.min("item_id").cast("string").alias("key"))), "benchmark-windows")
+    exact = [row.exact for row in items.select("exact").where("exact > 0").distinct().collect()]  # five at most
     copies = docs.select(F.md5("text").alias("key"), "text")
-    met = read_windows(copies, window_bits(items)).dropDuplicates(["key", "place"])
+    met = (read_windows(copies, window_bits(items), exact).select("key", "place", "window", "slots")
+           .dropDuplicates(["key", "place", "window"]))
     right = items.select("window", F.col("key").alias("item_id"), F.col("place").alias("item_place"),
-                         F.col("slots").alias("item_slots"))
+                         F.col("slots").alias("item_slots"), "exact", "windows")
     pairs = F.filter(F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b")), lambda x: x["a"] != 0)
+    values = F.array_distinct(F.col("filled.a"))
+    twice = F.filter(values, lambda a: F.size(F.filter("filled", lambda x: x["a"] == a)) > 1)
+    kept = F.filter("met", lambda x: ~F.exists(
+        x["pairs"], lambda y: (y["a"] != y["b"]) & F.array_contains("twice", y["a"])))
     aligned = (met.join(right, "window").groupBy("key", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-               .agg(F.collect_set("item_place").alias("places"),
-                    F.array_distinct(F.flatten(F.collect_set(pairs))).alias("filled"))
-               .where(F.size("filled") == F.size(F.array_distinct(F.col("filled.a")))))
-    sizes = items.groupBy(F.col("key").alias("item_id")).agg(F.count(F.lit(1)).alias("windows"))
+               .agg(F.collect_set(F.struct("item_place", pairs.alias("pairs"))).alias("met"),
+                    F.max("exact").alias("exact"), F.max("windows").alias("windows"))
+               .where((F.col("exact") == 0) | (F.size("met") == F.col("windows")))
+               .withColumn("filled", F.array_distinct(F.flatten("met.pairs")))
+               .withColumn("twice", F.when(F.size("filled") > F.size(values), twice).otherwise(F.array().cast("array<long>")))
+               .withColumn("kept", F.when(F.size("twice") > 0, kept).otherwise(F.col("met")))
+               .where((F.size("twice") < 2) | (4 * (F.size("met") - F.size("kept")) < F.col("windows"))))
     return (aligned.withColumn("changed", F.exists("filled", lambda x: x["a"] != x["b"]))
-            .select("key", "item_id", "changed", F.explode("places").alias("item_place"))
-            .groupBy("key", "item_id").agg(F.count_distinct("item_place").alias("n"), F.min("changed").alias("changed"))
-            .join(sizes, "item_id").withColumn("found", F.col("n") / F.col("windows")).where(F.col("found") >= share)
+            .select("key", "item_id", "windows", "changed", F.explode("kept.item_place").alias("item_place"))
+            .groupBy("key", "item_id").agg(F.count_distinct("item_place").alias("n"), F.min("changed").alias("changed"),
+                                           F.max("windows").alias("windows"))
+            .withColumn("found", F.col("n") / F.col("windows")).where(F.col("found") >= share)
             .select(F.col("key").alias("digest"), F.col("item_id").cast(benchmark.schema["item_id"].dataType),
                     "found", "changed"))
 

@@ -20,6 +20,14 @@ def test_copies_and_changed_values(spark, docs_of):
                      8: [(1, False)]}
 
 
+def test_short_items_and_contradicting_values(spark, docs_of):
+    items = ("Compute 12 + 45 - 7", "Add 3 4 5 6 7 8 9", ITEM)
+    texts = ["Compute 12 + 45 - 7", "Now compute 12 + 45 - 7 at once", "Compute 12 + 45 - 8", "add 3 4 5 6 7 8 9.",
+             "add 3 4 5 6 7 8", ITEM.replace("all of the 12", "all of the 99"), ITEM.replace("sells 12", "sells 99")]
+    found = leaks(spark, docs_of, texts, items)
+    assert found == {0: [(0, False)], 1: [(0, False)], 2: [], 3: [(1, False)], 4: [], 5: [(2, True)], 6: [(2, True)]}
+
+
 def test_empty_tables(spark, docs_of):
     assert leaks(spark, docs_of, [PLAIN], items=()) == {0: []}
     assert leaks(spark, docs_of, []) == {}
