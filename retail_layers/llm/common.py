@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -35,6 +36,40 @@ def map_batches(rows: DataFrame, function: Callable[[Iterator[pd.DataFrame]], It
     return rows.mapInPandas(function, schema)
 
 
+def map_arrow(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+              schema: str) -> DataFrame:
+    """``mapInArrow`` with this package available to the Python workers."""
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
+ARROW_TYPES = {"int": pa.int32(), "long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
+
+
+def arrow_table(schema: str, *columns) -> pa.Table:
+    """Columns as an Arrow table with the types that ``schema`` names; Arrow columns stay as they are."""
+    fields = [field.split() for field in schema.split(", ")]
+    return pa.table({name: column if isinstance(column, pa.ChunkedArray) else pa.array(column, ARROW_TYPES[kind])
+                     for (name, kind), column in zip(fields, columns, strict=True)})
+
+
+def group_arrow(rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Call ``function`` with the rows of each group as one Arrow table; groups must be bounded."""
+    ship_package(rows.sparkSession)
+    return rows.groupBy(key).applyInArrow(lambda table: function(table), schema)
+
+
+def map_groups(rows: DataFrame, beside: DataFrame, keys: list[str],
+               function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Call ``function`` with the rows of each group and those ``beside`` it, as Arrow tables.
+
+    Each call holds one group of both in memory, so groups must be bounded.
+    """
+    ship_package(rows.sparkSession)
+    beside = beside.toDF(*beside.columns)  # columns of its own, even where both stem from one table
+    return rows.groupBy(*keys).cogroup(beside.groupBy(*keys)).applyInArrow(lambda a, b: function(a, b), schema)
+
+
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """At most ``size`` distinct keys, chosen by a hash so that every run picks the same."""
     return (rows.select(key).where(F.col(key).isNotNull()).distinct()
