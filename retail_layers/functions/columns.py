@@ -92,3 +92,10 @@ def normalized_id(value: Column | str) -> Column:
     value = F.col(value) if isinstance(value, str) else value
     stripped = F.regexp_replace(value, r"^[ \t\n]+|[ \t\n]+\z", "")
     return F.translate(stripped, ASCII_UPPER, ASCII_LOWER)
+
+
+def customer_key(value: Column | str) -> Column:
+    """What tells real customers apart: their id without outer white space (carriage returns
+    included), ASCII letters lower-cased."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.translate(F.btrim(value, F.lit(" \t\r\n")), ASCII_UPPER, ASCII_LOWER)

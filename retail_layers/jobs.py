@@ -18,8 +18,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_layers.plans import analytics, baskets, customers, history, models, pipelines, quality, sales
-from retail_layers.sources.tables import LEGACY
+from retail_layers.plans import (
+    analytics, baskets, customers, erasure, history, models, pipelines, quality, receipt_loads, recommendations,
+    restatements, returns, sales, single_view, sketches,
+)
+from retail_layers.sources.tables import CONTACT_CONSENTS, LEGACY, read_source
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -90,7 +93,13 @@ JOBS: dict[str, Job] = {
     "approx_item_price_quantiles": analytics.approx_item_price_quantiles,
     "heavy_hitter_items": analytics.heavy_hitter_items,
     "price_outlier_lines": analytics.price_outlier_lines,
+    "returns_traced": returns.returns_traced,
+    "closed_month_restatements": restatements.closed_month_restatements,
+    "customer_single_view": single_view.customer_single_view,
+    "sales_line_facts": single_view.sales_line_facts,
     # stored, changing tables
+    "monthly_customer_sketches": sketches.monthly_customer_sketches,
+    "receipts_load_ledger": receipt_loads.receipts_load_ledger,
     "receipt_dedup_latest": history.receipt_dedup_latest,
     "customer_latest_upsert": history.customer_latest_upsert,
     "customer_history_scd2": history.customer_history_scd2,
@@ -99,6 +108,7 @@ JOBS: dict[str, Job] = {
     # baskets and models
     "frequent_itemsets": baskets.frequent_itemsets,
     "item_pair_affinity": baskets.item_pair_affinity,
+    "item_recommendations": recommendations.item_recommendations,
     "consent_propensity": models.consent_propensity,
     "customer_segments": models.customer_segments,
     "repurchase_prediction": models.repurchase_prediction,
@@ -116,6 +126,8 @@ STAGES: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
         spark, source, f"{layers}/processed"),
     "sales_processed_to_gold": lambda spark, _, layers: pipelines.sales_processed_to_gold(spark, layers),
     "sales_gold_publish": pipelines.sales_pipeline,
+    "customer_erasure": lambda spark, source, layers: erasure.erase_customers(
+        spark, layers, erasure.refused_everything(read_source(spark, source, CONTACT_CONSENTS))),
 }
 
 

@@ -30,7 +30,7 @@ CUSTOMER_ORDER = ["ts_ingest", "d_dt_nasc", "v_sx_cli", "n_est_cvl"]
 
 # ---------------------------------------------------------------- snapshots
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """A stored table, None before its first write; any other failure is raised."""
     try:
         return spark.read.parquet(path)
@@ -42,7 +42,7 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 def current_version(spark: SparkSession, root: str) -> int | None:
     """Number of the last committed snapshot of a table, None before the first."""
-    log = _read_or_none(spark, f"{root}/_log")
+    log = read_if_stored(spark, f"{root}/_log")
     if log is None:
         return None
     return log.agg(F.max("version")).first()[0]
@@ -65,7 +65,7 @@ def commit_snapshot(spark: SparkSession, root: str, df: DataFrame, landed: int |
 
 def landed_until(spark: SparkSession, root: str) -> int | None:
     """Greatest landing time covered by the committed snapshots of a table, or None."""
-    log = _read_or_none(spark, f"{root}/_log")
+    log = read_if_stored(spark, f"{root}/_log")
     return None if log is None else log.agg(F.max("landed")).first()[0]
 
 
@@ -227,7 +227,7 @@ BEFORE_ALL = -(1 << 62)  # names the partition of the first load
 
 def high_water_mark(spark: SparkSession, root: str):
     """Greatest landing time loaded into the table at ``root`` (epoch microseconds), or None."""
-    marks = _read_or_none(spark, f"{root}/_marks")
+    marks = read_if_stored(spark, f"{root}/_marks")
     if marks is None:
         return None
     return marks.agg(F.max("mark")).first()[0]
