@@ -16,6 +16,10 @@ NOT_INFORMED = "N/I"
 # exactly that newline and no other line terminator.
 HEX_ID_PATTERN = r"^[0-9a-fA-F]{20}\n?\z"
 
+# The same, tolerating any one final line terminator: line feed, carriage return, both, U+0085,
+# U+2028 or U+2029.
+HEX_ID_LINE_PATTERN = r"^[0-9a-fA-F]{20}(\r\n|[\n\r\x{85}\x{2028}\x{2029}])?\z"
+
 # ASCII letters, upper case then lower case, for case folding that leaves accents alone.
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -69,10 +73,13 @@ def exact_sum(amount: Column) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(38,2)")
 
 
-def is_hex_id(value: Column | str) -> Column:
-    """True when an id is 20 hex digits (one final newline tolerated); null for null."""
+def is_hex_id(value: Column | str, pattern: str = HEX_ID_PATTERN) -> Column:
+    """True when an id is 20 hex digits (one final newline tolerated); null for null.
+
+    ``HEX_ID_LINE_PATTERN`` tolerates every line terminator.
+    """
     value = F.col(value) if isinstance(value, str) else value
-    return value.rlike(HEX_ID_PATTERN)
+    return value.rlike(pattern)
 
 
 def first_ascii_letter(value: Column | str) -> Column:

@@ -82,14 +82,14 @@ def cluster_on(df: DataFrame, keys) -> DataFrame:
 PARTS = 1000
 
 
-def key_splits(tables: Sequence[DataFrame], on, parts: int = PARTS) -> DataFrame:
+def key_splits(tables: Sequence[DataFrame], on, parts: int = PARTS, first_side: int = 0) -> DataFrame:
     """The busy keys of ``tables[0] LEFT JOIN tables[1] ...``, and how to split each.
 
     A key is busy when it makes more than ``1 / parts`` of all joined rows (matches
-    multiply), so fewer than ``parts`` keys can qualify and the result is safe to
-    broadcast at any scale. Returns the key, ``_side`` (the table with most rows of it,
-    to be split) and ``_splits`` (into how many cells). Rows are counted per key first,
-    combined map-side, within the plan of the join itself.
+    multiply), so fewer than ``parts`` keys can qualify. They are found by one job that counts
+    the rows of each key (combined map-side), and come back as a small local table that every
+    side of the join can read. Returns the key, ``_side`` (the table with most rows of it, to
+    be split; counted from ``first_side``) and ``_splits`` (into how many cells).
     """
     keys = _keys(on)
     names = [f"_n{i}" for i in range(len(tables))]
@@ -102,9 +102,10 @@ def key_splits(tables: Sequence[DataFrame], on, parts: int = PARTS) -> DataFrame
     counts = counts.filter(F.col("_n0") > 0).withColumn("_made", made)
     share = F.col("_made") * parts / counts.agg(F.sum("_made")).scalar()
     most = F.array_max(F.array(*names))
-    return counts.withColumn("_share", share).filter(F.col("_share") > 1).select(
-        *keys, (F.array_position(F.array(*names), most) - 1).cast("int").alias("_side"),
+    busy = counts.withColumn("_share", share).filter(F.col("_share") > 1).select(
+        *keys, (F.array_position(F.array(*names), most) - 1 + first_side).cast("int").alias("_side"),
         F.least(F.ceil("_share"), most).cast("int").alias("_splits"))
+    return busy.sparkSession.createDataFrame(busy.collect(), busy.schema)
 
 
 def _in_cells(table: DataFrame, side: int, keys: Sequence[str], splits: DataFrame) -> DataFrame:
@@ -125,7 +126,8 @@ def enrich(base: DataFrame, others: Sequence[DataFrame], on, splits: DataFrame |
     Busy keys (a placeholder id shared by all tables) are split over many tasks: the
     table with most rows of such a key deals them to cells, the others are copied to each
     cell, and all tables join once on key and cell. Adaptive execution cannot do this in a
-    chain of joins that share a partitioning, or against a side that is an aggregate.
+    chain of joins that share a partitioning, or against a side that is an aggregate. Where no
+    key is busy the tables are joined as they are.
 
     ``splits`` comes from ``key_splits`` over the same tables unless given. Where the
     others have one row a key, ``key_splits([base], on)`` is enough, or that of a
@@ -134,7 +136,13 @@ def enrich(base: DataFrame, others: Sequence[DataFrame], on, splits: DataFrame |
     keys = _keys(on)
     if splits is None:
         splits = key_splits([base, *others], keys)
-    out = _in_cells(base, 0, keys, splits)
+    if splits.isEmpty():
+        out = drop_null_keys(base, keys)
+        for other in others:
+            out = out.join(drop_null_keys(other, keys), keys, "left")
+        return out.unionByName(base.filter(_any_null(keys)), allowMissingColumns=True)
+    # a base clustered on the key alone would keep a busy key together
+    out = _in_cells(base, 0, keys, splits).repartition(*keys, "_cell")
     for side, other in enumerate(others, 1):
         right = _in_cells(drop_null_keys(other, keys), side, keys, splits).drop("_side").withColumn("_found", F.lit(True))
         out = out.join(right, [*keys, "_cell"], "left")

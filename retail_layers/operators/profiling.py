@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_layers.functions.columns import (
-    first_ascii_letter, first_digit, is_hex_id,
+    HEX_ID_LINE_PATTERN, first_ascii_letter, first_digit, is_hex_id,
 )
 
 
@@ -81,8 +81,9 @@ def length_histogram(df: DataFrame, column: str) -> DataFrame:
 
 
 def pattern_violations(df: DataFrame, column: str, check: Column | None = None) -> DataFrame:
-    """Non-null values failing a check (20-hex ids by default). Null is no violation."""
-    ok = is_hex_id(column) if check is None else check
+    """Non-null values failing a check (by default 20 hex digits, then at most one line terminator).
+    Null is no violation."""
+    ok = is_hex_id(column, HEX_ID_LINE_PATTERN) if check is None else check
     return df.agg(F.count_if(F.col(column).isNotNull() & ~ok).alias("n_violations"))
 
 

@@ -60,18 +60,19 @@ def frequent_itemsets(spark: SparkSession, source_dir: str, min_share: float = 0
 def item_pair_affinity(spark: SparkSession, source_dir: str, min_share: float = 0.001) -> DataFrame:
     """Item pairs bought together in at least 0.1% of baskets, with lift.
 
-    Support, confidence (of the second item given the first) and lift per pair. Only
-    pairs of two frequent items are counted; no larger sets are mined. A basket's pairs
-    are bounded by the items on one receipt.
+    Support, confidence (of the second item given the first) and lift per pair. Baskets are reduced to
+    frequent items before any pair is built, and the share bounds how many items can be
+    frequent; no larger sets are mined.
     """
-    bought = store_once(baskets(read_source(spark, source_dir, RECEIPT_LINES)), "baskets")
-    n = bought.count()
-    counts = bought.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("_n"))
+    lines = read_source(spark, source_dir, RECEIPT_LINES).filter(F.col("n_id_vd_fil").isNotNull())
+    bought = store_once(lines.select("n_id_vd_fil", F.col("n_id_it").alias("item")).distinct(), "basket-items")
+    n = bought.select("n_id_vd_fil").distinct().count()
+    counts = bought.filter(F.col("item").isNotNull()).groupBy("item").agg(F.count(F.lit(1)).alias("_n"))
     frequent = store_once(counts.filter(F.col("_n") >= min_share * n), "frequent-items")
     a, b = (frequent.select(F.col("item").alias(f"item_{x}"), F.col("_n").alias(f"_n_{x}")) for x in "ab")
-    pairs = (bought.select(F.explode("items").alias("item_a"), "items").join(a.select("item_a"), "item_a", "left_semi")
+    pairs = (bought.join(frequent, "item", "left_semi").groupBy("n_id_vd_fil").agg(F.collect_list("item").alias("items"))
+             .select(F.explode("items").alias("item_a"), "items")
              .select("item_a", F.explode(F.filter("items", lambda x: x > F.col("item_a"))).alias("item_b"))
-             .join(b.select("item_b"), "item_b", "left_semi")
              .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n_receipts"))
              .filter(F.col("n_receipts") >= min_share * n))
     support = F.col("n_receipts") / F.lit(n)

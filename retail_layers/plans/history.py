@@ -21,7 +21,7 @@ from retail_layers.operators.windows import neighbour_values
 from retail_layers.plans import sales as sal
 from retail_layers.plans.customers import REPORT_AS_OF
 from retail_layers.session import fresh_dir
-from retail_layers.sources.tables import RECEIPTS, SHOPPERS, read_source, store_bucketed
+from retail_layers.sources.tables import RECEIPTS, SHOPPERS, bucket_count, read_source, store_bucketed
 
 RECEIPT_KEY = ["n_id_fil", "n_id_vd_fil"]
 RECEIPT_ORDER = ["ts_ingest", "d_dt_vd", "v_cli_cod"]
@@ -119,11 +119,8 @@ def upsert_receipts(spark: SparkSession, root: str, batch: DataFrame) -> DataFra
     return merge_latest(spark, root, rows, RECEIPT_KEY, RECEIPT_ORDER)
 
 
-def receipt_dedup_latest(spark: SparkSession, source_dir: str, n_batches: int = 1) -> DataFrame:
-    """Latest version of every receipt, upserted into a stored table.
-
-    The export is merged once, or in ``n_batches`` landing-time batches.
-    """
+def receipt_dedup_latest(spark: SparkSession, source_dir: str, n_batches: int = 3) -> DataFrame:
+    """Latest version of every receipt, upserted into a stored table in landing-time batches."""
     root = fresh_dir(spark, "receipts_latest")
     raw = read_source(spark, source_dir, RECEIPTS, contracted=False)
     for batch in ingest_batches(raw, "ts_ingest", n_batches):
@@ -148,8 +145,8 @@ def upsert_customers(spark: SparkSession, root: str, batch: DataFrame) -> DataFr
     return merge_latest(spark, root, rows, ["v_id_cli"], CUSTOMER_ORDER)
 
 
-def customer_latest_upsert(spark: SparkSession, source_dir: str, n_batches: int = 1) -> DataFrame:
-    """Latest version of every customer, upserted into a stored table."""
+def customer_latest_upsert(spark: SparkSession, source_dir: str, n_batches: int = 3) -> DataFrame:
+    """Latest version of every customer, upserted into a stored table in landing-time batches."""
     root = fresh_dir(spark, "customers_latest")
     raw = read_source(spark, source_dir, SHOPPERS, contracted=False)
     for batch in ingest_batches(raw, "ts_ingest", n_batches):
@@ -257,9 +254,11 @@ def append_new_receipts(spark: SparkSession, root: str, receipts: DataFrame, unt
     return new_mark
 
 
-def read_appended_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Processed sales loaded so far (only partitions whose new mark was recorded)."""
+def read_appended_sales(spark: SparkSession, root: str) -> DataFrame | None:
+    """Processed sales loaded so far (only partitions whose new mark was recorded), None before any."""
     mark = high_water_mark(spark, root)
+    if mark is None:
+        return None
     sales = spark.read.parquet(f"{root}/sales")
     return sales.filter(F.col("loaded_after") < F.lit(mark)).drop("loaded_after")
 
@@ -278,7 +277,8 @@ def receipts_incremental_append(spark: SparkSession, source_dir: str, n_batches:
         for i in range(1, n_batches + 1):
             append_new_receipts(spark, root, raw, lo + (hi - lo) * i // n_batches)
         append_new_receipts(spark, root, raw)
-    return read_appended_sales(spark, root)
+    loaded = read_appended_sales(spark, root)
+    return sal.clean_sales(raw.limit(0)) if loaded is None else loaded
 
 
 # ---------------------------------------------------------------- gold upsert
@@ -317,10 +317,10 @@ def upsert_sales_gold(spark: SparkSession, root: str, batch: DataFrame, items: D
 def sales_gold_upsert(spark: SparkSession, source_dir: str, n_batches: int = 3) -> DataFrame:
     """Gold sale lines kept current as corrected receipts land, batch by batch.
 
-    The line table and the link channels are stored once, bucketed by receipt number into
-    as many buckets as the session has shuffle partitions, and reused by every batch.
+    The line table and the link channels are stored once, bucketed by receipt number, and
+    reused by every batch.
     """
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(spark)
     root = fresh_dir(spark, "sales_gold_current")
     _, items, links, orders = sal.processed_sales(spark, source_dir)
     items = store_bucketed(spark, items, f"{root}/lookup/items", "receipt_id", buckets)

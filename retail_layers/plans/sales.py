@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from retail_layers.functions.columns import NOT_INFORMED
 from retail_layers.operators.cleaning import conform, drop_null_keys, fill_defaults, fill_nulls_by_type, rows_with_null
-from retail_layers.operators.joins import cluster_on, left_join
+from retail_layers.operators.joins import cluster_on, enrich, key_splits, left_join
 from retail_layers.sources.tables import (
     ORDER_RECEIPTS, PURCHASE_ORDERS, RECEIPT_LINES, RECEIPTS, read_source,
 )
@@ -104,19 +104,25 @@ def sales_gold_typed(sales: DataFrame, orders: DataFrame, items: DataFrame, orde
     """Gold sale lines before the channel fill.
 
     Only numbered receipts are shuffled into the two joins; the others get null link
-    and line columns (see ``split_numbered``).
+    and line columns (see ``split_numbered``). Receipt numbers with very many lines are found first
+    and split over many tasks.
     """
-    return gold_from_channels(sales, link_channels(order_links, orders), items, item_partitions=item_partitions)
+    return gold_from_channels(sales, link_channels(order_links, orders), items, item_partitions=item_partitions,
+                              splits=key_splits([items], "receipt_id", first_side=1))
 
 
 def gold_from_channels(sales: DataFrame, channels: DataFrame, items: DataFrame, cluster: bool = True,
-                       item_partitions: int | None = None) -> DataFrame:
+                       item_partitions: int | None = None, splits: DataFrame | None = None) -> DataFrame:
     """Gold sale lines (channel not yet filled) from cleaned sales, precomputed link
-    channels and sale items; see ``headers_from_channels`` for ``cluster``.
+    channels and sale items; see ``headers_from_channels`` for ``cluster``. ``splits`` names the
+    busy receipt numbers (``key_splits``).
     """
     numbered, unnumbered = split_numbered(sales)
     headers = headers_from_channels(numbered, channels, cluster)
-    lines = left_join(headers, items, "receipt_id", partitions=item_partitions, left_keys_complete=True)
+    if splits is None or splits.isEmpty():
+        lines = left_join(headers, items, "receipt_id", partitions=item_partitions, left_keys_complete=True)
+    else:
+        lines = enrich(headers, [items], "receipt_id", splits)
     no_lines = unnumbered.select(
         *[F.lit(None).cast(items.schema[c].dataType).alias(c) if c in items.columns and c != "receipt_id"
           else (F.lit(None).cast("string").alias(c) if c == "channel" else F.col(c))
@@ -169,7 +175,7 @@ def run_clean_order_links(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_sales_gold(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The gold sale-line table, composed lazily from the raw sources."""
+    """The gold sale-line table from the raw sources."""
     sales, items, links, orders = processed_sales(spark, source_dir)
     return sales_gold(sales, orders, items, links)
 

@@ -153,15 +153,27 @@ def store_once(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+MOST_BUCKETS = 100_000  # more are refused by Spark
+
+
+def bucket_count(spark: SparkSession) -> int:
+    """As many buckets as the session has shuffle partitions, so that only the other side of a
+    join moves; a session sized for more than Spark allows gets the most it does."""
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), MOST_BUCKETS)
+
+
 def store_bucketed(spark: SparkSession, df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
     """Store ``df`` at ``path`` as a table bucketed and sorted by ``key``, and return it.
 
     Joins on ``key`` then read the table in place: only the other side is shuffled to
     match its buckets, which pays off when the table is joined again and again (each
-    micro-batch of a stream, each batch of an upsert). The table is registered in the
-    session catalog under a unique name.
+    micro-batch of a stream, each batch of an upsert). Spark writes buckets for catalog tables
+    only, so it is registered for the write and then dropped from the catalog; its files stay.
     """
     name = f"retail_layers_bucketed_{uuid.uuid4().hex[:12]}"
     (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
      .option("path", path).saveAsTable(name))
-    return spark.table(name)
+    stored = spark.table(name)
+    stored.schema  # resolves the table while the catalog still knows it
+    spark.sql(f"DROP TABLE {name}")
+    return stored

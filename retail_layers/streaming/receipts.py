@@ -16,7 +16,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from retail_layers.functions.columns import utc_midnight_seconds
 from retail_layers.plans import sales as sal
-from retail_layers.sources.tables import store_bucketed
+from retail_layers.sources.tables import bucket_count, store_bucketed
 
 RECEIPT_SCHEMA = StructType([
     StructField("d_dt_vd", DateType()), StructField("n_id_fil", LongType()),
@@ -161,7 +161,7 @@ def start_sales_gold_enrich(spark: SparkSession, landing_dir: str, items: DataFr
         return start_sales_gold_enrich_from(spark, landing_dir, items, channels, sink_dir, checkpoint_dir,
                                             bucketed=False, trigger_available_now=trigger_available_now,
                                             files_per_trigger=files_per_trigger)
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or bucket_count(spark)
     channels = bucketed_by_receipt(spark, channels, f"{lookup_dir}/channels", buckets)
     items = bucketed_by_receipt(spark, items, f"{lookup_dir}/items", buckets)
     return start_sales_gold_enrich_from(spark, landing_dir, items, channels, sink_dir, checkpoint_dir,

@@ -140,7 +140,11 @@ def test_hex_id_rule_and_probes(spark):
     ids = ["0123456789abcdefABCD", "0123456789abcdefABC", None, "0123456789abcdefABCD\n",
            "0123456789abcdefABCD ", "0123456789abcdefABCD\r", "12345678901", "unknown", ""]
     df = spark.createDataFrame([(i,) for i in ids], "v string")
-    assert pattern_violations(df, "v").first().n_violations == 6
+    assert pattern_violations(df, "v").first().n_violations == 5
+    ends = ["\n", "\r", "\r\n", "\u0085", "\u2028", "\u2029", "\n\n", "\n\r", "\x0b", " \n"]
+    ended = spark.createDataFrame([(ids[0] + end,) for end in ends], "v string")
+    assert pattern_violations(ended, "v").first().n_violations == 4
+    assert id_audit(ended, "v").first().n_violations == 9
     audit = id_audit(df, "v").first()
     assert (audit.n_rows, audit.n_null_id, audit.n_distinct_id, audit.n_violations) == (9, 1, 9, 6)
     assert (audit.n_no_letter, audit.n_no_digit) == (2, 2)

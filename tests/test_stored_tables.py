@@ -11,7 +11,7 @@ from retail_layers import jobs
 from retail_layers.plans import customers, history, pipelines
 from retail_layers.plans import sales as sal
 from retail_layers.session import checkpoint_root
-from retail_layers.sources.tables import LEGACY
+from retail_layers.sources.tables import LEGACY, bucket_count, store_bucketed
 from retail_layers.streaming import receipts as stream
 
 RECEIPT_DDL = "d_dt_vd date, n_id_fil bigint, n_id_vd_fil bigint, v_cli_cod string, ts_ingest timestamp"
@@ -230,3 +230,28 @@ def test_stages_run_one_by_one_from_the_command_line(spark, data_root, monkeypat
     jobs.main(["customers_processed_to_gold", source, "--layers", layers, "--show", "1"])
     want = customers.run_customer_gold(spark, f"{data_root}/sf0.001").drop("birth_date")
     assert _rows(spark.read.parquet(f"{layers}/gold/customers").drop("birth_date")) == _rows(want)
+
+
+def test_append_of_no_receipts_gives_an_empty_table(spark, data_root):
+    source = _dir(spark, "nothing")
+    receipts = spark.read.parquet(f"{data_root}/sf0.001/receipts.parquet")
+    for rows in (receipts.limit(0), receipts.withColumn("n_id_fil", F.lit(None).cast("bigint"))):
+        rows.write.mode("overwrite").parquet(f"{source}/receipts.parquet")
+        found = history.receipts_incremental_append(spark, source)
+        assert found.count() == 0 and found.columns == ["sale_date", "branch_id", "receipt_id", "customer_id"]
+
+
+def test_bucketed_tables_leave_the_catalog_but_keep_their_buckets(spark):
+    rows = spark.range(1000).withColumnRenamed("id", "receipt_id")
+    stored = store_bucketed(spark, rows, _dir(spark, "buckets"), "receipt_id", bucket_count(spark))
+    assert not [t for t in spark.catalog.listTables() if "bucketed" in t.name]
+    other = rows.selectExpr("receipt_id", "receipt_id * 2 AS x").repartition(3)
+    joined = other.hint("merge").join(stored, "receipt_id")
+    assert joined.count() == 1000
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
+    spark.conf.set("spark.sql.shuffle.partitions", "400000")
+    try:
+        assert bucket_count(spark) == 100_000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
