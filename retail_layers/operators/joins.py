@@ -92,6 +92,8 @@ def key_splits(tables: Sequence[DataFrame], on, parts: int = PARTS, first_side:
     be split; counted from ``first_side``) and ``_splits`` (into how many cells).
     """
     keys = _keys(on)
+    if len(tables) == 1:
+        return _busy_keys(tables[0], keys, parts, first_side)
     names = [f"_n{i}" for i in range(len(tables))]
     marked = [drop_null_keys(t.select(*keys), keys).select(
         *keys, *[F.lit(int(i == j)).alias(name) for j, name in enumerate(names)]) for i, t in enumerate(tables)]
@@ -108,6 +110,19 @@ def key_splits(tables: Sequence[DataFrame], on, parts: int = PARTS, first_side:
     return busy.sparkSession.createDataFrame(busy.collect(), busy.schema)
 
 
+def _busy_keys(table: DataFrame, keys: Sequence[str], parts: int, side: int) -> DataFrame:
+    """``key_splits`` of a single table. Rows are first counted by a hash of the key with a few
+    thousand values; only where a value stands out are the keys themselves counted."""
+    keyed = drop_null_keys(table.select(*keys), keys)
+    slot = F.pmod(F.xxhash64(*keys), F.lit(4 * parts))
+    sizes = {row.slot: row["count"] for row in keyed.groupBy(slot.alias("slot")).count().collect()}
+    least = sum(sizes.values()) / parts
+    crowded = [value for value, size in sizes.items() if size > least]
+    busy = keyed.filter(slot.isin(crowded)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > least)
+    busy = busy.select(*keys, F.lit(side).alias("_side"), F.ceil(F.col("_n") / F.lit(least or 1)).cast("int").alias("_splits"))
+    return table.sparkSession.createDataFrame(busy.collect() if crowded else [], busy.schema)
+
+
 def _in_cells(table: DataFrame, side: int, keys: Sequence[str], splits: DataFrame) -> DataFrame:
     """``table`` with the ``_cell`` of each row: one of its key's cells on the side that is
     split, every cell on the others. Rows with a null key match nothing and are spread."""
