@@ -8,6 +8,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from retail_layers.session import fresh_dir, ship_package
@@ -29,11 +31,28 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+NULLABLE = {pa.int8(): pd.Int8Dtype(), pa.int16(): pd.Int16Dtype(), pa.int32(): pd.Int32Dtype(), pa.int64(): pd.Int64Dtype()}
+
+
+def to_pandas(batch: pa.RecordBatch) -> pd.DataFrame:
+    """A batch as pandas rows. Integers beside a null stay integers (pandas would round them to
+    floating point)."""
+    exact = {name: column.to_pandas(types_mapper=NULLABLE.get) for name, column in zip(batch.schema.names, batch.columns)
+             if column.null_count and column.type in NULLABLE}
+    return batch.to_pandas().assign(**exact)
+
+
 def map_batches(rows: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
                 schema: str) -> DataFrame:
-    """``mapInPandas`` with this package available to the Python workers."""
-    ship_package(rows.sparkSession)
-    return rows.mapInPandas(function, schema)
+    """Like ``mapInPandas``, with exact integers and this package available to the Python workers."""
+    types = to_arrow_schema(StructType.fromDDL(schema))
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in function(map(to_pandas, batches)):
+            if len(found):
+                yield pa.RecordBatch.from_pandas(found, types, preserve_index=False)
+
+    return map_arrow(rows, convert, schema)
 
 
 def map_arrow(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
@@ -76,6 +95,22 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
             .orderBy(F.xxhash64(key), key).limit(size))
 
 
+def rank_rows(rows: DataFrame, order: list[Column | str], name: str) -> DataFrame:
+    """Store rows with ``rank``: their place, gapless from 0, in the order of all rows.
+
+    Rows are sorted by range, so one value may hold any share of them; only the row counts of
+    the partitions are summed up afterwards. Rows equal in all of ``order`` may swap places.
+    """
+    ranged = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order)
+                    .withColumn("row", F.monotonically_increasing_id()), name)
+    part = F.shiftright("row", 33)  # the upper bits count partitions
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    return (ranged.withColumn("part", part).join(F.broadcast(starts), "part")  # one row a partition
+            .withColumn("rank", F.col("start") + F.col("row").bitwiseAND((1 << 33) - 1)).drop("part", "start", "row"))
+
+
 def number_rows(rows: DataFrame, group: str, order: list[Column], rows_per_task: int = 100_000) -> DataFrame:
     """Add ``place``: a gapless number from 0 within each group, and ``group_size``.
 

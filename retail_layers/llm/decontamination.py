@@ -3,7 +3,8 @@
 Numbers, names and units become typed placeholders. Windows of the resulting templates are
 joined between documents and benchmark; a benchmark text is taken as present when enough of
 its windows are found and its slots are filled consistently: what was one value in the
-benchmark is one value in the document. Windows where a value contradicts itself are left out.
+benchmark is one value in the document. Windows where a value contradicts itself are left out;
+those with the benchmark's own words and values always count.
 Texts too short or too full of values for templates are looked for word for word.
 """
 
@@ -132,8 +133,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> Dat
     values other than the benchmark's). Null and empty texts hold nothing.
 
     Where one value of the item is filled in two ways, the windows with another filling than
-    the item's do not count. If several values are and that takes a quarter of the windows, the
-    passage is another text. Items without a template window, such as those under five words,
+    the item's do not count. If several values are, the template says little, and only windows
+    that repeat the item word for word count. Items without a template window, such as those under five words,
     are found where all their words follow each other; an item of one common word is thus found
     in every text with that word.
     """
@@ -148,16 +149,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> Dat
     pairs = F.filter(F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b")), lambda x: x["a"] != 0)
     values = F.array_distinct(F.col("filled.a"))
     twice = F.filter(values, lambda a: F.size(F.filter("filled", lambda x: x["a"] == a)) > 1)
-    kept = F.filter("met", lambda x: ~F.exists(
-        x["pairs"], lambda y: (y["a"] != y["b"]) & F.array_contains("twice", y["a"])))
+    kept = F.filter("met", lambda x: ~F.exists(x["pairs"], lambda y: (y["a"] != y["b"]) & (
+        (F.size("twice") > 1) | F.array_contains("twice", y["a"]))))
     aligned = (met.join(right, "window").groupBy("key", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
                .agg(F.collect_set(F.struct("item_place", pairs.alias("pairs"))).alias("met"),
                     F.max("exact").alias("exact"), F.max("windows").alias("windows"))
                .where((F.col("exact") == 0) | (F.size("met") == F.col("windows")))
                .withColumn("filled", F.array_distinct(F.flatten("met.pairs")))
                .withColumn("twice", F.when(F.size("filled") > F.size(values), twice).otherwise(F.array().cast("array<long>")))
-               .withColumn("kept", F.when(F.size("twice") > 0, kept).otherwise(F.col("met")))
-               .where((F.size("twice") < 2) | (4 * (F.size("met") - F.size("kept")) < F.col("windows"))))
+               .withColumn("kept", F.when(F.size("twice") > 0, kept).otherwise(F.col("met"))))
     return (aligned.withColumn("changed", F.exists("filled", lambda x: x["a"] != x["b"]))
             .select("key", "item_id", "windows", "changed", F.explode("kept.item_place").alias("item_place"))
             .groupBy("key", "item_id").agg(F.count_distinct("item_place").alias("n"), F.min("changed").alias("changed"),

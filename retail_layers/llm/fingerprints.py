@@ -3,8 +3,8 @@
 A common word (an anchor) and the next content words after it form a signature. Running text
 is full of anchors while menus, tables and headers have few, so the set of signatures stands
 for what a page says. Where a stretch has no common word, as in lists and other languages, the
-word with the least hash is its anchor, so every text is covered from end to end. Sets are compared by Jaccard similarity; lengths rule out most pairs
-before any signature is read.
+word with the least hash is its anchor, so every text is covered from end to end. Sets are
+compared by Jaccard similarity.
 """
 
 from __future__ import annotations

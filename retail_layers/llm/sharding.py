@@ -10,8 +10,9 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from retail_layers.llm.common import number_rows, read_table, stored
+from retail_layers.llm.common import rank_rows, read_table, stored
 
 BITS = 5
 
@@ -44,13 +45,23 @@ def curve_places(bits: int, dimensions: int) -> np.ndarray:
     return place
 
 
-def text_order(column: str) -> Column:
-    """The first six bytes of a string as a number that sorts like the string."""
-    head = F.rpad(F.hex(F.substring(F.encode(F.col(column), "UTF-8"), 1, 6)), 12, "0")
-    return F.conv(head, 16, 10).cast("long")
+def text_cuts(rows: DataFrame, column: str) -> list[str]:
+    """Up to 31 values that cut the rows into even parts in the order of a text column.
+
+    Whole strings are compared. The distinct values are put in order by range and their row counts
+    summed up, so there may be any number of them.
+    """
+    counts = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    ranged = stored(counts.repartitionByRange(column).withColumn("part", F.spark_partition_id()), "text-counts")
+    parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("part").agg(F.sum("n").alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(parts), F.lit(0)).alias("start"), F.sum("n").over(Window.partitionBy()).alias("all"))
+    upto = F.col("start") + F.sum("n").over(Window.partitionBy("part").orderBy(column))
+    placed = ranged.join(F.broadcast(starts), "part").select(column, F.ceil(upto * (1 << BITS) / F.col("all")).alias("at"))
+    return sorted(row[1] for row in placed.groupBy("at").agg(F.max(column)).collect())[:-1]
 
 
-def level(value: Column, cuts: list[float]) -> Column:
+def level(value: Column, cuts: list) -> Column:
     """How many of the cuts lie below a value; none for null."""
     below = [(value > cut).cast("int") for cut in sorted(set(cuts))]
     return F.coalesce(sum(below, F.lit(0)), F.lit(0))
@@ -59,30 +70,26 @@ def level(value: Column, cuts: list[float]) -> Column:
 def assign_shards(rows: DataFrame, dimensions: list[Column], order: list[Column], shards: int = 8) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0) to every row.
 
-    ``dimensions`` are numeric; null counts as the lowest value. Shards hold runs of the curve
-    and differ by one row at most. Rows of one cell follow ``order``; rows equal in it may swap
-    places. ``rows`` is read several times, so pass a stored table. Input columns named
-    ``shard`` or ``slot`` are replaced.
+    ``dimensions`` are numbers or texts; null counts as the lowest value. Shards hold runs of the curve
+    and differ by one row at most. Rows of one cell follow ``order``, however many there are; rows
+    equal in it may swap places. ``rows`` is read several times, so pass a stored table. Input
+    columns named ``shard`` or ``slot`` are replaced.
     """
     names = [f"dimension_{i}" for i in range(len(dimensions))]
     inner = rows.drop("shard", "slot").withColumns(dict(zip(names, dimensions)))
+    texts = {name for name in names if inner.schema[name].dataType.simpleString() == "string"}
     steps = [i / (1 << BITS) for i in range(1, 1 << BITS)]
-    quantiles = inner.agg(*(F.percentile_approx(name, steps, 10_000).alias(name) for name in names)).first()
-    cell = F.lit(0)
+    quantiles = inner.agg(F.count(F.lit(1)).alias("total"), *(
+        F.percentile_approx(name, steps, 10_000).alias(name) for name in names if name not in texts)).first()
+    total, cell = quantiles["total"], F.lit(0)
     for name in names:
-        cell = cell * (1 << BITS) + level(F.col(name), quantiles[name] or [])
+        cuts = text_cuts(inner, name) if name in texts else quantiles[name] or []
+        cell = cell * (1 << BITS) + level(F.col(name), cuts)
     places = curve_places(BITS, len(names))  # one entry for each possible cell
     curve = rows.sparkSession.createDataFrame(list(enumerate(places.tolist())), "cell int, curve int")
     on_curve = inner.withColumn("cell", cell).join(F.broadcast(curve), "cell")
-
-    sizes = on_curve.groupBy("curve").count().toPandas().sort_values("curve")  # at most one row a cell
-    total = int(sizes["count"].sum())
-    starts = rows.sparkSession.createDataFrame(
-        list(zip(sizes["curve"].tolist(), (sizes["count"].cumsum() - sizes["count"]).tolist())), "curve int, start long")
-    rank = F.col("start") + F.col("place")
-    shard = F.floor(rank * shards / F.lit(max(1, total)))
-    return (number_rows(on_curve, "curve", order).join(F.broadcast(starts), "curve")
-            .withColumn("rank", rank).withColumn("shard", shard.cast("int"))
+    shard = F.floor(F.col("rank") * shards / F.lit(max(1, total)))
+    return (rank_rows(on_curve, ["curve", *order], "curve-order").withColumn("shard", shard.cast("int"))
             .withColumn("slot", F.col("rank") - F.ceil(F.col("shard") * F.lit(total) / shards))
             .select(*(c for c in rows.columns if c not in ("shard", "slot")), "shard", "slot"))
 
@@ -103,7 +110,7 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     slim = stored(docs.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        text_order("source").alias("source"), text_order("lang").alias("lang")), "document-sizes")
+        F.col("source").cast("string"), F.col("lang").cast("string")), "document-sizes")
     assigned = assign_shards(slim, [F.col("source"), F.col("lang"), F.col("size")],
                              [F.col("text_crc32"), F.col("size"), F.col("doc_id")])
     return assigned.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",

@@ -84,7 +84,7 @@ def count_spliced(text: str, tokenizer, chunk: int = CHUNK_CHARS, overlap: int =
         width = overlap
         while True:
             next_begin = max(begin, end - width)
-            next_end = min(len(text), end + chunk)
+            next_end = min(len(text), end + max(chunk, end - next_begin))  # doubles where no word begins
             following = tokenizer.encode(text[next_begin:next_end], add_special_tokens=False)
             if next_begin == begin:  # the overlap is the whole chunk: this one replaces it
                 break

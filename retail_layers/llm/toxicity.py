@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_layers.llm.common import labelled_sample, map_batches, read_table
+from retail_layers.llm.common import labelled_sample, map_arrow, map_batches, read_table
 from retail_layers.llm.words import char_tables, split_words, text_groups
 
 SLOTS = 1 << 20
@@ -167,16 +168,17 @@ def score_toxicity(rows: DataFrame, chain: ToxicityChain | None, categories: lis
     names = [f"p_{x}" for x in categories]
     rows = rows.drop(*names, *(f"is_{x}" for x in categories))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].fillna("").tolist()
+            texts = [text or "" for text in batch.column("text").to_pylist()]
             out = np.zeros((len(texts), len(names)))
             for group in text_groups(texts) if chain else ():
                 out[group] = chain.predict([texts[i] for i in group])
-            yield batch.assign(**{name: out[:, i] for i, name in enumerate(names)})
+            # all other columns are handed on as they came
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, out.T)], [*batch.schema.names, *names])
 
     fields = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in rows.schema)
-    scored = map_batches(rows, score, ", ".join([fields, *(f"{name} double" for name in names)]))
+    scored = map_arrow(rows, score, ", ".join([fields, *(f"{name} double" for name in names)]))
     cuts = chain.cuts if chain else [1.1] * len(categories)
     return scored.withColumns({f"is_{x}": F.col(f"p_{x}") >= cut for x, cut in zip(categories, cuts)})
 

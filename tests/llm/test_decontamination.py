@@ -16,10 +16,17 @@ def test_copies_and_changed_values(spark, docs_of):
     texts = [f"Some words before. {ITEM} And after.", f"Intro:\n{other}", mixed, PLAIN.upper(), PLAIN + ".\n" + PLAIN,
              None, "", "the quick brown fox jumps over a fence and runs away from all of the hens", PLAIN.upper()]
     found = leaks(spark, docs_of, texts)
-    assert found == {0: [(0, False)], 1: [(0, True)], 2: [], 3: [(1, False)], 4: [(1, False)], 5: [], 6: [], 7: [],
+    assert found == {0: [(0, False)], 1: [(0, True)], 2: [(0, True)], 3: [(1, False)], 4: [(1, False)], 5: [], 6: [], 7: [],
                      8: [(1, False)]}
 
 
+def test_template_filled_at_random_is_another_text(spark, docs_of):
+    item = "Give 3 pens to Tom then 3 pens to Ann then 3 cups to Tom then 4 cups to Ann and so on for 3 days"
+    other = "Give 5 pens to Eva then 6 pens to Bob then 7 cups to Max then 8 cups to Ida and so on for 9 days"
+    renamed = item.replace("3", "5").replace("Tom", "Eva")
+    assert leaks(spark, docs_of, [other, renamed], [item]) == {0: [], 1: [(0, True)]}
+
+
 def test_short_items_and_contradicting_values(spark, docs_of):
     items = ("Compute 12 + 45 - 7", "Add 3 4 5 6 7 8 9", ITEM)
     texts = ["Compute 12 + 45 - 7", "Now compute 12 + 45 - 7 at once", "Compute 12 + 45 - 8", "add 3 4 5 6 7 8 9.",

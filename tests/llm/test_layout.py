@@ -5,7 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from retail_layers.llm.packing import bucket_bounds, pack
-from retail_layers.llm.sharding import assign_shards, curve_places, text_order, write_shards
+from retail_layers.llm.sharding import assign_shards, curve_places, text_cuts, write_shards
 
 
 def padded(lengths, counts, bounds):
@@ -45,7 +45,7 @@ def test_curve_steps_to_a_neighbour():
 def test_shards_are_even_and_narrow(spark):
     rows = spark.range(4000).select("id", (F.col("id") * 7919 % 1000).alias("a"), (F.col("id") * 104729 % 997).alias("b"),
                                     F.when(F.col("id") % 3 > 0, F.lit("hot")).alias("source"), F.lit(1).alias("slot"))
-    found = assign_shards(rows, [F.col("a"), F.col("b"), text_order("source")], [F.col("id")], shards=7)
+    found = assign_shards(rows, [F.col("a"), F.col("b"), F.col("source")], [F.col("id")], shards=7)
     shards = found.groupBy("shard").agg(F.count("*").alias("n"), F.min("slot"), F.max("slot"), F.count_distinct("slot"),
                                         (F.max("a") - F.min("a")).alias("a"), (F.max("b") - F.min("b")).alias("b")).collect()
     assert {r.n for r in shards} == {571, 572} and len(shards) == 7
@@ -55,3 +55,18 @@ def test_shards_are_even_and_narrow(spark):
     write_shards(found, path)
     assert spark.read.parquet(path).count() == 4000
     assert assign_shards(rows.limit(0), [F.col("a")], [F.col("id")]).count() == 0
+
+
+def test_texts_that_begin_alike_are_told_apart(spark):
+    rows = spark.range(6400).select("id", F.format_string("https://example.org/%04d", F.col("id") * 7919 % 640).alias("source"))
+    assert text_cuts(rows, "source") == [f"https://example.org/{i:04d}" for i in range(19, 639, 20)]
+    shards = assign_shards(rows, [F.col("source")], [F.col("id")]).groupBy("shard").agg(F.count_distinct("source").alias("n"))
+    assert {r.n for r in shards.collect()} == {80}
+    assert text_cuts(rows.limit(0), "source") == [] == text_cuts(rows.select(F.lit(None).cast("string").alias("s")), "s")
+
+
+def test_copies_in_a_large_cell_stay_together(spark):
+    rows = spark.range(60_000).select("id", (F.col("id") % 40).alias("copy"), F.lit("one").alias("source"))
+    found = assign_shards(rows, [F.col("source")], [F.col("copy"), F.col("id")])
+    split = found.groupBy("copy").agg(F.count_distinct("shard").alias("n")).where("n > 1").count()
+    assert split <= 7  # at most one text at each border
