@@ -42,13 +42,20 @@ def to_pandas(batch: pa.RecordBatch) -> pd.DataFrame:
     return batch.to_pandas().assign(**exact)
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few texts at a time become Python strings."""
+    for batch in batches:
+        for begin in range(0, len(batch), rows):
+            yield batch.slice(begin, rows)
+
+
 def map_batches(rows: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
                 schema: str) -> DataFrame:
     """Like ``mapInPandas``, with exact integers and this package available to the Python workers."""
     types = to_arrow_schema(StructType.fromDDL(schema))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in function(map(to_pandas, batches)):
+        for found in function(map(to_pandas, in_slices(batches))):
             if len(found):
                 yield pa.RecordBatch.from_pandas(found, types, preserve_index=False)
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_layers.llm.common import labelled_sample, map_arrow, map_batches, read_table
+from retail_layers.llm.common import in_slices, labelled_sample, map_arrow, map_batches, read_table
 from retail_layers.llm.words import char_tables, split_words, text_groups
 
 SLOTS = 1 << 20
@@ -169,7 +169,7 @@ def score_toxicity(rows: DataFrame, chain: ToxicityChain | None, categories: lis
     rows = rows.drop(*names, *(f"is_{x}" for x in categories))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = [text or "" for text in batch.column("text").to_pylist()]
             out = np.zeros((len(texts), len(names)))
             for group in text_groups(texts) if chain else ():
