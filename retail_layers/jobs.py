@@ -19,8 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_layers.plans import (
-    analytics, baskets, customers, erasure, history, models, pipelines, quality, receipt_loads, recommendations,
-    restatements, returns, sales, single_view, sketches,
+    analytics, anonymous, baskets, customers, erasure, exports, history, models, pipelines, publications, quality,
+    receipt_loads, recommendations, reconciliation, restatements, returns, sales, single_view, sketches,
 )
 from retail_layers.sources.tables import CONTACT_CONSENTS, LEGACY, read_source
 
@@ -97,6 +97,9 @@ JOBS: dict[str, Job] = {
     "closed_month_restatements": restatements.closed_month_restatements,
     "customer_single_view": single_view.customer_single_view,
     "sales_line_facts": single_view.sales_line_facts,
+    "sales_gold_reconciliation": reconciliation.sales_gold_reconciliation,
+    "k_anonymous_customers": anonymous.k_anonymous_customers,
+    "customer_data_export": exports.customer_data_export,
     # stored, changing tables
     "monthly_customer_sketches": sketches.monthly_customer_sketches,
     "receipts_load_ledger": receipt_loads.receipts_load_ledger,
@@ -128,6 +131,8 @@ STAGES: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
     "sales_gold_publish": pipelines.sales_pipeline,
     "customer_erasure": lambda spark, source, layers: erasure.erase_customers(
         spark, layers, erasure.refused_everything(read_source(spark, source, CONTACT_CONSENTS))),
+    "sales_gold_changes": lambda spark, source, layers: publications.publish_sales_changes(
+        spark, f"{layers}/publications/sales", *publications.read_sources(spark, source)),
 }
 
 

@@ -16,6 +16,8 @@ CHECKED = sorted(set(ORACLE_SQL) & set(JOBS))
 
 
 def _norm(value):
+    if isinstance(value, (dict, tuple)):  # a struct in DuckDB, in Spark
+        return tuple(_norm(x) for x in (value.values() if isinstance(value, dict) else value))
     if isinstance(value, float):
         return round(value, 6)
     if isinstance(value, decimal.Decimal):
@@ -25,9 +27,14 @@ def _norm(value):
     return value
 
 
+def _order(value):
+    if isinstance(value, tuple):
+        return False, "tuple", tuple(map(_order, value))
+    return value is None, str(type(value)), 0 if value is None else value
+
+
 def _sorted(rows):
-    rows = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(rows, key=lambda r: tuple((v is None, str(type(v)), v if v is not None else 0) for v in r))
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_order)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
