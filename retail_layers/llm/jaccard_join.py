@@ -2,9 +2,10 @@
 
 Every text's word 5-grams give a path in each of twenty prefix tries. Texts that share a long
 enough prefix in any trie are compared exactly. The prefix is shortened level by level until a
-pair right at the threshold is met with the target probability. Crowded trie nodes are
-compared block by block; a task sends on one row a text, with its number of links and the
-first text it hangs together with, never the pairs themselves.
+pair right at the threshold is met with the target probability, and by one more level wherever
+the node above holds few texts. Crowded trie nodes are compared block by block; a task sends on
+one row a text, with its number of links and the first text it hangs together with, never the
+pairs themselves.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from retail_layers.llm.common import map_batches, read_table, stored
 from retail_layers.llm.words import chain, split_words, text_groups
@@ -66,7 +68,7 @@ def trie_paths(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def read_texts(rows: DataFrame, schema: str, exact: bool) -> DataFrame:
-    """Replace ``text`` by its trie ``paths`` (null without words); if ``exact``, add ``shingles``.
+    """Replace ``text`` by its trie ``paths`` (null without words) or, if ``exact``, by its ``shingles``.
 
     Those are the upper 32 bits of the distinct shingle hashes, sorted. Other columns stay.
     """
@@ -76,12 +78,13 @@ def read_texts(rows: DataFrame, schema: str, exact: bool) -> DataFrame:
             for group in text_groups(texts):
                 values, bounds = shingles([texts[i] for i in group])
                 out = batch.iloc[group].copy()
-                full = np.diff(bounds) > 0
-                paths = trie_paths(values, bounds) if len(values) else np.zeros((len(group), 0))
-                out["paths"] = [path if words else None for path, words in zip(paths, full)]
                 if exact:
                     short = (values >> np.uint64(32)).astype(np.uint32)
                     out["shingles"] = [np.unique(short[a:b]).tobytes() for a, b in zip(bounds, bounds[1:])]
+                else:
+                    full = np.diff(bounds) > 0
+                    paths = trie_paths(values, bounds) if len(values) else np.zeros((len(group), 0))
+                    out["paths"] = [path if words else None for path, words in zip(paths, full)]
                 yield out
 
     return map_batches(rows, read, schema)
@@ -109,7 +112,7 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def compare_cell(cell: pd.DataFrame, threshold: float, levels: int) -> pd.DataFrame | None:
+def compare_cell(cell: pd.DataFrame, threshold: float) -> pd.DataFrame | None:
     """Links among the texts of one cell, each pair only in the first trie where it meets.
 
     A cell of two blocks counts pairs from different blocks; pairs within a block have their own.
@@ -122,9 +125,8 @@ def compare_cell(cell: pd.DataFrame, threshold: float, levels: int) -> pd.DataFr
     if cell["low"].iat[0] != cell["high"].iat[0]:
         own = cell["own"].to_numpy()
         linked &= own[:, None] != own[None, :]
-    earlier = np.stack(cell["paths"].to_numpy())[:, :cell["tree"].iat[0]] >> 8 * (LEVELS - levels)
-    for prefix in earlier.T:
-        linked &= prefix[:, None] != prefix[None, :]
+    for node in np.stack(cell["nodes"].to_numpy())[:, :cell["tree"].iat[0]].T:
+        linked &= node[:, None] != node[None, :]
     links = linked.sum(1)
     if not links.any():
         return None
@@ -137,9 +139,9 @@ def compare_cell(cell: pd.DataFrame, threshold: float, levels: int) -> pd.DataFr
     return pd.DataFrame({"digest": digest, "other": digest[root], "links": links})[links > 0]
 
 
-def compare_cells(cells: DataFrame, threshold: float, levels: int) -> DataFrame:
+def compare_cells(cells: DataFrame, threshold: float) -> DataFrame:
     """By text and cell: ``links`` found, and one ``other`` text it hangs together with."""
-    key = ["tree", "prefix", "low", "high"]
+    key = ["tree", "node", "low", "high"]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = pd.DataFrame()
@@ -152,7 +154,7 @@ def compare_cells(cells: DataFrame, threshold: float, levels: int) -> DataFrame:
             if batch is not None:  # the last cell may go on in the next batch
                 rest = rows.iloc[starts.pop():]
                 ends.pop()
-            found = [compare_cell(rows.iloc[a:b], threshold, levels) for a, b in zip(starts, ends) if b - a > 1]
+            found = [compare_cell(rows.iloc[a:b], threshold) for a, b in zip(starts, ends) if b - a > 1]
             yield from (x for x in found if x is not None)
 
     return map_batches(cells.repartition(*key).sortWithinPartitions(*key), compare,
@@ -183,6 +185,27 @@ def components(edges: DataFrame) -> DataFrame:
             return roots
 
 
+def shared_nodes(met: DataFrame) -> DataFrame:
+    """Where the texts of each trie prefix meet others: ``node`` and its ``size``.
+
+    ``met`` holds (digest, tree, prefix). A node is the prefix itself, or the one a level shorter if
+    that holds a block of texts at most; its last level is 0 then, which is unambiguous as none of the
+    longer ones is a node. Nodes of one text are left out, and of tries that hold the same texts
+    together the first is enough.
+    """
+    whole = met.groupBy("tree", "prefix").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("digest")).alias("members"))
+    above = whole.withColumn("above", F.shiftleft(F.shiftright("prefix", 8), 8))
+    siblings = Window.partitionBy("tree", "above")  # at most 256 rows, as a level has one byte
+    joint = above.withColumns({"joint_size": F.sum("size").over(siblings), "joint_members": F.bit_xor("members").over(siblings)})
+    roomy = F.col("joint_size") <= BLOCK
+    nodes = joint.select("tree", "prefix", F.when(roomy, F.col("above")).otherwise(F.col("prefix")).alias("node"),
+                         F.when(roomy, F.col("joint_size")).otherwise(F.col("size")).alias("size"),
+                         F.when(roomy, F.col("joint_members")).otherwise(F.col("members")).alias("members")).where("size > 1")
+    same = Window.partitionBy("size", "members")  # at most 256 rows a trie
+    return (nodes.withColumn("first", F.min(F.struct("tree", "node")).over(same))
+            .where(F.col("first") == F.struct("tree", "node")).select("tree", "prefix", "node", "size"))
+
+
 def text_classes(docs: DataFrame, threshold: float = 0.8, recall: float = 0.995) -> DataFrame:
     """One row for each different text of ``docs`` (doc_id, text), by its MD5 ``digest``.
 
@@ -201,20 +224,20 @@ def text_classes(docs: DataFrame, threshold: float = 0.8, recall: float = 0.995)
 
     met = (texts.select("digest", F.posexplode("paths").alias("tree", "path"))
            .select("digest", "tree", F.shiftright("path", 8 * (LEVELS - levels)).alias("prefix")))
-    members = F.bit_xor(F.xxhash64("digest")).alias("members")
-    nodes = (met.groupBy("tree", "prefix").agg(F.count(F.lit(1)).alias("size"), members).where("size > 1")
-             .groupBy("size", "members").agg(F.min(F.struct("tree", "prefix")).alias("node"))
-             .select("node.*", "size"))  # of tries that hold the same texts together, the first is enough
     blocks = F.ceil(F.col("size") / BLOCK)
     own = F.pmod(F.xxhash64("digest"), blocks)
     cells = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.struct(
-        "tree", "prefix", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), own.alias("own")))
-    by_text = met.join(nodes, ["tree", "prefix"]).groupBy("digest").agg(F.flatten(F.collect_list(cells)).alias("cells"))
+        "tree", "node", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), own.alias("own")))
+    by_text = met.join(shared_nodes(met), ["tree", "prefix"]).groupBy("digest").agg(
+        F.flatten(F.collect_list(cells)).alias("cells"), F.map_from_entries(F.collect_list(F.struct("tree", "node"))).alias("at"))
+    alone = F.xxhash64("digest")  # equals nobody's node
+    by_text = by_text.select("digest", "cells", F.transform(
+        F.sequence(F.lit(0), F.lit(TREES - 1)), lambda tree: F.coalesce(F.try_element_at("at", tree), alone)).alias("nodes"))
     candidates = rows.select("digest", "text").dropDuplicates(["digest"]).join(by_text, "digest")
     cell = by_text.schema["cells"].dataType.simpleString()
-    encoded = read_texts(candidates, f"digest string, cells {cell}, paths array<long>, shingles binary", exact=True)
-    in_cells = encoded.select("digest", "paths", "shingles", F.inline("cells"))
-    links = stored(compare_cells(in_cells, threshold, levels), "links")
+    encoded = read_texts(candidates, f"digest string, cells {cell}, nodes array<long>, shingles binary", exact=True)
+    in_cells = encoded.select("digest", "nodes", "shingles", F.inline("cells"))
+    links = stored(compare_cells(in_cells, threshold), "links")
 
     roots = components(links.select(F.col("digest").alias("a"), F.col("other").alias("b")).where("a != b"))
     linked = stored(links.groupBy("digest").agg(F.sum("links").alias("n_links"))

@@ -28,8 +28,8 @@ def brute_force(texts):
     return [out[text or ""] for text in texts]
 
 
-@pytest.mark.parametrize("block", [512, 4])
-def test_same_classes_and_links_as_brute_force(spark, docs_of, monkeypatch, block):
+@pytest.mark.parametrize("block, recall", [(512, 0.995), (512, 0.9999), (4, 0.9999)])
+def test_same_classes_and_links_as_brute_force(spark, docs_of, monkeypatch, block, recall):
     monkeypatch.setattr(jaccard_join, "BLOCK", block)
     pick = random.Random(3)
     words = [f"w{i}" for i in range(400)]
@@ -42,7 +42,7 @@ def test_same_classes_and_links_as_brute_force(spark, docs_of, monkeypatch, bloc
                 copy[pick.randrange(120)] = pick.choice(words)
             texts.append(" ".join(copy))
     docs = docs_of(texts).selectExpr("*", "1 as digest", "2 as class_id")
-    classes = {r.digest: r for r in text_classes(docs, recall=0.9999).collect()}
+    classes = {r.digest: r for r in text_classes(docs, recall=recall).collect()}
     digests = docs.select("doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("d")).collect()
     got = {r.doc_id: (classes[r.d].class_id, classes[r.d].n_links) for r in digests}
     assert [got[i] for i in range(len(texts))] == brute_force(texts)
@@ -64,6 +64,16 @@ def test_prefix_is_shortened_until_the_recall():
     assert 1 - (1 - 0.8 ** prefix_levels(0.8, 0.995)) ** 20 >= 0.995
 
 
+def test_prefixes_are_shortened_where_there_is_room(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 3)
+    prefixes = [0x101, 0x102, 0x103, 0x201, 0x201, 0x202, 0x203, 0x301]  # the nodes above hold 3, 4 and 1 texts
+    met = spark.createDataFrame([(str(i), 0, x) for i, x in enumerate(prefixes)], "digest string, tree int, prefix long")
+    found = {r.prefix: (r.node, r["size"]) for r in jaccard_join.shared_nodes(met).collect()}
+    assert found == {0x101: (0x100, 3), 0x102: (0x100, 3), 0x103: (0x100, 3), 0x201: (0x201, 2)}
+    again = met.unionByName(met.selectExpr("digest", "1 as tree", "prefix"))
+    assert {r.tree for r in jaccard_join.shared_nodes(again).collect()} == {0}
+
+
 def test_empty_table_and_repeated_rows(spark, docs_of):
     assert text_classes(docs_of([])).count() == 0
     same = docs_of(["a b c d e f g"]).unionByName(docs_of(["a b c d e f g"]))
