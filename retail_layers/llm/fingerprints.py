@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_layers.llm.common import map_batches, read_table
@@ -111,20 +113,16 @@ def with_next(docs: DataFrame) -> DataFrame:
     of ``docs``, with each run in one partition and in order. Null ids come last; the last run
     ends with the very first document.
     """
-    lowest = -(1 << 63)
-    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(lowest))
+    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
+    placed = docs.select(place.alias("place"), place.cast("double").alias("near"), "*")
     runs = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = docs.select(F.percentile_approx(place, [i / runs for i in range(1, runs)], 10 * runs)).first()[0]
-    cuts = F.array(*(F.lit(x).cast("long") for x in sorted(set(cuts or [lowest]))))
+    cuts = placed.approxQuantile("near", [i / runs for i in range(1, runs)], 0.1 / runs) or [0.0]
+    own = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="near", outputCol="run").transform(placed)
 
-    def run_of(value: Column) -> Column:
-        return F.size(F.filter(cuts, lambda cut: cut >= value))
-
-    heads = docs.groupBy(run_of(place).alias("run")).agg(F.max(place).alias("head")).orderBy("run").collect()
+    heads = own.groupBy("run").agg(F.max("place").alias("head")).orderBy(F.desc("run")).collect()
     before = {row.head: heads[i - 1].run for i, row in enumerate(heads)}  # one entry a run
-    lookup = docs.sparkSession.createDataFrame(list(before.items()), "head long, earlier int")
-    own = docs.select(run_of(place).alias("run"), F.lit(False).alias("guest"), place.alias("place"), "*")
-    return (own.join(F.broadcast(lookup), F.col("place") == F.col("head"), "left")
+    lookup = docs.sparkSession.createDataFrame(list(before.items()), "head long, earlier double")
+    return (own.withColumn("guest", F.lit(False)).join(F.broadcast(lookup), F.col("place") == F.col("head"), "left")
             .withColumn("copy", F.explode(F.when(F.col("head").isNull(), F.array(F.struct("run", "guest"))).otherwise(
                 F.array(F.struct("run", "guest"), F.struct(F.col("earlier").alias("run"), F.lit(True).alias("guest"))))))
             .select("copy.*", "place", *docs.columns)
