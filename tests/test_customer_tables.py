@@ -207,6 +207,18 @@ def test_recommendations_follow_common_buyers(spark):
     assert found.filter(F.floor(F.col("item_id") / 20) == group).count() > 0.9 * 6000
 
 
+def test_candidates_of_a_customer_are_never_shuffled(spark):
+    # item i is bought by all customers but every (i + 2)nd; with so few buyers nothing is associated
+    rows = [(f"c{c}", i) for c in range(40) for i in range(12) if c % (i + 2)]
+    bought = spark.createDataFrame(rows, "customer_id string, item_id long")
+    found = recommendations.recommend(bought, top=3, known=5)
+    assert "hashpartitioning(customer_id" not in found._jdf.queryExecution().executedPlan().toString()
+    sellers = sorted(range(12), key=lambda item: (-sum(i == item for _, i in rows), item))
+    want = {(customer, rank, item) for customer in {c for c, _ in rows}
+            for rank, item in enumerate([i for i in sellers if (customer, i) not in set(rows)][:3], 1)}
+    assert set(map(tuple, found.collect())) == want
+
+
 def test_recommendations_hit_as_often_as_best_sellers(spark, data_root):
     source, day = f"{data_root}/sf0.01", dt.date(2025, 10, 2)
     lines = read_source(spark, source, RECEIPT_LINES)
