@@ -30,7 +30,7 @@ FIELDS = {
     "order_receipts": {"n_id_vd_fil": "receipt_id", "n_id_pdd": "order_id", "n_id_fil": "branch_id"},
     "purchase_orders": {"v_cnl_orig_pdd": "channel", "n_id_pdd": "order_id"},
 }
-JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+JSON_OPTIONS = {"compression": "gzip", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def only_customer(rows: DataFrame, key: str) -> DataFrame:
@@ -73,7 +73,7 @@ def customer_rows(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def write_export(rows: DataFrame, path: str) -> DataFrame:
-    """Write customers' rows as JSON Lines and return them as read from there.
+    """Write customers' rows as JSON Lines, compressed as they repeat every name, and return them as read from there.
 
     A customer's rows lie together; one with very many of them gets several files.
     """

@@ -1,6 +1,7 @@
 """Exports, anonymous figures and followed publications. Rows built here are made up."""
 
 import datetime as dt
+import gzip
 import uuid
 from collections import Counter
 from decimal import Decimal
@@ -92,7 +93,8 @@ def test_nobody_sees_what_may_be_anothers(spark, data_root):
     line = found.filter("source = 'receipt_lines'").first()
     assert tuple(line.receipt_lines) == (5, "line\nbreak", Decimal("1.10"), 2, 10) and line.shoppers is None
     assert found.filter("source = 'shoppers'").first().shoppers.landed_at == landed
-    assert all(text.startswith("{") for file in Path(path).glob("*.json") for text in file.read_text().splitlines())
+    texts = [gzip.decompress(file.read_bytes()).decode() for file in Path(path).glob("*.json.gz")]
+    assert texts and all(text.startswith("{") for lines in texts for text in lines.splitlines())
 
 
 # ---------------------------------------------------------------- reconciliation
