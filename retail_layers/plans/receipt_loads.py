@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from retail_layers.functions.columns import NOT_INFORMED, month_start, utc_date
 from retail_layers.plans.history import RECEIPT_KEY, RECEIPT_ORDER, read_if_stored, receipts_state_view
 from retail_layers.session import fresh_dir
-from retail_layers.sources.tables import RECEIPTS, read_source
+from retail_layers.sources.tables import RECEIPTS, bucket_count, read_source, store_bucketed
 
 COUNTS = ["n_landed", "n_rejected", "n_inserted", "n_changed", "n_unchanged", "n_stored"]
 LEDGER = "load_month date, " + ", ".join(f"{name} long" for name in COUNTS) + ", copy int"
@@ -38,21 +38,21 @@ def read_loaded(spark: SparkSession, root: str) -> DataFrame | None:
 def merge_month(stored: DataFrame | None, landed: DataFrame) -> DataFrame:
     """Latest version of every receipt, stored or landed, with the ``change`` that this load made.
 
-    One aggregate over both tables finds the new version and, beside it, the stored one. ``change``
-    is null for receipts that did not land.
+    The landed rows are first reduced to one version a receipt. Only these are shuffled where the stored
+    table is bucketed by receipt. ``change`` is null for receipts that did not land.
     """
     version = F.struct(*RECEIPT_ORDER)
-    rows = landed.dropna(subset=RECEIPT_KEY).select(*RECEIPT_KEY, version.alias("version"), F.lit(True).alias("new"))
-    if stored is not None:
-        rows = rows.unionByName(stored.select(*RECEIPT_KEY, version.alias("version"), F.lit(False).alias("new")))
-    merged = rows.groupBy(*RECEIPT_KEY).agg(
-        F.max("version").alias("version"), F.max("new").alias("landed"), F.min("new").alias("inserted"),
-        F.max(F.when(~F.col("new"), F.col("version"))).alias("before"))
+    merged = landed.dropna(subset=RECEIPT_KEY).groupBy(*RECEIPT_KEY).agg(F.max(version).alias("new"))
+    if stored is None:
+        merged = merged.withColumn("before", F.lit(None).cast(merged.schema["new"].dataType))
+    else:
+        merged = stored.select(*RECEIPT_KEY, version.alias("before")).join(merged, RECEIPT_KEY, "full_outer")
+    merged = merged.withColumn("version", F.greatest("new", "before"))
 
     def published(side: str):
         return F.struct(f"{side}.d_dt_vd", F.coalesce(f"{side}.v_cli_cod", F.lit(NOT_INFORMED)))
 
-    change = (F.when(~F.col("landed"), None).when(F.col("inserted"), "inserted")
+    change = (F.when(F.col("new").isNull(), None).when(F.col("before").isNull(), "inserted")
               .when(published("version") == published("before"), "unchanged").otherwise("changed"))
     return merged.select(*RECEIPT_KEY, "version.*", change.alias("change"))
 
@@ -67,6 +67,7 @@ def load_months(spark: SparkSession, root: str, receipts: DataFrame, until: dt.d
     last = ledger.orderBy(F.desc("load_month")).first()
     copy, after = (1, None) if last is None else (last["copy"], last.load_month)
     stored = None if last is None else spark.read.parquet(f"{root}/receipts_{copy}")
+    buckets = bucket_count(spark)
     rejected = F.count_if(F.col("n_id_fil").isNull() | F.col("n_id_vd_fil").isNull())
     months = receipts.groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("landed"), rejected.alias("rejected"))
     for load in months.orderBy("month").collect():  # one row a month
@@ -74,8 +75,7 @@ def load_months(spark: SparkSession, root: str, receipts: DataFrame, until: dt.d
             continue
         copy = 1 - copy
         merged = merge_month(stored, receipts.filter(month == F.lit(load.month)))
-        merged.write.mode("overwrite").parquet(f"{root}/receipts_{copy}")
-        stored = spark.read.schema(merged.schema).parquet(f"{root}/receipts_{copy}")
+        stored = store_bucketed(spark, merged, f"{root}/receipts_{copy}", RECEIPT_KEY, buckets, placed=stored is not None)
         counts = stored.agg(
             *[F.count_if(F.col("change") == change) for change in ("inserted", "changed", "unchanged")],
             F.count(F.lit(1))).first()

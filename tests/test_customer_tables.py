@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from retail_layers.functions.columns import customer_key
 from retail_layers.plans import erasure, receipt_loads, recommendations, returns, single_view, sketches
 from retail_layers.plans.analytics import latest_receipts, purchases
+from retail_layers.plans.history import RECEIPT_KEY
 from retail_layers.session import checkpoint_root
-from retail_layers.sources.tables import RECEIPT_LINES, read_source
+from retail_layers.sources.tables import RECEIPT_LINES, bucket_count, read_source, store_bucketed
 
 RECEIPT_DDL = "d_dt_vd date, n_id_fil bigint, n_id_vd_fil bigint, v_cli_cod string, ts_ingest timestamp"
 
@@ -113,6 +114,14 @@ def test_loads_continue_and_repeat_without_change(spark):
     assert receipt_loads.load_months(spark, _dir(spark, "loads"), landed.limit(0)).count() == 0
 
 
+def test_a_load_moves_only_landed_receipts(spark):
+    landed = _landed(spark)
+    stored = store_bucketed(spark, receipt_loads.merge_month(None, landed), _dir(spark, "stored"), RECEIPT_KEY,
+                            bucket_count(spark))
+    plan = receipt_loads.merge_month(stored, landed)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
+
+
 def test_stop_before_the_ledger_records_the_month_once(spark, monkeypatch):
     root, landed = _dir(spark, "loads"), _landed(spark)
     receipt_loads.load_months(spark, root, landed, until=dt.date(2024, 1, 31))
