@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from retail_layers.jobs import JOBS
 from retail_layers.plans import customers as cust
+from retail_layers.plans import erasure
 from retail_layers.plans import sales as sal
 
 # Jobs that run Python by design (Spark ML fitting) or store tables before returning.
@@ -71,3 +72,12 @@ def test_sales_gold_spreads_the_lines_of_a_busy_receipt_number(spark):
         gold = sal.sales_gold(sales, orders, items, links)
         tasks = gold.filter("receipt_id = 0").groupBy(F.spark_partition_id()).count().collect()
     assert gold.count() == 4020 and len(tasks) == 4 and max(r["count"] for r in tasks) < 1500
+
+
+def test_rows_of_nobody_stay_where_they_are_when_customers_are_erased(spark):
+    table = spark.createDataFrame([("unknown", i) for i in range(4000)] + [(" Ann", 0)], "customer_id string, n int")
+    requested = spark.createDataFrame([("ann",)], "id string").select(F.sha2("id", 256).alias("digest"))
+    with _conf(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        kept = erasure.without_customers(table, requested, keep_rows=False)
+        tasks = kept.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 4000 and max(r["count"] for r in tasks) < 1500
