@@ -7,6 +7,8 @@ A consumer's copy is brought up to date from these alone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from retail_layers.plans.history import RECEIPT_KEY, RECEIPT_ORDER, commit_snaps
 from retail_layers.sources.tables import RECEIPTS, read_source
 
 COPIES_AT_ONCE = 10_000
+#: What the gold lines of one receipt have in common.
+RECEIPT = ("branch_id", "receipt_id", "customer_id")
 
 
 def current_sales_gold(receipts: DataFrame, items: DataFrame, links: DataFrame, orders: DataFrame) -> DataFrame:
@@ -35,27 +39,31 @@ def _signed(changes: DataFrame) -> DataFrame:
     return changes.withColumn("_n", n).drop("change", "n_copies")
 
 
-def table_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+def table_changes(earlier: DataFrame, later: DataFrame, together: Sequence[str] = ()) -> DataFrame:
     """Distinct rows that two tables of the same columns hold in different numbers (nulls equal).
 
-    ``change`` is ``added`` or ``removed``, ``n_copies`` the difference. Copies are counted before
-    the shuffle, and both tables meet in one aggregation instead of a join.
+    ``change`` is ``added`` or ``removed``, ``n_copies`` the difference. Both tables meet in one
+    aggregation instead of a join. ``together`` names columns whose equal values lie side by side in the
+    tables: moved together, such rows compress to a fraction. Without it copies are counted
+    before the shuffle.
     """
     columns = later.columns
     both = earlier.select(*columns, F.lit(-1).alias("_n")).unionByName(later.select(*columns, F.lit(1).alias("_n")))
+    if together:
+        both = both.repartition(*together)
     return (both.groupBy(*columns).agg(F.sum("_n").alias("_n")).filter("_n != 0")
             .select(*columns, F.when(F.col("_n") > 0, "added").otherwise("removed").alias("change"),
                     F.abs("_n").alias("n_copies")))
 
 
-def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_changes(table: DataFrame, changes: DataFrame, together: Sequence[str] = ()) -> DataFrame:
     """``table`` less the removed copies and plus the added ones.
 
     Only rows that may have changed are counted again; all others pass through without a shuffle
-    where the changes are few.
+    where the changes are few. ``together`` is that of ``table_changes``.
     """
     columns = table.columns
-    digest = F.xxhash64(*columns).alias("_digest")  # rows that share one by chance are counted too, and stay right
+    digest = F.xxhash64(*(together or columns)).alias("_digest")  # rows that share one by chance are counted too, and stay right
     marked, touched = table.select("*", digest), changes.select(digest).distinct()
     counted = (marked.join(touched, "_digest", "left_semi").select(*columns, F.lit(1).cast("long").alias("_n"))
                .unionByName(_signed(changes).select(*columns, "_n"))
@@ -67,7 +75,7 @@ def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
     return marked.join(touched, "_digest", "left_anti").select(*columns).unionByName(copied.select(*columns))
 
 
-def publish(spark: SparkSession, root: str, table: DataFrame) -> DataFrame:
+def publish(spark: SparkSession, root: str, table: DataFrame, together: Sequence[str] = ()) -> DataFrame:
     """Store ``table`` as the next publication below ``root`` and return its changes.
 
     They are stored too, as ``<root>/changes_<version>``. All rows of a first publication are added.
@@ -76,13 +84,13 @@ def publish(spark: SparkSession, root: str, table: DataFrame) -> DataFrame:
     version = commit_snapshot(spark, root, table)
     later = read_snapshot(spark, root)
     path = f"{root}/changes_{version}"
-    table_changes(later.limit(0) if earlier is None else earlier, later).write.mode("overwrite").parquet(path)
+    table_changes(later.limit(0) if earlier is None else earlier, later, together).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def update_copy(spark: SparkSession, root: str, changes: DataFrame) -> DataFrame:
+def update_copy(spark: SparkSession, root: str, changes: DataFrame, together: Sequence[str] = ()) -> DataFrame:
     """Bring a consumer's stored copy of the last publication up to date, and return it."""
-    commit_snapshot(spark, root, apply_changes(read_snapshot(spark, root), changes))
+    commit_snapshot(spark, root, apply_changes(read_snapshot(spark, root), changes, together))
     return read_snapshot(spark, root)
 
 
@@ -94,4 +102,4 @@ def read_sources(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataF
 def publish_sales_changes(spark: SparkSession, root: str, receipts: DataFrame, items: DataFrame, links: DataFrame,
                           orders: DataFrame) -> DataFrame:
     """Publish the gold sale lines of the latest receipts below ``root``; returns what changed."""
-    return publish(spark, root, current_sales_gold(receipts, items, links, orders))
+    return publish(spark, root, current_sales_gold(receipts, items, links, orders), RECEIPT)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import gzip
+import re
 import uuid
 from collections import Counter
 from decimal import Decimal
@@ -43,6 +44,17 @@ def test_a_copy_follows_by_changes_alone(spark, monkeypatch, at_once):
     assert publications.publish(spark, root, spark.createDataFrame(second, ddl)).isEmpty()
 
 
+def test_rows_that_lie_together_move_together(spark):
+    ddl = "a string, b int"
+    earlier = spark.createDataFrame([("x", 1), ("x", 1), ("x", 2), (None, 3)], ddl)
+    later = spark.createDataFrame([("x", 1), ("x", 2), (None, 3), (None, 4)], ddl)
+    changes = publications.table_changes(earlier, later, ("a",))
+    assert _bag(changes) == Counter([("x", 1, "removed", 1), (None, 4, "added", 1)])
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", changes._jdf.queryExecution().executedPlan().toString())
+    assert shuffles and not any("b#" in keys for keys in shuffles)
+    assert _bag(publications.apply_changes(earlier, changes, ("a",))) == _bag(later)
+
+
 # ---------------------------------------------------------------- anonymous figures
 
 def test_small_groups_merge_or_are_withheld(spark):
