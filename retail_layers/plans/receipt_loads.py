@@ -75,7 +75,8 @@ def load_months(spark: SparkSession, root: str, receipts: DataFrame, until: dt.d
             continue
         copy = 1 - copy
         merged = merge_month(stored, receipts.filter(month == F.lit(load.month)))
-        stored = store_bucketed(spark, merged, f"{root}/receipts_{copy}", RECEIPT_KEY, buckets, placed=stored is not None)
+        stored = store_bucketed(spark, merged, f"{root}/receipts_{copy}", RECEIPT_KEY, buckets,
+                                placed=stored is not None, mode="overwrite")
         counts = stored.agg(
             *[F.count_if(F.col("change") == change) for change in ("inserted", "changed", "unchanged")],
             F.count(F.lit(1))).first()
