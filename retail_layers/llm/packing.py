@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_layers.llm.common import map_batches, number_rows, read_table, stored
-from retail_layers.llm.token_counts import PieceCounter
 
-#: How the vocabulary of the rank file splits texts into words.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How the vocabulary of the rank file splits texts into words. Runs are taken whole (``++``), as
+#: giving characters back would only cost time.
+WORD_PATTERN = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 def text_lengths(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -33,10 +33,9 @@ def text_lengths(docs: DataFrame, rank_file: str) -> DataFrame:
 
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
         encoding = tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        counter = PieceCounter(lambda pieces: [len(encoding.encode_ordinary(piece)) for piece in pieces])
         for batch in batches:
-            texts = batch["text"].fillna("").tolist()
-            tokens = [n for i in range(0, len(texts), 500) for n in counter(texts[i:i + 500])]
+            # one call a text: calls for single words cost more than remembering words saves
+            tokens = [len(encoding.encode_ordinary(text)) for text in batch["text"].fillna("")]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": tokens})
 
     kind = docs.schema["doc_id"].dataType.simpleString()

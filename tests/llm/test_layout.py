@@ -1,10 +1,12 @@
 import itertools
+import os
 import tempfile
 
 import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from retail_layers.llm.packing import bucket_bounds, pack
+from retail_layers.llm.packing import bucket_bounds, pack, text_lengths
 from retail_layers.llm.sharding import assign_shards, curve_places, text_cuts, write_shards
 
 
@@ -35,6 +37,15 @@ def test_batches_hold_every_token_once(spark):
     assert pack(spark.createDataFrame([], "doc_id long, n_tokens long")).count() == 0
 
 
+def test_lengths_are_those_of_the_vocabulary(spark, docs_of):
+    # made up for the test: marks, blanks and letters in odd places, and a text that ends in very many blanks
+    texts = ["it's  they'LL\n\n x", " a\t b3\u0663 ", "\u3000\u4e2d\u6587!? e\u0301 'd", "", None, "word" + " " * 1_500_000]
+    ranks = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k"
+    library = Tokenizer.from_file(f"{ranks}.json")
+    found = {row.doc_id: row.n_tokens for row in text_lengths(docs_of(texts), f"{ranks}.tiktoken").collect()}
+    assert found == {i: len(library.encode(text or "", add_special_tokens=False).ids) for i, text in enumerate(texts)}
+
+
 def test_curve_steps_to_a_neighbour():
     for bits, dimensions in ((3, 2), (3, 3), (2, 4)):
         cells = np.argsort(curve_places(bits, dimensions))
