@@ -118,6 +118,26 @@ def test_gold_upsert_of_the_same_batch_changes_nothing(spark):
     assert _rows(history.upsert_sales_gold(spark, root, batch, items, channels)) == once
 
 
+def test_gold_upsert_replaces_only_receipts_that_land_again(spark):
+    day, t = dt.date(2024, 1, 1), dt.datetime
+    # made-up receipts: 7 is corrected, 8 lands again in an older version, 9 is new, 6 stays away
+    first = [(day, 1, n, "a", t(2024, 1, 3)) for n in (6, 7, 8)]
+    second = [(day, 1, 7, "b", t(2024, 1, 5)), (day, 1, 8, "b", t(2024, 1, 1)), (day, 1, 9, "b", t(2024, 1, 5))]
+    items = spark.createDataFrame([(i, None, None, 1, n) for n in (6, 7, 9) for i in (1, 2)], "item_id bigint, "
+                                  "discount_type string, unit_price decimal(18,2), quantity int, receipt_id bigint")
+    channels = spark.createDataFrame([(1, 7, "web")], "branch_id bigint, receipt_id bigint, channel string")
+    root = _dir(spark, "gold")
+    items, channels = (store_bucketed(spark, df, f"{root}/lookup/{name}", "receipt_id", bucket_count(spark))
+                       for name, df in (("items", items), ("channels", channels)))
+    for rows in (first, second):
+        gold = history.upsert_sales_gold(spark, root, spark.createDataFrame(rows, RECEIPT_DDL), items, channels, bucketed=True)
+    assert sorted((r.receipt_id, r.item_id or 0, r.customer_id, r.channel) for r in gold.collect()) == [
+        (6, 1, "a", "N/I"), (6, 2, "a", "N/I"), (7, 1, "b", "web"), (7, 2, "b", "web"), (8, 0, "a", "N/I"),
+        (9, 1, "b", "N/I"), (9, 2, "b", "N/I")]
+    marks = {r.n_id_vd_fil: (r.landed, r.known) for r in history.read_snapshot(spark, f"{root}/receipts").collect()}
+    assert marks == {6: (False, True), 7: (True, True), 8: (True, True), 9: (True, False)}
+
+
 def test_late_export_splits_a_confirmed_version(spark):
     ddl = "v_id_cli string, d_dt_nasc date, v_sx_cli string, n_est_cvl int, ts_ingest timestamp"
     root = _dir(spark, "late_export")
